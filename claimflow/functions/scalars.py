@@ -44,20 +44,20 @@ def strip_whitespace(c) -> Column:
 def shortest_decimal_text(num) -> Column:
     """A double as its shortest decimal text, without exponent and without '.0'.
 
-    12345678.0 -> '12345678', 1.5 -> '1.5', 0.30000000000000004 stays as is.
+    12345678.0 -> '12345678', 1.5 -> '1.5', 0.30000000000000004 stays as is. Only values
+    whose shortest form needs an exponent take the slower decimal path.
     """
     n = _col(num)
     shortest = n.cast("string")  # shortest round-trip digits, possibly with an exponent
-    as_int = F.when(F.abs(n) < F.lit(1e18), n.cast("long").cast("string")).otherwise(
-        shortest.try_cast("decimal(38,0)").cast("string")
-    )
-    as_frac = F.regexp_replace(
+    plain_frac = F.regexp_replace(
         F.regexp_replace(shortest.try_cast("decimal(38,20)").cast("string"), "0+$", ""), r"\.$", ""
     )
     return (
         F.when(n.isNull() | F.isnan(n), F.lit(None).cast("string"))
-        .when(n == F.floor(n), as_int)
-        .otherwise(as_frac)
+        .when((n == F.floor(n)) & (F.abs(n) < F.lit(1e15)), n.cast("long").cast("string"))
+        .when(n == F.floor(n), shortest.try_cast("decimal(38,0)").cast("string"))
+        .when(~shortest.contains("E"), shortest)
+        .otherwise(plain_frac)
     )
 
 

@@ -68,6 +68,102 @@ def typed_columns(spec: FeedSpec) -> list[Column]:
     return [cell_coerce(cell(c.pos), c.role, F.col("datemode")).cast(c.spark_type).alias(c.name) for c in spec.columns]
 
 
+def _c(pos: int) -> str:
+    return f"_cell{pos}"
+
+
+def typed_select(rows: DataFrame, spec: FeedSpec, passthrough: list[str]) -> DataFrame:
+    """Type every row for ``spec`` in three narrow projections.
+
+    Output: <passthrough>, kept, <sheet columns>, label, errors. Typed values, label and
+    errors are set on kept rows only.
+
+    The work is staged so that each generated method stays small enough for whole-stage
+    codegen with 43 columns: cells are pulled out once, numbers are rendered as text once
+    per row, values are typed from those, and the reasons are read off the typed values.
+    """
+    kept = keep_predicate(spec)
+    text_positions = F.array(*[F.lit(c.pos) for c in spec.columns if c.role == "text"] + [F.lit(spec.label_pos)])
+    num_text = F.transform(
+        F.col("cells"),
+        lambda x, i: F.when(
+            (x["kind"] == "number") & F.array_contains(text_positions, i), shortest_decimal_text(x["num"])
+        ),
+    )
+    positions = sorted({c.pos for c in spec.columns} | {spec.label_pos})
+    stage1 = rows.select(
+        *passthrough,
+        "datemode",
+        kept.alias("kept"),
+        F.exists(F.col("cells"), lambda x: x["kind"].isin("bool", "error")).alias("_bad_kind"),
+        num_text.alias("_numtext"),
+        *[cell(p).alias(_c(p)) for p in positions],
+    )
+
+    def value(col) -> Column:
+        c = F.col(_c(col.pos))
+        kind, num, text = c["kind"], c["num"], c["text"]
+        if col.role == "text":
+            v = F.when(kind == "text", F.nullif(text, F.lit(""))).when(
+                kind == "number", F.get(F.col("_numtext"), col.pos)
+            )
+        else:
+            v = cell_coerce(c, col.role, F.col("datemode"))
+        return F.when(F.col("kept"), v.cast(col.spark_type)).alias(col.name)
+
+    lc = F.col(_c(spec.label_pos))
+    label = (
+        F.when(lc["kind"] == "text", strip_whitespace(F.coalesce(lc["text"], F.lit(""))))
+        .when(lc["kind"] == "number", F.get(F.col("_numtext"), spec.label_pos))
+        .when(lc["kind"].isin("bool", "error"), shortest_decimal_text(lc["num"]))
+        .otherwise(F.lit(""))
+    )
+    stage2 = stage1.select(
+        *passthrough,
+        "kept",
+        "_bad_kind",
+        *[value(col) for col in spec.columns],
+        *[F.col(_c(col.pos))["kind"].alias(f"_kind{col.pos}") for col in spec.columns],
+        *[
+            F.col(_c(col.pos))["text"].alias(f"_text{col.pos}")
+            for col in spec.columns
+            if col.role in ("amount", "date")
+        ],
+        F.when(F.col("kept"), label).alias("label"),
+    )
+
+    def reason(col) -> Column:
+        kind = F.col(f"_kind{col.pos}")
+        v = F.col(col.name)
+        missing = F.when(kind.isNull(), F.lit(f"{col.name}: cell missing from the sheet"))
+        if col.role == "text":
+            bad = None
+        elif col.role == "key":
+            bad = F.when(~kind.isin("text", "empty"), F.lit(f"{col.name}: key cell is not text"))
+        elif col.role == "date":
+            text = F.col(f"_text{col.pos}")
+            blank = (kind == "empty") | ((kind == "text") & (F.coalesce(text, F.lit("")) == ""))
+            bad = F.when(~blank & v.isNull(), F.lit(f"{col.name}: not a valid date serial"))
+        elif col.role == "required_date":
+            bad = F.when(v.isNull(), F.lit(f"{col.name}: missing or invalid date serial"))
+        else:
+            trimmed = F.regexp_replace(F.col(f"_text{col.pos}"), r"^\s+|\s+$", "")
+            blank = (kind == "empty") | ((kind == "text") & (F.coalesce(trimmed, F.lit("")) == ""))
+            bad = F.when(~blank & v.isNull(), F.lit(f"{col.name}: not a decimal(18,2) amount"))
+        return missing if bad is None else F.coalesce(missing, bad)
+
+    errors = F.array_compact(
+        F.array(F.when(F.col("_bad_kind"), F.lit("row has a boolean or error cell")), *[reason(c) for c in spec.columns])
+    )
+    return stage2.select(
+        *passthrough,
+        "kept",
+        *spec.sheet_names,
+        "label",
+        F.when(F.col("kept"), errors).otherwise(F.array().cast("array<string>")).alias("errors"),
+    )
+
+
 def project_rows(rows: DataFrame, spec: FeedSpec) -> DataFrame:
     """Type the kept rows of one feed and attach the quarantine verdict.
 
@@ -75,15 +171,10 @@ def project_rows(rows: DataFrame, spec: FeedSpec) -> DataFrame:
     Output: message_id, arrival_seq, row_idx, <sheet columns>, mail_sender, mail_time,
     label, errors.
     """
-    return rows.filter(keep_predicate(spec)).select(
-        "message_id",
-        "arrival_seq",
-        "row_idx",
-        *typed_columns(spec),
-        "mail_sender",
-        "mail_time",
-        label_expr(spec).alias("label"),
-        errors_expr(spec).alias("errors"),
+    ids = ["message_id", "arrival_seq", "row_idx", "mail_sender", "mail_time"]
+    typed = typed_select(rows, spec, ids).filter("kept")
+    return typed.select(
+        "message_id", "arrival_seq", "row_idx", *spec.sheet_names, "mail_sender", "mail_time", "label", "errors"
     )
 
 

@@ -3,12 +3,13 @@
 Data movement, for a run over many messages:
 
 1. The sheet rows of loaded messages are joined to their message (broadcast when the
-   message table is proven small) and hash-partitioned by ``message_id`` once. A
-   workbook has a bounded number of rows, so this key cannot be skewed beyond that.
-2. Exact copies are dropped, rows are filtered and typed in one codegen'd select, and
-   the result is checkpointed *with* that partitioning, so the per-message counts and the
-   per-(message, key) dedup that follow need no further shuffle.
-3. Only the deduplicated rows (at most one per message and key) are shuffled by key for
+   message table is proven small) and hash-partitioned by ``(message_id, row_idx)``,
+   which spreads even a few huge workbooks evenly; exact copies meet there and drop.
+2. Rows are filtered and typed in staged, codegen'd projections and checkpointed, which
+   cuts the lineage and serves staging, rejects, counts and the dedup from one pass.
+3. The per-(message, key) dedup is a partial aggregate, so repeated keys combine
+   map-side before their shuffle.
+4. Only the deduplicated rows (at most one per message and key) are shuffled by key for
    the ordered fold; stored rows of untouched keys never move.
 """
 
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 
 from claimflow.operators.audit import load_counts, row_reconciliation
 from claimflow.operators.merge import ReplayResult, latest_per_key, ordered_replay
-from claimflow.operators.rows import errors_expr, keep_predicate, label_expr, typed_columns
+from claimflow.operators.rows import typed_select
 from claimflow.operators.sizing import broadcast_if_small
 from claimflow.specs import FeedSpec
 
@@ -55,19 +56,8 @@ def typed_rows(loaded: DataFrame, sheets: DataFrame, spec: FeedSpec, num_partiti
         "message_id", "row_idx", "datemode", "cells"
     )
     rows = rows.join(broadcast_if_small(loaded), "message_id")
-    rows = rows.repartition(n, "message_id").dropDuplicates(["message_id", "row_idx"])
-    kept = keep_predicate(spec)
-    return rows.select(
-        "message_id",
-        "arrival_seq",
-        "row_idx",
-        kept.alias("kept"),
-        *[F.when(kept, c) for c in typed_columns(spec)],
-        "mail_sender",
-        "mail_time",
-        F.when(kept, label_expr(spec)).alias("label"),
-        F.when(kept, errors_expr(spec)).otherwise(F.array().cast("array<string>")).alias("errors"),
-    ).toDF(
+    rows = rows.repartition(n, "message_id", "row_idx").dropDuplicates(["message_id", "row_idx"])
+    return typed_select(rows, spec, ["message_id", "arrival_seq", "row_idx", "mail_sender", "mail_time"]).select(
         "message_id",
         "arrival_seq",
         "row_idx",
