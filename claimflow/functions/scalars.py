@@ -54,8 +54,8 @@ def shortest_decimal_text(num) -> Column:
     )
     return (
         F.when(n.isNull() | F.isnan(n), F.lit(None).cast("string"))
-        .when((n == F.floor(n)) & (F.abs(n) < F.lit(1e15)), n.cast("long").cast("string"))
-        .when(n == F.floor(n), shortest.try_cast("decimal(38,0)").cast("string"))
+        .when(((n % F.lit(1.0)) == 0) & (F.abs(n) < F.lit(1e15)), n.cast("long").cast("string"))
+        .when((n % F.lit(1.0)) == 0, n.try_cast("decimal(38,0)").cast("string"))
         .when(~shortest.contains("E"), shortest)
         .otherwise(plain_frac)
     )
