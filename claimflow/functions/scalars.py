@@ -68,13 +68,12 @@ def blank_cell(cell) -> Column:
 
 
 def serial_is_valid(num, datemode) -> Column:
+    """True when ``num`` is a convertible day serial; an unknown date system never is."""
     n, m = _col(num), _col(datemode)
     lo0, hi0 = SERIAL_RANGE_1900
     lo1, hi1 = SERIAL_RANGE_1904
-    return F.coalesce(
-        F.when(m == 1, (n >= lo1) & (n < hi1)).otherwise((n >= lo0) & (n < hi0)) & ~F.isnan(n),
-        F.lit(False),
-    )
+    in_range = F.when(m == 0, (n >= lo0) & (n < hi0)).when(m == 1, (n >= lo1) & (n < hi1))
+    return F.coalesce(in_range & ~F.isnan(n), F.lit(False))
 
 
 def serial_to_timestamp(num, datemode) -> Column:
