@@ -54,27 +54,34 @@ def single_report_load(
     return spark.read.parquet(f"{out_root}/{feed}/counts")
 
 
-def newest_goodwill_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the newest readable goodwill report of the header log on its own."""
+def newest_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the newest readable report of the header log on its own, into the feed its
+    subject names (goodwill first when it names both). No row when there is none."""
     log = read_table(spark, data_dir, "mail_log")
     sheets = read_table(spark, data_dir, "sheet_cells")
     h = mail_log_headers(log)
-    readable = sheets.groupBy("message_id").agg(F.max(F.col("error").isNotNull()).alias("bad")).filter(~F.col("bad"))
+    readable = sheets.groupBy("message_id").agg(
+        F.max(F.col("error").isNotNull()).alias("bad"), F.count("row_idx").alias("rows")
+    ).filter(~F.col("bad") & (F.col("rows") > 0))
+    feed = F.when(F.col("subject").contains(FEEDS["goodwill"].keyword), F.lit("goodwill")).when(
+        F.col("subject").contains(FEEDS["total_loss"].keyword), F.lit("total_loss")
+    )
     pick = (
-        h.filter(F.col("subject").contains(FEEDS["goodwill"].keyword))
+        h.withColumn("feed", feed)
+        .filter(F.col("feed").isNotNull())
         .join(readable, "message_id", "left_semi")
-        .orderBy(F.col("arrival_seq").desc())
-        .select("message_id")
+        .orderBy(F.col("arrival_seq").desc(), F.col("message_id").desc())
+        .select("message_id", "feed")
         .first()
     )
     if pick is None:
-        raise ReportNotLoadable("no readable goodwill report in the header log")
+        return spark.createDataFrame([], "message_id string, feed string, imported long, failed long, merged long")
     return single_report_load(
         spark,
         log,
         sheets,
-        read_table(spark, data_dir, STORED_TABLE["goodwill"]),
-        "goodwill",
+        read_table(spark, data_dir, STORED_TABLE[pick["feed"]]),
+        pick["feed"],
         pick["message_id"],
         new_run_dir(spark, "single-report"),
     )
