@@ -12,6 +12,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -59,25 +60,30 @@ def _fold_partition(batches, k1: str, k2: str, out_schema: pa.Schema):
     ts_type = pa.timestamp("us")
 
     def finals_batch(finals):
+        """One output batch per source batch: a single ``take`` instead of per-row slices."""
         if not finals:
-            return None
-        pieces = []
+            return []
+        groups: dict[int, tuple] = {}
         for src, idx, create_us, changed in finals:
-            pieces.append((src.slice(idx, 1), create_us, changed))
-        tbl = pa.Table.from_batches([p[0] for p in pieces]).combine_chunks()
-        create = pa.array([p[1] for p in pieces], pa.int64()).cast(ts_type)
-        old_update = tbl.column("update_time").combine_chunks()
-        update = pa.array(
-            [None if p[2] else v for p, v in zip(pieces, old_update.cast(pa.int64()).to_pylist())], pa.int64()
-        ).cast(ts_type)
-        tbl = tbl.set_column(tbl.schema.get_field_index("create_time"), "create_time", create)
-        tbl = tbl.set_column(tbl.schema.get_field_index("update_time"), "update_time", update)
-        n = tbl.num_rows
-        tbl = tbl.append_column("action", pa.nulls(n, pa.string()))
-        tbl = tbl.append_column("old_sender", pa.nulls(n, pa.string()))
-        tbl = tbl.append_column("old_mail_time", pa.nulls(n, ts_type))
-        tbl = tbl.append_column("row_kind", pa.array(["final"] * n, pa.string()))
-        return tbl.cast(out_schema).to_batches()
+            g = groups.setdefault(id(src), (src, [], [], []))
+            g[1].append(idx)
+            g[2].append(create_us)
+            g[3].append(changed)
+        out = []
+        for src, idxs, creates, changed in groups.values():
+            tbl = pa.Table.from_batches([src.take(pa.array(idxs, pa.int64()))])
+            n = tbl.num_rows
+            create = pa.array(creates, pa.int64()).cast(ts_type)
+            old_update = tbl.column("update_time").combine_chunks()
+            update = pc.if_else(pa.array(changed, pa.bool_()), pa.nulls(n, old_update.type), old_update)
+            tbl = tbl.set_column(tbl.schema.get_field_index("create_time"), "create_time", create)
+            tbl = tbl.set_column(tbl.schema.get_field_index("update_time"), "update_time", update)
+            tbl = tbl.append_column("action", pa.nulls(n, pa.string()))
+            tbl = tbl.append_column("old_sender", pa.nulls(n, pa.string()))
+            tbl = tbl.append_column("old_mail_time", pa.nulls(n, ts_type))
+            tbl = tbl.append_column("row_kind", pa.array(["final"] * n, pa.string()))
+            out.extend(tbl.cast(out_schema).to_batches())
+        return out
 
     cur_key = object()
     states: list[list] = []
@@ -133,12 +139,12 @@ def _fold_partition(batches, k1: str, k2: str, out_schema: pa.Schema):
             tbl = tbl.append_column("row_kind", pa.array(["action"] * m, pa.string()))
             yield from tbl.cast(out_schema).to_batches()
         if pending_finals:
-            yield from finals_batch(pending_finals) or []
+            yield from finals_batch(pending_finals)
             pending_finals = []
     for st in states:
         pending_finals.append((st[0], st[1], st[4], st[5]))
     if pending_finals:
-        yield from finals_batch(pending_finals) or []
+        yield from finals_batch(pending_finals)
 
 
 @dataclass

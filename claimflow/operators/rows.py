@@ -78,31 +78,39 @@ def typed_select(rows: DataFrame, spec: FeedSpec, passthrough: list[str]) -> Dat
     Output: <passthrough>, kept, <sheet columns>, label, errors. Typed values, label and
     errors are set on kept rows only.
 
-    The work is staged so that each generated method stays small enough for whole-stage
-    codegen with 43 columns: cells are pulled out once, numbers are rendered as text once
-    per row, values are typed from those, and the reasons are read off the typed values.
+    The work is staged so that every projection stays within whole-stage codegen limits
+    (generated method size and field count) even with 43 columns: cells are pulled out
+    once and numbers are rendered as text once per row, values are typed from those, and
+    the reasons are read off the typed values plus a few flags.
     """
     kept = keep_predicate(spec)
-    text_positions = F.array(*[F.lit(c.pos) for c in spec.columns if c.role == "text"] + [F.lit(spec.label_pos)])
+    is_text_pos = [False] * (spec.width)
+    for c in spec.columns:
+        if c.role == "text":
+            is_text_pos[c.pos] = True
+    is_text_pos[spec.label_pos] = True
+    text_mask = F.array(*[F.lit(b) for b in is_text_pos])
     num_text = F.transform(
         F.col("cells"),
         lambda x, i: F.when(
-            (x["kind"] == "number") & F.array_contains(text_positions, i), shortest_decimal_text(x["num"])
+            (x["kind"] == "number") & F.coalesce(F.get(text_mask, i), F.lit(False)), shortest_decimal_text(x["num"])
         ),
     )
+    kinds = F.col("cells")["kind"]
     positions = sorted({c.pos for c in spec.columns} | {spec.label_pos})
     stage1 = rows.select(
         *passthrough,
         "datemode",
         kept.alias("kept"),
-        F.exists(F.col("cells"), lambda x: x["kind"].isin("bool", "error")).alias("_bad_kind"),
+        (F.array_contains(kinds, "bool") | F.array_contains(kinds, "error")).alias("_bad_kind"),
+        F.coalesce(F.size("cells"), F.lit(0)).alias("_width"),
         num_text.alias("_numtext"),
         *[cell(p).alias(_c(p)) for p in positions],
     )
 
     def value(col) -> Column:
         c = F.col(_c(col.pos))
-        kind, num, text = c["kind"], c["num"], c["text"]
+        kind, text = c["kind"], c["text"]
         if col.role == "text":
             v = F.when(kind == "text", F.nullif(text, F.lit(""))).when(
                 kind == "number", F.get(F.col("_numtext"), col.pos)
@@ -111,6 +119,21 @@ def typed_select(rows: DataFrame, spec: FeedSpec, passthrough: list[str]) -> Dat
             v = cell_coerce(c, col.role, F.col("datemode"))
         return F.when(F.col("kept"), v.cast(col.spark_type)).alias(col.name)
 
+    def flag(col) -> Column | None:
+        """What the reason check needs besides the value: blankness or a bad key type."""
+        c = F.col(_c(col.pos))
+        kind, text = c["kind"], c["text"]
+        if col.role == "key":
+            return (~kind.isin("text", "empty")).alias(f"_flag{col.pos}")
+        if col.role == "date":
+            return ((kind == "empty") | ((kind == "text") & (F.coalesce(text, F.lit("")) == ""))).alias(f"_flag{col.pos}")
+        if col.role == "amount":
+            trimmed = F.regexp_replace(text, r"^\s+|\s+$", "")
+            return ((kind == "empty") | ((kind == "text") & (F.coalesce(trimmed, F.lit("")) == ""))).alias(
+                f"_flag{col.pos}"
+            )
+        return None
+
     lc = F.col(_c(spec.label_pos))
     label = (
         F.when(lc["kind"] == "text", strip_whitespace(F.coalesce(lc["text"], F.lit(""))))
@@ -118,39 +141,32 @@ def typed_select(rows: DataFrame, spec: FeedSpec, passthrough: list[str]) -> Dat
         .when(lc["kind"].isin("bool", "error"), shortest_decimal_text(lc["num"]))
         .otherwise(F.lit(""))
     )
+    flags = [f for f in (flag(c) for c in spec.columns) if f is not None]
     stage2 = stage1.select(
         *passthrough,
         "kept",
         "_bad_kind",
+        "_width",
         *[value(col) for col in spec.columns],
-        *[F.col(_c(col.pos))["kind"].alias(f"_kind{col.pos}") for col in spec.columns],
-        *[
-            F.col(_c(col.pos))["text"].alias(f"_text{col.pos}")
-            for col in spec.columns
-            if col.role in ("amount", "date")
-        ],
+        *flags,
         F.when(F.col("kept"), label).alias("label"),
     )
 
     def reason(col) -> Column:
-        kind = F.col(f"_kind{col.pos}")
         v = F.col(col.name)
-        missing = F.when(kind.isNull(), F.lit(f"{col.name}: cell missing from the sheet"))
+        missing = F.when(F.col("_width") <= col.pos, F.lit(f"{col.name}: cell missing from the sheet"))
         if col.role == "text":
-            bad = None
-        elif col.role == "key":
-            bad = F.when(~kind.isin("text", "empty"), F.lit(f"{col.name}: key cell is not text"))
+            return missing
+        flag_col = F.col(f"_flag{col.pos}")
+        if col.role == "key":
+            bad = F.when(flag_col, F.lit(f"{col.name}: key cell is not text"))
         elif col.role == "date":
-            text = F.col(f"_text{col.pos}")
-            blank = (kind == "empty") | ((kind == "text") & (F.coalesce(text, F.lit("")) == ""))
-            bad = F.when(~blank & v.isNull(), F.lit(f"{col.name}: not a valid date serial"))
+            bad = F.when(~flag_col & v.isNull(), F.lit(f"{col.name}: not a valid date serial"))
         elif col.role == "required_date":
             bad = F.when(v.isNull(), F.lit(f"{col.name}: missing or invalid date serial"))
         else:
-            trimmed = F.regexp_replace(F.col(f"_text{col.pos}"), r"^\s+|\s+$", "")
-            blank = (kind == "empty") | ((kind == "text") & (F.coalesce(trimmed, F.lit("")) == ""))
-            bad = F.when(~blank & v.isNull(), F.lit(f"{col.name}: not a decimal(18,2) amount"))
-        return missing if bad is None else F.coalesce(missing, bad)
+            bad = F.when(~flag_col & v.isNull(), F.lit(f"{col.name}: not a decimal(18,2) amount"))
+        return F.coalesce(missing, bad)
 
     errors = F.array_compact(
         F.array(F.when(F.col("_bad_kind"), F.lit("row has a boolean or error cell")), *[reason(c) for c in spec.columns])

@@ -3,8 +3,8 @@
 Data movement, for a run over many messages:
 
 1. The sheet rows of loaded messages are joined to their message (broadcast when the
-   message table is proven small) and hash-partitioned by ``(message_id, row_idx)``,
-   which spreads even a few huge workbooks evenly; exact copies meet there and drop.
+   message table is proven small) and shuffled by ``(message_id, row_idx)`` to drop
+   exact copies, which spreads even a few huge workbooks evenly.
 2. Rows are filtered and typed in staged, codegen'd projections and checkpointed, which
    cuts the lineage and serves staging, rejects, counts and the dedup from one pass.
 3. The per-(message, key) dedup is a partial aggregate, so repeated keys combine
@@ -55,8 +55,7 @@ def typed_rows(loaded: DataFrame, sheets: DataFrame, spec: FeedSpec, num_partiti
     rows = sheets.filter(F.col("error").isNull() & F.col("row_idx").isNotNull()).select(
         "message_id", "row_idx", "datemode", "cells"
     )
-    rows = rows.join(broadcast_if_small(loaded), "message_id")
-    rows = rows.repartition(n, "message_id", "row_idx").dropDuplicates(["message_id", "row_idx"])
+    rows = rows.join(broadcast_if_small(loaded), "message_id").dropDuplicates(["message_id", "row_idx"])
     return typed_select(rows, spec, ["message_id", "arrival_seq", "row_idx", "mail_sender", "mail_time"]).select(
         "message_id",
         "arrival_seq",
