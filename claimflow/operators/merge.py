@@ -11,12 +11,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from claimflow.operators import fold
 from claimflow.operators.sizing import broadcast_if_small
 from claimflow.specs import FeedSpec
 
@@ -42,109 +41,59 @@ def _null_key(spec: FeedSpec):
     return F.col(k1).isNull() | F.col(k2).isNull()
 
 
-FOLD_EXTRA = [
-    T.StructField("action", T.StringType()),
-    T.StructField("old_sender", T.StringType()),
-    T.StructField("old_mail_time", T.TimestampNTZType()),
-    T.StructField("row_kind", T.StringType()),
-]
-
-
-def _fold_partition(batches, k1: str, k2: str, out_schema: pa.Schema):
-    """Stream one partition sorted by (k1, k2, rank) and apply the guard in order.
-
-    State per key is the current row(s) only, so memory stays constant however many
-    messages touch a key. Emits one 'action' row per incoming row and one 'final' row
-    per state when the key ends; wide columns pass through Arrow without conversion.
-    """
-    ts_type = pa.timestamp("us")
-
-    def finals_batch(finals):
-        """One output batch per source batch: a single ``take`` instead of per-row slices."""
-        if not finals:
-            return []
-        groups: dict[int, tuple] = {}
-        for src, idx, create_us, changed in finals:
-            g = groups.setdefault(id(src), (src, [], [], []))
-            g[1].append(idx)
-            g[2].append(create_us)
-            g[3].append(changed)
-        out = []
-        for src, idxs, creates, changed in groups.values():
-            tbl = pa.Table.from_batches([src.take(pa.array(idxs, pa.int64()))])
-            n = tbl.num_rows
-            create = pa.array(creates, pa.int64()).cast(ts_type)
-            old_update = tbl.column("update_time").combine_chunks()
-            update = pc.if_else(pa.array(changed, pa.bool_()), pa.nulls(n, old_update.type), old_update)
-            tbl = tbl.set_column(tbl.schema.get_field_index("create_time"), "create_time", create)
-            tbl = tbl.set_column(tbl.schema.get_field_index("update_time"), "update_time", update)
-            tbl = tbl.append_column("action", pa.nulls(n, pa.string()))
-            tbl = tbl.append_column("old_sender", pa.nulls(n, pa.string()))
-            tbl = tbl.append_column("old_mail_time", pa.nulls(n, ts_type))
-            tbl = tbl.append_column("row_kind", pa.array(["final"] * n, pa.string()))
-            out.extend(tbl.cast(out_schema).to_batches())
-        return out
-
-    cur_key = object()
-    states: list[list] = []
-    pending_finals: list = []
-    for batch in batches:
-        n = batch.num_rows
-        if n == 0:
-            continue
-        a = batch.column(k1).to_pylist()
-        b = batch.column(k2).to_pylist()
-        stored = batch.column("is_stored").to_pylist()
-        snd = batch.column("mail_sender").to_pylist()
-        tm = batch.column("mail_time").cast(pa.int64()).to_pylist()
-        ctime = batch.column("create_time").cast(pa.int64()).to_pylist()
-        action = [None] * n
-        old_s = [None] * n
-        old_t = [None] * n
-        for i in range(n):
-            key = (a[i], b[i])
-            if key != cur_key:
-                for st in states:
-                    pending_finals.append((st[0], st[1], st[4], st[5]))
-                states = []
-                cur_key = key
-            if stored[i]:
-                states.append([batch, i, snd[i], tm[i], ctime[i], False])
-                continue
-            if not states:
-                action[i] = "insert"
-                states.append([batch, i, snd[i], tm[i], None, True])
-                continue
-            s_in, t_in = snd[i], tm[i]
-            applied = False
-            if s_in is not None and t_in is not None:
-                for st in states:
-                    if st[2] is not None and st[3] is not None and st[2] != s_in and st[3] != t_in:
-                        if not applied:
-                            old_s[i], old_t[i] = st[2], st[3]
-                        st[0], st[1], st[2], st[3], st[5] = batch, i, s_in, t_in, True
-                        applied = True
-            action[i] = "update" if applied else "skip"
-        incoming = pa.array([not s for s in stored])
-        acted = batch.filter(incoming)
-        m = acted.num_rows
-        if m:
-            tbl = pa.Table.from_batches([acted])
-            tbl = tbl.append_column("action", pa.array([x for x, s in zip(action, stored) if not s], pa.string()))
-            tbl = tbl.append_column("old_sender", pa.array([x for x, s in zip(old_s, stored) if not s], pa.string()))
-            tbl = tbl.append_column(
-                "old_mail_time",
-                pa.array([x for x, s in zip(old_t, stored) if not s], pa.int64()).cast(ts_type),
-            )
-            tbl = tbl.append_column("row_kind", pa.array(["action"] * m, pa.string()))
-            yield from tbl.cast(out_schema).to_batches()
-        if pending_finals:
-            yield from finals_batch(pending_finals)
-            pending_finals = []
-    for st in states:
-        pending_finals.append((st[0], st[1], st[4], st[5]))
-    if pending_finals:
-        yield from finals_batch(pending_finals)
+# Messages per chunk of one key's history; a key touched by more messages than this is
+# split over several tasks.
+DEFAULT_CHUNK_MESSAGES = 4096
+
+_PASS1_SCHEMA = T.StructType(
+    [
+        T.StructField("kind", T.StringType()),
+        T.StructField("_k1", T.StringType()),
+        T.StructField("_k2", T.StringType()),
+        T.StructField("chunk", T.LongType()),
+        T.StructField("pos", T.IntegerType()),
+        T.StructField("arrival_seq", T.LongType()),
+        T.StructField("message_id", T.StringType()),
+        T.StructField("mail_sender", T.StringType()),
+        T.StructField("mail_time", T.TimestampNTZType()),
+        T.StructField("next_pos", T.IntegerType()),
+        T.StructField("end_pos", T.IntegerType()),
+        T.StructField("slot_pos", T.ArrayType(T.IntegerType())),
+        T.StructField("slot_s", T.ArrayType(T.StringType())),
+        T.StructField("slot_t", T.ArrayType(T.TimestampNTZType())),
+        T.StructField("slot_end", T.ArrayType(T.IntegerType())),
+        T.StructField("end_s", T.ArrayType(T.StringType())),
+        T.StructField("end_t", T.ArrayType(T.TimestampNTZType())),
+    ]
+)
+_CHAIN_SCHEMA = T.StructType(
+    [
+        T.StructField("kind", T.StringType()),
+        T.StructField("_k1", T.StringType()),
+        T.StructField("_k2", T.StringType()),
+        T.StructField("chunk", T.LongType()),
+        T.StructField("pos", T.IntegerType()),
+        T.StructField("old_s", T.StringType()),
+        T.StructField("old_t", T.TimestampNTZType()),
+        T.StructField("is_insert", T.BooleanType()),
+        T.StructField("sid", T.LongType()),
+        T.StructField("create_time", T.TimestampNTZType()),
+        T.StructField("changed", T.BooleanType()),
+    ]
+)
+_MARK_SCHEMA = T.StructType(
+    [
+        T.StructField("message_id", T.StringType()),
+        T.StructField("arrival_seq", T.LongType()),
+        T.StructField("_k1", T.StringType()),
+        T.StructField("_k2", T.StringType()),
+        T.StructField("action", T.StringType()),
+        T.StructField("old_sender", T.StringType()),
+        T.StructField("old_mail_time", T.TimestampNTZType()),
+        T.StructField("new_sender", T.StringType()),
+        T.StructField("new_mail_time", T.TimestampNTZType()),
+    ]
+)
 
 
 @dataclass
@@ -160,13 +109,21 @@ def ordered_replay(
     run_ts,
     num_partitions: int | None = None,
     checkpoint: bool = True,
+    chunk_messages: int = DEFAULT_CHUNK_MESSAGES,
 ) -> ReplayResult:
     """Apply many messages' deduplicated rows to ``stored`` in ascending arrival_seq.
 
     Each message sees the result of the previous ones: a left fold per key with the
-    guard as its step. Keys touched by no incoming row are never shuffled; only the
-    stored rows of touched keys travel to the fold, which runs as a sort-based stream
-    per key partition (constant state per key, no per-key collection).
+    guard as its step. The fold is evaluated in three passes so that no key's history
+    has to sit in one task (see :mod:`claimflow.operators.fold`):
+
+    1. each (key, chunk of ``chunk_messages`` arrival positions) is summarized in parallel;
+    2. per key, the current row is carried through the chunk summaries in order (a few
+       narrow values per chunk);
+    3. each chunk labels its rows from the entry points found in step 2, in parallel.
+
+    Only narrow columns move in these passes; the wide rows are joined back once for the
+    final row of each key. Keys touched by no incoming row are never shuffled.
 
     ``latest`` holds message_id, arrival_seq, <sheet columns>, mail_sender, mail_time
     with at most one row per (message, key).
@@ -176,71 +133,113 @@ def ordered_replay(
     ts = F.lit(run_ts).cast("timestamp_ntz")
     target_cols = spec.target_names
     schema = spec.target_schema
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
 
-    incoming = latest.select(
-        "message_id",
-        "arrival_seq",
-        *[F.col(c) for c in spec.sheet_names],
-        F.lit(None).cast("timestamp_ntz").alias("create_time"),
-        F.lit(None).cast("timestamp_ntz").alias("update_time"),
-        "mail_sender",
-        "mail_time",
-    )
-    null_key_in = incoming.filter(_null_key(spec))
-    keyed_in = incoming.filter(~_null_key(spec))
+    def cut(df: DataFrame) -> DataFrame:
+        return df.checkpoint(eager=True) if checkpoint else df
+
+    latest = cut(latest)
+    null_key_in = latest.filter(_null_key(spec))
+    keyed_in = latest.filter(~_null_key(spec))
 
-    touched = keyed_in.select(k1, k2).distinct()
-    touched = broadcast_if_small(touched)
+    touched = broadcast_if_small(keyed_in.select(k1, k2).distinct())
     stored_keyed = stored.filter(~_null_key(spec))
-    stored_touched = stored_keyed.join(touched, [k1, k2], "left_semi")
+    stored_touched = cut(
+        stored_keyed.join(touched, [k1, k2], "left_semi").withColumn("_sid", F.monotonically_increasing_id())
+    )
     stored_untouched = stored.filter(_null_key(spec)).unionByName(
         stored_keyed.join(touched, [k1, k2], "left_anti")
     )
 
-    fold_in = keyed_in.select(*target_cols, "message_id", "arrival_seq", F.lit(False).alias("is_stored")).unionByName(
-        stored_touched.select(
-            *target_cols,
-            F.lit(None).cast("string").alias("message_id"),
-            F.lit(-1).cast("long").alias("arrival_seq"),
-            F.lit(True).alias("is_stored"),
-        )
+    # Pass 1: chunk summaries and per-row pointers over narrow, sorted rows.
+    narrow = keyed_in.select(
+        F.col(k1).alias("_k1"),
+        F.col(k2).alias("_k2"),
+        F.floor(F.col("arrival_seq") / F.lit(chunk_messages)).cast("long").alias("chunk"),
+        "arrival_seq",
+        "message_id",
+        "mail_sender",
+        "mail_time",
+    )
+    pass1 = cut(
+        narrow.repartition(n, "_k1", "_k2", "chunk")
+        .sortWithinPartitions("_k1", "_k2", "chunk", "arrival_seq", "message_id")
+        .mapInArrow(fold.summarize_chunks, _PASS1_SCHEMA)
+    )
+    rows = pass1.filter(F.col("kind") == "row")
+    summaries = pass1.filter(F.col("kind") == "summary").select(
+        "_k1", "_k2", "chunk", "slot_pos", "slot_s", "slot_t", "slot_end", "end_s", "end_t"
     )
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = fold_in.repartition(n, k1, k2).sortWithinPartitions(k1, k2, "arrival_seq", "message_id")
-    out_struct = T.StructType(list(fold_in.schema.fields) + FOLD_EXTRA)
-    from pyspark.sql.pandas.types import to_arrow_schema
-
-    arrow_schema = to_arrow_schema(out_struct)
 
-    def fold(batches):
-        yield from _fold_partition(batches, k1, k2, arrow_schema)
+    # Pass 2: carry each key's current row through its chunks in order.
+    stored_states = stored_touched.select(
+        F.col(k1).alias("_k1"),
+        F.col(k2).alias("_k2"),
+        F.lit(-1).cast("long").alias("chunk"),
+        F.col("_sid").alias("sid"),
+        F.col("mail_sender").alias("st_s"),
+        F.col("mail_time").alias("st_t"),
+        F.col("create_time").alias("st_create"),
+    )
+    chain_in = summaries.unionByName(stored_states, allowMissingColumns=True)
+    chain = cut(
+        chain_in.repartition(n, "_k1", "_k2")
+        .sortWithinPartitions("_k1", "_k2", "chunk")
+        .mapInArrow(fold.chain_chunks, _CHAIN_SCHEMA)
+    )
 
-    folded = ordered.mapInArrow(fold, out_struct)
-    if checkpoint:
-        folded = folded.checkpoint(eager=True)
+    # Pass 3: label every incoming row from the chunk entry points.
+    entries = chain.filter(F.col("kind") == "entry").select(
+        "_k1", "_k2", "chunk", "pos", "old_s", "old_t", "is_insert", F.lit(0).alias("kind")
+    )
+    mark_in = rows.select(
+        "_k1", "_k2", "chunk", "pos", "arrival_seq", "message_id", "mail_sender", "mail_time", "next_pos",
+        F.lit(1).alias("kind"),
+    ).unionByName(entries, allowMissingColumns=True)
+    marked = cut(
+        mark_in.repartition(n, "_k1", "_k2", "chunk")
+        .sortWithinPartitions("_k1", "_k2", "chunk", "kind", "pos")
+        .mapInArrow(fold.mark_chunks, _MARK_SCHEMA)
+    )
 
-    finals = folded.filter(F.col("row_kind") == "final").select(
+    # Final rows: the incoming row a key ends on, or its stored row when never replaced.
+    finals = chain.filter(F.col("kind") == "final")
+    incoming_final = (
+        finals.filter(F.col("sid").isNull())
+        .join(rows.select("_k1", "_k2", "chunk", "pos", "message_id"), ["_k1", "_k2", "chunk", "pos"])
+        .select(
+            F.col("_k1").alias(k1), F.col("_k2").alias(k2), "message_id", F.col("create_time").alias("_lineage_create")
+        )
+    )
+    new_rows = keyed_in.join(incoming_final, [k1, k2, "message_id"]).select(
         *[
-            F.coalesce(F.col(c), ts).alias(c) if c in ("create_time", "update_time") else F.col(c)
+            F.coalesce(F.col("_lineage_create"), ts).alias(c)
+            if c == "create_time"
+            else ts.alias(c)
+            if c == "update_time"
+            else F.col(c)
             for c in target_cols
         ]
     )
+    kept_stored = stored_touched.join(
+        finals.filter(F.col("sid").isNotNull()).select(F.col("sid").alias("_sid")), "_sid", "left_semi"
+    ).select(*target_cols)
     inserts_null = null_key_in.select(
         *[ts.alias(c) if c in ("create_time", "update_time") else F.col(c) for c in target_cols]
     )
-    snapshot = stored_untouched.select(*target_cols).unionByName(finals).unionByName(inserts_null)
+    snapshot = stored_untouched.select(*target_cols).unionByName(kept_stored).unionByName(new_rows).unionByName(inserts_null)
     snapshot = snapshot.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
 
-    acts = folded.filter(F.col("row_kind") == "action").select(
+    acts = marked.select(
         "message_id",
         "arrival_seq",
-        k1,
-        k2,
+        F.col("_k1").alias(k1),
+        F.col("_k2").alias(k2),
         "action",
         "old_sender",
         "old_mail_time",
-        F.col("mail_sender").alias("new_sender"),
-        F.col("mail_time").alias("new_mail_time"),
+        "new_sender",
+        "new_mail_time",
     )
     acts_null = null_key_in.select(
         "message_id",

@@ -172,9 +172,14 @@ def test_replay_equals_brute_force_loop_on_random_histories(spark):
     assert got == want
     got_actions = sorted((r["message_id"], str(r["notificationno"]), str(r["insured"]), r["action"]) for r in res.actions.collect())
     assert got_actions == sorted((a, str(b), str(c), d) for a, b, c, d in expected_actions)
-    # The same history with one partition gives the same table.
-    one = ordered_replay(st_df, inc_df, GOODWILL, RUN_TS, num_partitions=1)
-    assert sorted(tuple(str(r[c]) for c in GOODWILL.target_names) for r in one.snapshot.collect()) == want
+    # One partition, or each key's history cut into chunks of two messages, changes nothing.
+    for kwargs in ({"num_partitions": 1}, {"chunk_messages": 2}, {"chunk_messages": 3, "num_partitions": 3}):
+        other = ordered_replay(st_df, inc_df, GOODWILL, RUN_TS, **kwargs)
+        assert sorted(tuple(str(r[c]) for c in GOODWILL.target_names) for r in other.snapshot.collect()) == want
+        other_actions = sorted(
+            (r["message_id"], str(r["notificationno"]), str(r["insured"]), r["action"]) for r in other.actions.collect()
+        )
+        assert other_actions == got_actions
 
 
 def test_single_step_upsert_matches_replay(spark):
