@@ -279,23 +279,29 @@ def chain_chunks(batches):
                      "create": c["st_create"][i], "changed": False}
                 )
                 continue
-            slot_pos, slot_s, slot_t = c["slot_pos"][i], c["slot_s"][i], c["slot_t"][i]
+            slot_pos = c["slot_pos"][i]
             end_pos, end_s, end_t = c["slot_end"][i], c["end_s"][i], c["end_t"][i]
-            s_map = {p: v for p, v in zip(slot_pos, slot_s) if p is not None}
-            t_map = {p: v for p, v in zip(slot_pos, slot_t) if p is not None}
-            summ = Summary(*slot_pos[1:])
-            slot_of = {p: j for j, p in enumerate(slot_pos) if p is not None}
             targets = states if states else [None]
             new_states = []
+            lookup = None
             for st in targets:
                 if st is None:
-                    e = 0
+                    e, j = 0, 0
                 else:
+                    if lookup is None:
+                        slot_s, slot_t = c["slot_s"][i], c["slot_t"][i]
+                        lookup = (
+                            Summary(*slot_pos[1:]),
+                            {p: v for p, v in zip(slot_pos, slot_s) if p is not None},
+                            {p: v for p, v in zip(slot_pos, slot_t) if p is not None},
+                            {p: j for j, p in enumerate(slot_pos) if p is not None},
+                        )
+                    summ, s_map, t_map, slot_of = lookup
                     e = enter(summ, s_map, t_map, (st["s"], st["t"]))
+                    j = None if e is None else slot_of[e]
                 if e is None:
                     new_states.append(st)
                     continue
-                j = 0 if st is None else slot_of[e]
                 emit("entry", key[0], key[1], chunk, e, None if st is None else st["s"],
                      None if st is None else st["t"], st is None, None, None, None)
                 new_states.append(
