@@ -28,6 +28,49 @@ from claimflow.sources.tables import read_table
 from claimflow.specs import FEEDS, GOODWILL, TOTAL_LOSS
 
 
+# Reference SQL (DuckDB, tables registered as views by name) for the jobs below that a
+# plain query can state.
+SHEET_CELLS_CTE = """
+WITH sheet_rows AS (
+    SELECT DISTINCT ON (message_id, row_idx) message_id, row_idx, datemode, cells
+    FROM sheet_cells WHERE cells IS NOT NULL
+),
+all_cells AS (
+    SELECT message_id, row_idx, datemode, unnest(range(len(cells))) AS pos, unnest(cells) AS cell
+    FROM sheet_rows
+)
+"""
+
+STRIPPED_TEXT_CELLS_SQL = SHEET_CELLS_CTE + """
+SELECT message_id, row_idx, pos, cell.text AS text,
+       replace(replace(replace(replace(cell.text, ' ', ''), chr(10), ''), chr(9), ''), chr(13), '') AS stripped
+FROM all_cells WHERE cell.kind = 'text'
+"""
+
+SERIAL_DATES_SQL = SHEET_CELLS_CTE + """
+SELECT message_id, row_idx, pos, datemode, cell.num AS num,
+       CASE WHEN (datemode = 0 AND cell.num >= 61 AND cell.num < 2958466)
+              OR (datemode = 1 AND cell.num >= 1 AND cell.num < 2957004)
+            THEN (CASE WHEN datemode = 1 THEN TIMESTAMP '1904-01-01' ELSE TIMESTAMP '1899-12-30' END)
+                 + to_days(CAST(floor(cell.num) AS INTEGER))
+                 + to_seconds(CAST(round_even((cell.num - floor(cell.num)) * 86400.0, 0) AS BIGINT))
+       END AS timestamp
+FROM all_cells WHERE cell.kind = 'number'
+"""
+
+PARSED_MAIL_TIMES_SQL = """
+WITH log AS (SELECT DISTINCT ON (message_id) message_id, date_raw FROM mail_log),
+parsed AS (
+    SELECT message_id, date_raw,
+           CASE WHEN regexp_full_match(date_raw,
+                '(Mon|Tue|Wed|Thu|Fri|Sat|Sun), [0-9]{1,2} (Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec) [0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2} \\+0800')
+                THEN try_strptime(date_raw, '%a, %d %b %Y %H:%M:%S +0800') END AS mail_time
+    FROM log
+)
+SELECT message_id, date_raw, mail_time, strftime(mail_time, '%a, %-d %b %Y %H:%M:%S +0800') AS formatted FROM parsed
+"""
+
+
 def _cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cell of every distinct sheet row, with its position."""
     rows = read_table(spark, data_dir, "sheet_cells").filter(F.col("cells").isNotNull())
