@@ -70,9 +70,6 @@ class IncrementalTargets:
         newest = F.max("batch_id").over(Window.partitionBy("message_id"))
         return led.withColumn("_newest", newest).filter(F.col("batch_id") == F.col("_newest")).drop("_newest")
 
-    def processed_ids(self) -> DataFrame | None:
-        led = self.table("ledger")
-        return None if led is None else led.select("message_id").distinct()
 
 
 def apply_batch(
@@ -188,22 +185,21 @@ def header_log_stream_load(
 ) -> IncrementalTargets:
     """Stream a header log and load each arriving message with its sheet rows.
 
-    A log row whose message was already processed, in this batch or an earlier one, is
-    ignored. Sheet rows are looked up by message id from ``sheet_rows``.
+    A log row whose message was already seen, in this batch or an earlier one, is
+    ignored (streaming deduplication on message id). Sheet rows are looked up by message
+    id from ``sheet_rows``.
     """
     ensure_importable(spark)
     targets = IncrementalTargets(spark, out_root, stored)
     reader = spark.readStream.schema(MAIL_LOG_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    source = stream_parquet(spark, reader, mail_log_path)
+    # A repeated log row is dropped by the stream's own state store, keyed by message id,
+    # so later batches never rescan what was already processed.
+    source = stream_parquet(spark, reader, mail_log_path).dropDuplicates(["message_id"])
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        log = batch
-        seen = targets.processed_ids()
-        if seen is not None:
-            log = log.join(seen, "message_id", "left_anti")
-        messages = mail_log_headers(log)
+        messages = mail_log_headers(batch)
         ids = messages.select("message_id")
         sheets = sheet_rows.join(ids, "message_id", "left_semi")
         run = MailboxRun(

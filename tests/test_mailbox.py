@@ -168,3 +168,13 @@ def test_mailbox_run_statuses(spark):
     assert first["subject"] == "Re:通融"
     assert first["body"] == "邮件数据处理成功\r\n\r\n导入数据1条,失败0条，更新到最终表1条"
     assert outbox[("spool/0002.eml", "goodwill")]["body"].startswith("邮件数据处理失败")
+
+
+def test_spool_folder_scan_takes_position_from_file_name(spark, scratch):
+    from claimflow.sources.mime import mail_scan_files
+
+    for name in ("0000000002.eml", "0000000010.eml"):
+        with open(f"{scratch}/{name}", "wb") as fh:
+            fh.write(message(SENDER, "通融", DATE, []))
+    got = sorted((r["arrival_seq"], r["message_id"].rsplit("/", 1)[-1]) for r in mail_scan_files(spark, scratch).collect())
+    assert got == [(2, "0000000002.eml"), (10, "0000000010.eml")]

@@ -43,3 +43,28 @@ def test_incremental_ingest_equals_one_batch_run(spark, data_root, scratch):
     before = snapshots.committed_versions(spark, targets.target_root("goodwill"))
     again = incremental_ingest(spark, drop, allow, stored, out, max_files_per_trigger=1)
     assert snapshots.committed_versions(spark, again.target_root("goodwill")) == before
+
+
+def test_header_log_stream_ignores_repeats_across_batches(spark, data_root, scratch):
+    from claimflow.plans.header_log import header_log_run
+    from claimflow.streaming.ingest import header_log_stream_load
+
+    data_dir = f"{data_root}/odd"
+    log = pq.read_table(f"{data_dir}/mail_log.parquet").sort_by("arrival_seq")
+    drop = os.path.join(scratch, "log")
+    os.makedirs(drop)
+    n = log.num_rows
+    # The last file repeats the first rows again, so copies arrive in a later batch.
+    for i, chunk in enumerate([log.slice(0, n // 2), log.slice(n // 2), log.slice(0, 3)]):
+        pq.write_table(chunk, os.path.join(drop, f"part-{i}.parquet"))
+    allow = read_table(spark, data_dir, "allowlist")
+    stored = {name: read_table(spark, data_dir, t) for name, t in STORED_TABLE.items()}
+    sheets = read_table(spark, data_dir, "sheet_cells")
+    targets = header_log_stream_load(
+        spark, drop, sheets, allow, stored, os.path.join(scratch, "out"), max_files_per_trigger=1
+    )
+    batch = header_log_run(spark, data_dir)
+    cols = ["message_id", "feed", "imported", "failed", "merged"]
+    assert rows(targets.table("counts"), cols) == rows(batch.counts(), cols)
+    for feed, spec in FEEDS.items():
+        assert rows(targets.current(feed), spec.target_names) == rows(batch.load(spec).replay.snapshot, spec.target_names)
