@@ -242,7 +242,7 @@ def summarize_chunks(batches):
 def chain_chunks(batches):
     """Pass 2: per key, carry the current row(s) through the chunk summaries in order.
 
-    Input rows are sorted by (key, chunk); stored rows come first as chunk -1. Emits an
+    Input rows are sorted by (key, chunk); stored rows (with a stored id) sort first. Emits an
     'entry' row per chunk a state enters, and a 'final' row per state at the key's end.
     State per key is constant in size, so any number of chunks streams through.
     """
@@ -273,7 +273,7 @@ def chain_chunks(batches):
                 cur = key
                 have_key = True
             chunk = c["chunk"][i]
-            if chunk < 0:
+            if c["sid"][i] is not None:
                 states.append(
                     {"s": c["st_s"][i], "t": c["st_t"][i], "sid": c["sid"][i], "chunk": None, "pos": None,
                      "create": c["st_create"][i], "changed": False}

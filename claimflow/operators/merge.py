@@ -175,7 +175,7 @@ def ordered_replay(
     stored_states = stored_touched.select(
         F.col(k1).alias("_k1"),
         F.col(k2).alias("_k2"),
-        F.lit(-1).cast("long").alias("chunk"),
+        F.lit(-(2**63)).cast("long").alias("chunk"),
         F.col("_sid").alias("sid"),
         F.col("mail_sender").alias("st_s"),
         F.col("mail_time").alias("st_t"),

@@ -12,6 +12,10 @@ from pyspark.sql import SparkSession
 _PACKAGE_DIR = os.path.dirname(os.path.abspath(__file__))
 _SHIPPED_KEY = "claimflow.shipped"
 
+# Arrow batches handed to Python stages are cut at this size, so a batch of large raw
+# messages or workbooks cannot exhaust a worker's memory.
+ARROW_BATCH_BYTES = 64 << 20
+
 
 def build_session(master: str = "local[8]", shuffle_partitions: int = 8, app: str = "claimflow") -> SparkSession:
     """A session configured the way the jobs expect: UTC, AQE on, Arrow on, no UI."""
@@ -24,6 +28,7 @@ def build_session(master: str = "local[8]", shuffle_partitions: int = 8, app: st
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.sql.execution.arrow.maxBytesPerBatch", str(ARROW_BATCH_BYTES))
         .config("spark.ui.enabled", "false")
         .config("spark.driver.memory", "8g")
         .getOrCreate()

@@ -35,7 +35,7 @@ ROWS_SCHEMA = T.StructType(
 )
 
 # Largest uncompressed part read from a workbook, against zip bombs.
-MAX_PART_BYTES = 1 << 30
+MAX_PART_BYTES = 256 << 20
 
 # Excel error values and their numeric codes.
 ERROR_CODES = {
