@@ -28,7 +28,7 @@ from claimflow.sources.tables import read_table
 from claimflow.specs import FEEDS, GOODWILL, TOTAL_LOSS
 
 
-# Reference SQL (DuckDB, tables registered as views by name) for the jobs below that a
+# Equivalent SQL (DuckDB, tables registered as views by name) for the jobs below that a
 # plain query can state.
 SHEET_CELLS_CTE = """
 WITH sheet_rows AS (

@@ -1,4 +1,4 @@
-"""Stage jobs against their reference SQL, run by DuckDB over the same tables."""
+"""Stage jobs against their equivalent SQL, run by DuckDB over the same tables."""
 
 import duckdb
 import pytest
