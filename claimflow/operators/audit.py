@@ -29,6 +29,24 @@ def sheet_status(sheet_rows: DataFrame) -> DataFrame:
     )
 
 
+def _pre_status(specs):
+    feeds = feed_array("subject", specs)
+    return (
+        F.when(F.col("sender").isNull(), F.lit("bad_message"))
+        .when(F.col("sender_key").isNull(), F.lit("refused"))
+        .when(F.col("subject").isNull() | F.col("mail_time").isNull(), F.lit("bad_message"))
+        .when(F.size(feeds) == 0, F.lit("unrouted"))
+    )
+
+
+def loadable_messages(messages: DataFrame, allowlist: DataFrame, specs=tuple(FEEDS.values())) -> DataFrame:
+    """Ids of messages whose workbook a load would read: every status test before the
+    workbook itself passes (listed sender, usable headers, a keyword, an attachment)."""
+    allow = broadcast_if_small(normalized_allowlist(allowlist))
+    m = messages.join(allow, F.lower(messages["sender"]) == allow["sender_key"], "left")
+    return m.filter(_pre_status(specs).isNull() & F.col("attachment_name").isNotNull()).select("message_id")
+
+
 def message_disposition(
     messages: DataFrame,
     allowlist: DataFrame,
@@ -47,13 +65,7 @@ def message_disposition(
     m = messages.join(allow, F.lower(messages["sender"]) == allow["sender_key"], "left")
     m = m.join(sheets, "message_id", "left")
     feeds = feed_array("subject", specs)
-    pre = (
-        F.when(F.col("sender").isNull(), F.lit("bad_message"))
-        .when(F.col("sender_key").isNull(), F.lit("refused"))
-        .when(F.col("subject").isNull() | F.col("mail_time").isNull(), F.lit("bad_message"))
-        .when(F.size(feeds) == 0, F.lit("unrouted"))
-    )
-    m = m.withColumn("pre_status", pre)
+    m = m.withColumn("pre_status", _pre_status(specs))
     routed = m.select(
         "*",
         F.explode_outer(F.when(F.col("pre_status").isNull(), feeds)).alias("feed"),

@@ -268,6 +268,39 @@ def _expand(batches):
         yield flush()
 
 
+def _expand_raw(batches):
+    """Parse each raw message, take its attachment and expand it, all inside the worker."""
+    from claimflow.sources.mime import first_named_part
+
+    import email
+    from email import policy
+
+    def attachments():
+        for batch in batches:
+            ids = batch.column("message_id").to_pylist()
+            contents = batch.column("content").to_pylist()
+            payloads = []
+            for content in contents:
+                try:
+                    found = first_named_part(email.message_from_bytes(content or b"", policy=policy.compat32))
+                except Exception:
+                    found = None
+                payloads.append(None if found is None else found[1])
+            yield pa.RecordBatch.from_pydict({"message_id": pa.array(ids, pa.string()), "payload": pa.array(payloads, pa.binary())})
+
+    yield from _expand(attachments())
+
+
+def workbook_rows_from_raw(raw: DataFrame, num_partitions: int | None = None) -> DataFrame:
+    """Workbook rows straight from raw messages; the attachment bytes never become a column.
+
+    Pass only the messages whose workbook is wanted (admitted, routed, with an attachment).
+    """
+    spark = raw.sparkSession
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return raw.select("message_id", "content").repartition(n, "message_id").mapInArrow(_expand_raw, ROWS_SCHEMA)
+
+
 def workbook_rows(attachments: DataFrame, num_partitions: int | None = None) -> DataFrame:
     """message_id, row_idx, datemode, cells, error for each attachment's first sheet.
 

@@ -25,9 +25,10 @@ from claimflow.plans.header_log import MailboxRun
 from claimflow.session import ensure_importable
 from claimflow.sinks import snapshots
 from claimflow.sources.headers import mail_log_headers
-from claimflow.sources.mime import decoded_messages, parse_mailbox
+from claimflow.operators.audit import loadable_messages
+from claimflow.sources.mime import decoded_messages, parse_headers
 from claimflow.sources.tables import INBOX_SCHEMA, MAIL_LOG_SCHEMA
-from claimflow.sources.workbook import workbook_rows
+from claimflow.sources.workbook import workbook_rows_from_raw
 from claimflow.specs import FEEDS
 
 
@@ -154,11 +155,13 @@ def incremental_ingest(
                 pending = led.filter(~F.col("consumed")).select("message_id").distinct()
                 retry = spark.read.schema(INBOX_SCHEMA).parquet(inbox_path).join(pending, "message_id", "left_semi")
                 raw = raw.unionByName(retry.join(raw.select("message_id"), "message_id", "left_anti"))
-        parsed = parse_mailbox(raw).checkpoint(eager=True)
-        sheets = workbook_rows(parsed.filter("has_attachment").select("message_id", "payload")).checkpoint(eager=True)
+        raw = raw.checkpoint(eager=True)
+        messages = decoded_messages(parse_headers(raw)).checkpoint(eager=True)
+        wanted = loadable_messages(messages, allowlist)
+        sheets = workbook_rows_from_raw(raw.join(wanted, "message_id", "left_semi")).checkpoint(eager=True)
         run = MailboxRun(
             spark,
-            messages=decoded_messages(parsed),
+            messages=messages,
             sheets=sheets,
             allowlist=allowlist,
             stored={f: targets.stored_before(f, batch_id) for f in FEEDS},
