@@ -114,7 +114,8 @@ def mail_time_format(ts) -> Column:
 def cell_coerce(cell, role: str, datemode=None) -> Column:
     """Typed value of one cell for a column role; NULL where the value is blank or bad.
 
-    Whether the value is acceptable is decided by :func:`cell_error`.
+    Whether a present value is acceptable is decided from the typed value and the cell kind
+    by the row typing (:func:`claimflow.operators.rows.typed_select`).
     """
     c = _col(cell)
     kind, num, text = c["kind"], c["num"], c["text"]
@@ -135,26 +136,3 @@ def _amount(kind: Column, num: Column, trimmed: Column) -> Column:
         .when((kind == "text") & trimmed.rlike(PLAIN_DECIMAL_PATTERN), trimmed.try_cast("decimal(18,2)"))
         .cast("decimal(18,2)")
     )
-
-
-def cell_error(cell, role: str, name: str, datemode=None) -> Column:
-    """Reason text when a present cell cannot be stored in its column role, else NULL."""
-    c = _col(cell)
-    kind, num, text = c["kind"], c["num"], c["text"]
-    blank = blank_cell(c)
-    if role == "text":
-        return F.lit(None).cast("string")
-    if role == "key":
-        return F.when(~kind.isin("text", "empty"), F.lit(f"{name}: key cell is not text"))
-    if role == "date":
-        ok = blank | ((kind == "number") & serial_is_valid(num, datemode))
-        return F.when(~ok, F.lit(f"{name}: not a valid date serial"))
-    if role == "required_date":
-        ok = (kind == "number") & serial_is_valid(num, datemode)
-        return F.when(~ok, F.lit(f"{name}: missing or invalid date serial"))
-    if role == "amount":
-        trimmed = F.regexp_replace(text, r"^\s+|\s+$", "")
-        blank_amount = (kind == "empty") | ((kind == "text") & (F.coalesce(trimmed, F.lit("")) == ""))
-        value = _amount(kind, num, trimmed)
-        return F.when(~blank_amount & value.isNull(), F.lit(f"{name}: not a decimal(18,2) amount"))
-    raise ValueError(f"unknown column role {role!r}")

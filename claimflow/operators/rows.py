@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimflow.functions.scalars import cell_coerce, cell_error, shortest_decimal_text, strip_whitespace
+from claimflow.functions.scalars import cell_coerce, shortest_decimal_text, strip_whitespace
 from claimflow.specs import FeedSpec
 
 
@@ -39,35 +39,6 @@ def numeric_cell_filter(rows: DataFrame, pos: int) -> DataFrame:
     return rows.filter(F.coalesce(cell(pos)["kind"].isin("number", "bool", "error"), F.lit(False)))
 
 
-def label_expr(spec: FeedSpec) -> Column:
-    """The text a rejected row is reported under: the label cell with whitespace removed."""
-    c = cell(spec.label_pos)
-    return (
-        F.when(c["kind"] == "text", strip_whitespace(F.coalesce(c["text"], F.lit(""))))
-        .when(c["kind"].isin("number", "bool", "error"), shortest_decimal_text(c["num"]))
-        .otherwise(F.lit(""))
-    )
-
-
-def errors_expr(spec: FeedSpec) -> Column:
-    """Array of reasons a kept row cannot be stored; empty when it can."""
-    checks = [
-        F.when(
-            F.exists(F.col("cells"), lambda x: x["kind"].isin("bool", "error")),
-            F.lit("row has a boolean or error cell"),
-        )
-    ]
-    for col in spec.columns:
-        c = cell(col.pos)
-        missing = F.when(c.isNull(), F.lit(f"{col.name}: cell missing from the sheet"))
-        checks.append(F.coalesce(missing, cell_error(c, col.role, col.name, F.col("datemode"))))
-    return F.array_compact(F.array(*checks))
-
-
-def typed_columns(spec: FeedSpec) -> list[Column]:
-    return [cell_coerce(cell(c.pos), c.role, F.col("datemode")).cast(c.spark_type).alias(c.name) for c in spec.columns]
-
-
 def _c(pos: int) -> str:
     return f"_cell{pos}"
 

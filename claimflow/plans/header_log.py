@@ -11,7 +11,6 @@ from datetime import datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from claimflow.operators import audit
 from claimflow.operators.routing import sender_allowlist, subject_route

@@ -23,7 +23,6 @@ from claimflow.plans.feed_load import loaded_messages
 from claimflow.plans.header_log import header_log_run
 from claimflow.session import ensure_importable, new_run_dir
 from claimflow.sinks import snapshots
-from claimflow.sources.headers import mail_log_headers
 from claimflow.sources.tables import read_table
 from claimflow.specs import FEEDS, GOODWILL, TOTAL_LOSS
 

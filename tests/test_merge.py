@@ -2,7 +2,6 @@ import random
 from datetime import datetime, timedelta
 from decimal import Decimal
 
-from pyspark.sql import functions as F
 
 from claimflow.operators.merge import guarded_upsert, latest_per_key, ordered_replay
 from claimflow.specs import GOODWILL
