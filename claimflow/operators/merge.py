@@ -9,7 +9,7 @@ create_time, NULLs included.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -96,10 +96,21 @@ _MARK_SCHEMA = T.StructType(
 )
 
 
-@dataclass
 class ReplayResult:
-    snapshot: DataFrame  # the new target: one row per stored row plus one per insert
-    actions: DataFrame  # one row per incoming row: insert, update or skip, with the replaced sender/time
+    """The replay's outputs.
+
+    ``snapshot``: the new target, one row per stored row plus one per insert.
+    ``actions``: one row per incoming row (insert, update or skip, with the replaced and
+    incoming sender and time); labelled and checkpointed only when first used.
+    """
+
+    def __init__(self, snapshot: DataFrame, actions_fn):
+        self.snapshot = snapshot
+        self._actions_fn = actions_fn
+
+    @cached_property
+    def actions(self) -> DataFrame:
+        return self._actions_fn()
 
 
 def ordered_replay(
@@ -144,8 +155,10 @@ def ordered_replay(
 
     touched = broadcast_if_small(keyed_in.select(k1, k2).distinct())
     stored_keyed = stored.filter(~_null_key(spec))
-    stored_touched = cut(
-        stored_keyed.join(touched, [k1, k2], "left_semi").withColumn("_sid", F.monotonically_increasing_id())
+    # A stored row is identified by a hash of its own values: stable under recomputation,
+    # and two identical stored rows take identical steps, so sharing an id is harmless.
+    stored_touched = stored_keyed.join(touched, [k1, k2], "left_semi").withColumn(
+        "_sid", F.xxhash64(*[F.col(c) for c in target_cols])
     )
     stored_untouched = stored.filter(_null_key(spec)).unionByName(
         stored_keyed.join(touched, [k1, k2], "left_anti")
@@ -196,11 +209,35 @@ def ordered_replay(
         "_k1", "_k2", "chunk", "pos", "arrival_seq", "message_id", "mail_sender", "mail_time", "next_pos",
         F.lit(1).alias("kind"),
     ).unionByName(entries, allowMissingColumns=True)
-    marked = cut(
-        mark_in.repartition(n, "_k1", "_k2", "chunk")
-        .sortWithinPartitions("_k1", "_k2", "chunk", "kind", "pos")
-        .mapInArrow(fold.mark_chunks, _MARK_SCHEMA)
-    )
+    def label() -> DataFrame:
+        marked = cut(
+            mark_in.repartition(n, "_k1", "_k2", "chunk")
+            .sortWithinPartitions("_k1", "_k2", "chunk", "kind", "pos")
+            .mapInArrow(fold.mark_chunks, _MARK_SCHEMA)
+        )
+        acts = marked.select(
+            "message_id",
+            "arrival_seq",
+            F.col("_k1").alias(k1),
+            F.col("_k2").alias(k2),
+            "action",
+            "old_sender",
+            "old_mail_time",
+            "new_sender",
+            "new_mail_time",
+        )
+        acts_null = null_key_in.select(
+            "message_id",
+            "arrival_seq",
+            k1,
+            k2,
+            F.lit("insert").alias("action"),
+            F.lit(None).cast("string").alias("old_sender"),
+            F.lit(None).cast("timestamp_ntz").alias("old_mail_time"),
+            F.col("mail_sender").alias("new_sender"),
+            F.col("mail_time").alias("new_mail_time"),
+        )
+        return acts.unionByName(acts_null)
 
     # Final rows: the incoming row a key ends on, or its stored row when never replaced.
     finals = chain.filter(F.col("kind") == "final")
@@ -222,7 +259,9 @@ def ordered_replay(
         ]
     )
     kept_stored = stored_touched.join(
-        finals.filter(F.col("sid").isNotNull()).select(F.col("sid").alias("_sid")), "_sid", "left_semi"
+        finals.filter(F.col("sid").isNotNull()).select(F.col("_k1").alias(k1), F.col("_k2").alias(k2), F.col("sid").alias("_sid")),
+        [k1, k2, "_sid"],
+        "left_semi",
     ).select(*target_cols)
     inserts_null = null_key_in.select(
         *[ts.alias(c) if c in ("create_time", "update_time") else F.col(c) for c in target_cols]
@@ -230,29 +269,7 @@ def ordered_replay(
     snapshot = stored_untouched.select(*target_cols).unionByName(kept_stored).unionByName(new_rows).unionByName(inserts_null)
     snapshot = snapshot.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
 
-    acts = marked.select(
-        "message_id",
-        "arrival_seq",
-        F.col("_k1").alias(k1),
-        F.col("_k2").alias(k2),
-        "action",
-        "old_sender",
-        "old_mail_time",
-        "new_sender",
-        "new_mail_time",
-    )
-    acts_null = null_key_in.select(
-        "message_id",
-        "arrival_seq",
-        k1,
-        k2,
-        F.lit("insert").alias("action"),
-        F.lit(None).cast("string").alias("old_sender"),
-        F.lit(None).cast("timestamp_ntz").alias("old_mail_time"),
-        F.col("mail_sender").alias("new_sender"),
-        F.col("mail_time").alias("new_mail_time"),
-    )
-    return ReplayResult(snapshot=snapshot, actions=acts.unionByName(acts_null))
+    return ReplayResult(snapshot, label)
 
 
 def guard(stored_sender, stored_time, new_sender, new_time):
