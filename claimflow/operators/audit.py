@@ -213,3 +213,18 @@ def older_mail_overwrites(actions: DataFrame, spec: FeedSpec) -> DataFrame:
         "new_sender",
         "new_mail_time",
     )
+
+
+def reject_reasons(rejects: DataFrame) -> DataFrame:
+    """Rejected rows per feed, column and reason: which cells submitters get wrong most.
+
+    A reason reads '<column>: <what is wrong>'; reasons about the whole row have no column.
+    One row per (feed, column, reason) with the number of rejected rows and messages.
+    """
+    exploded = rejects.select("message_id", "feed", "row_idx", F.explode("errors").alias("reason"))
+    column = F.when(F.col("reason").contains(": "), F.split("reason", ": ", 2)[0])
+    return (
+        exploded.withColumn("column", column)
+        .groupBy("feed", "column", "reason")
+        .agg(F.count("*").alias("rows"), F.count_distinct("message_id").alias("messages"))
+    )

@@ -272,6 +272,11 @@ def older_mail_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def reject_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected rows and messages per feed, column and reason over every loaded message."""
+    return audit.reject_reasons(header_log_run(spark, data_dir).rejects())
+
+
 def outbox(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replies due per message and feed: status line, rejected rows and counts."""
     run = header_log_run(spark, data_dir)
