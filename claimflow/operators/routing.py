@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimflow.operators.sizing import broadcast_if_small
@@ -45,3 +45,16 @@ def subject_route(messages: DataFrame, specs: Iterable[FeedSpec] = FEEDS.values(
     """One row per (message, feed); a message with no keyword or no subject gets feed NULL."""
     feeds = feed_array("subject", list(specs))
     return messages.select("message_id", F.explode_outer(F.when(F.size(feeds) > 0, feeds)).alias("feed"))
+
+
+def sender_spellings(messages: DataFrame, allowlist: DataFrame) -> DataFrame:
+    """Per listed sender: every spelling (letter case) that reached the mailbox.
+
+    One row per allow-list entry and decoded spelling with its message count, plus the
+    number of spellings of that entry, to spot senders that match only by case folding.
+    """
+    allow = broadcast_if_small(allowlist.select(F.col("sender").alias("listed"), F.lower("sender").alias("sender_key")))
+    m = messages.filter(F.col("sender").isNotNull()).select("message_id", "sender")
+    j = m.join(allow, F.lower(m["sender"]) == allow["sender_key"])
+    counts = j.groupBy("listed", "sender").agg(F.count("*").alias("messages"))
+    return counts.withColumn("spellings", F.count("*").over(Window.partitionBy("listed")))

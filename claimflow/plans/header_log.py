@@ -13,7 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from claimflow.operators import audit
-from claimflow.operators.routing import sender_allowlist, subject_route
+from claimflow.operators.routing import sender_allowlist, sender_spellings, subject_route
 from claimflow.plans.feed_load import DEFAULT_RUN_TS, FeedLoad, loaded_messages
 from claimflow.session import ensure_importable, new_run_dir
 from claimflow.sinks import snapshots
@@ -145,6 +145,13 @@ def admitted_senders(spark: SparkSession, data_dir: str) -> DataFrame:
     return sender_allowlist(h, read_table(spark, data_dir, "allowlist"))
 
 
+def listed_sender_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spellings of each listed sender seen in the header log, with message counts."""
+    ensure_importable(spark)
+    h = mail_log_headers(read_table(spark, data_dir, "mail_log"))
+    return sender_spellings(h, read_table(spark, data_dir, "allowlist"))
+
+
 def routed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feeds each logged message goes to, by keyword in its decoded subject."""
     ensure_importable(spark)
