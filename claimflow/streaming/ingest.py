@@ -19,6 +19,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from claimflow.plans.feed_load import DEFAULT_RUN_TS
 from claimflow.plans.header_log import MailboxRun
@@ -26,7 +27,7 @@ from claimflow.session import ensure_importable
 from claimflow.sinks import snapshots
 from claimflow.sources.headers import mail_log_headers
 from claimflow.operators.audit import loadable_messages
-from claimflow.sources.mime import decoded_messages, parse_headers
+from claimflow.sources.mime import decoded_messages, mail_scan_files, parse_headers, spool_columns
 from claimflow.sources.tables import INBOX_SCHEMA, MAIL_LOG_SCHEMA
 from claimflow.sources.workbook import workbook_rows_from_raw
 from claimflow.specs import FEEDS
@@ -144,6 +145,15 @@ def incremental_ingest(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     source = stream_parquet(spark, reader, inbox_path)
+    process = _mailbox_batches(
+        spark, targets, allowlist, run_ts, lambda: spark.read.schema(INBOX_SCHEMA).parquet(inbox_path), on_target_committed
+    )
+    _run_stream(source, process, f"{targets.root}/_checkpoint", "incremental_ingest")
+    return targets
+
+
+def _mailbox_batches(spark, targets, allowlist, run_ts, whole_mailbox, on_target_committed=None):
+    """The micro-batch step of a raw-mailbox stream (message_id, arrival_seq, content)."""
     state = {"retried": False}
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -153,7 +163,7 @@ def incremental_ingest(
             led = targets.ledger()
             if led is not None:
                 pending = led.filter(~F.col("consumed")).select("message_id").distinct()
-                retry = spark.read.schema(INBOX_SCHEMA).parquet(inbox_path).join(pending, "message_id", "left_semi")
+                retry = whole_mailbox().join(pending, "message_id", "left_semi")
                 raw = raw.unionByName(retry.join(raw.select("message_id"), "message_id", "left_anti"))
         raw = raw.checkpoint(eager=True)
         messages = decoded_messages(parse_headers(raw)).checkpoint(eager=True)
@@ -170,7 +180,46 @@ def incremental_ingest(
         )
         apply_batch(targets, run, batch_id, on_target_committed=on_target_committed)
 
-    _run_stream(source, process, f"{targets.root}/_checkpoint", "incremental_ingest")
+    return process
+
+
+# Columns of Spark's binary-file source, declared as a stream needs them up front.
+BINARY_FILE_SCHEMA = T.StructType(
+    [
+        T.StructField("path", T.StringType()),
+        T.StructField("modificationTime", T.TimestampType()),
+        T.StructField("length", T.LongType()),
+        T.StructField("content", T.BinaryType()),
+    ]
+)
+
+
+def incremental_ingest_spool(
+    spark: SparkSession,
+    folder: str,
+    allowlist: DataFrame,
+    stored: dict[str, DataFrame],
+    out_root: str,
+    run_ts: datetime = DEFAULT_RUN_TS,
+    max_files_per_trigger: int | None = None,
+    pattern: str = "*.eml",
+) -> IncrementalTargets:
+    """Drain a spool folder of raw ``.eml`` files as a stream, load what arrived and stop.
+
+    A file's mailbox position is the number its name starts with (see
+    :func:`claimflow.sources.mime.mail_scan_files`); the producer must deliver files in
+    that order, since a file that lands in a later batch is applied later.
+    """
+    ensure_importable(spark)
+    targets = IncrementalTargets(spark, out_root, stored)
+    reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA).option("pathGlobFilter", pattern)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    source = spool_columns(reader.load(folder))
+    process = _mailbox_batches(
+        spark, targets, allowlist, run_ts, lambda: mail_scan_files(spark, folder, pattern)
+    )
+    _run_stream(source, process, f"{targets.root}/_checkpoint", "incremental_ingest_spool")
     return targets
 
 

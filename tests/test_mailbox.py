@@ -178,3 +178,44 @@ def test_spool_folder_scan_takes_position_from_file_name(spark, scratch):
             fh.write(message(SENDER, "通融", DATE, []))
     got = sorted((r["arrival_seq"], r["message_id"].rsplit("/", 1)[-1]) for r in mail_scan_files(spark, scratch).collect())
     assert got == [(2, "0000000002.eml"), (10, "0000000010.eml")]
+
+
+def test_spool_stream_equals_batch_run(spark, scratch):
+    import os
+
+    from claimflow.plans.mailbox import RawMailbox
+    from claimflow.sources.mime import mail_scan_files
+    from claimflow.streaming.ingest import incremental_ingest_spool
+
+    spool = os.path.join(scratch, "spool")
+    os.makedirs(spool)
+    book = goodwill_sheet()
+    mails = [
+        message(SENDER, "通融", DATE, [named(book, "a.xlsx")]),
+        message("Stranger <s@example.org>", "通融", DATE, [named(book, "b.xlsx")]),
+        message(SENDER, "通融", "Tue, 2 Jan 2018 09:30:00 +0800", [named(book, "c.xlsx")]),
+    ]
+    allow = spark.createDataFrame([("深圳理赔01组", "team01@claims.example.com")], "sender string, reply_to string")
+    stored = {
+        "goodwill": spark.createDataFrame([], GOODWILL.target_schema),
+        "total_loss": spark.createDataFrame([], TOTAL_LOSS.target_schema),
+    }
+    out = os.path.join(scratch, "out")
+    for i, raw in enumerate(mails[:2], start=1):
+        with open(os.path.join(spool, f"{i:010d}.eml"), "wb") as fh:
+            fh.write(raw)
+    incremental_ingest_spool(spark, spool, allow, stored, out, max_files_per_trigger=1)
+    with open(os.path.join(spool, f"{3:010d}.eml"), "wb") as fh:
+        fh.write(mails[2])
+    targets = incremental_ingest_spool(spark, spool, allow, stored, out, max_files_per_trigger=1)
+
+    batch = RawMailbox(spark, mail_scan_files(spark, spool))
+
+    full = MailboxRun(spark, batch.messages, batch.sheets_for(allow), allow, stored)
+    cols = ["message_id", "feed", "status", "consumed", "reply"]
+    key = lambda df: sorted(tuple(str(r[c]) for c in cols) for r in df.collect())
+    assert key(targets.ledger()) == key(full.ledger)
+    names = GOODWILL.target_names
+    assert sorted(tuple(str(r[c]) for c in names) for r in targets.current("goodwill").collect()) == sorted(
+        tuple(str(r[c]) for c in names) for r in full.load(GOODWILL).replay.snapshot.collect()
+    )
