@@ -68,3 +68,14 @@ def test_header_log_stream_ignores_repeats_across_batches(spark, data_root, scra
     assert rows(targets.table("counts"), cols) == rows(batch.counts(), cols)
     for feed, spec in FEEDS.items():
         assert rows(targets.current(feed), spec.target_names) == rows(batch.load(spec).replay.snapshot, spec.target_names)
+
+
+def test_stopped_and_restarted_load_equals_one_run(spark, data_root):
+    from claimflow.plans.header_log import header_log_run
+    from claimflow.plans.streams import goodwill_after_restart
+
+    data_dir = f"{data_root}/odd"
+    restarted = goodwill_after_restart(spark, data_dir)
+    once = header_log_run(spark, data_dir).load(FEEDS["goodwill"]).replay.snapshot
+    cols = FEEDS["goodwill"].target_names
+    assert rows(restarted, cols) == rows(once, cols)
