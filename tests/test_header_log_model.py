@@ -182,3 +182,46 @@ def test_load_matches_model(spark, data_root, folder, spec):
     got = load.replay.snapshot.collect()
     assert as_rows(got, spec) == as_rows(table, spec)
     assert all(r["balanced"] for r in load.reconciliation.collect())
+
+
+def model_ledger(data_dir):
+    log = {r["message_id"]: r for r in pq.read_table(f"{data_dir}/mail_log.parquet").to_pylist()}
+    allow = {r["sender"].lower() for r in pq.read_table(f"{data_dir}/allowlist.parquet").to_pylist()}
+    sheets = {}
+    for r in pq.read_table(f"{data_dir}/sheet_cells.parquet").to_pylist():
+        sheets.setdefault(r["message_id"], []).append(r)
+    out = set()
+    for mid, r in log.items():
+        sender, subject, t = m_sender(r["from_raw"]), m_subject(r["subject_raw"]), m_time(r["date_raw"])
+        if sender is None:
+            out.add((mid, None, "bad_message"))
+            continue
+        if sender.lower() not in allow:
+            out.add((mid, None, "refused"))
+            continue
+        if subject is None or t is None:
+            out.add((mid, None, "bad_message"))
+            continue
+        feeds = [f for f, kw in (("goodwill", GOODWILL.keyword), ("total_loss", TOTAL_LOSS.keyword)) if kw in subject]
+        if not feeds:
+            out.add((mid, None, "unrouted"))
+            continue
+        rows = sheets.get(mid, [])
+        if r["attachment_name"] is None:
+            status = "no_attachment"
+        elif any(x["error"] is not None for x in rows):
+            status = "unreadable"
+        elif not any(x["row_idx"] is not None for x in rows):
+            status = "empty_sheet"
+        else:
+            status = "loaded"
+        for f in feeds:
+            out.add((mid, f, status))
+    return out
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_ledger_matches_model(spark, data_root, folder):
+    data_dir = f"{data_root}/{folder}"
+    got = {(r["message_id"], r["feed"], r["status"]) for r in header_log.header_log_run(spark, data_dir).ledger.collect()}
+    assert got == model_ledger(data_dir)
