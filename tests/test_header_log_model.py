@@ -225,3 +225,21 @@ def test_ledger_matches_model(spark, data_root, folder):
     data_dir = f"{data_root}/{folder}"
     got = {(r["message_id"], r["feed"], r["status"]) for r in header_log.header_log_run(spark, data_dir).ledger.collect()}
     assert got == model_ledger(data_dir)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_decoded_headers_match_model(spark, data_root, folder):
+    from claimflow.sources.headers import mail_log_headers
+    from claimflow.sources.tables import read_table
+
+    data_dir = f"{data_root}/{folder}"
+    log = {r["message_id"]: r for r in pq.read_table(f"{data_dir}/mail_log.parquet").to_pylist()}
+    want = {
+        mid: (m_sender(r["from_raw"]), m_subject(r["subject_raw"]), m_time(r["date_raw"]), m_subject(r["attachment_name"]))
+        for mid, r in log.items()
+    }
+    got = {
+        r["message_id"]: (r["sender"], r["subject"], r["mail_time"], r["attachment_name"])
+        for r in mail_log_headers(read_table(spark, data_dir, "mail_log")).collect()
+    }
+    assert got == want
