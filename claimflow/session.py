@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 import zipfile
@@ -10,7 +11,6 @@ import zipfile
 from pyspark.sql import SparkSession
 
 _PACKAGE_DIR = os.path.dirname(os.path.abspath(__file__))
-_SHIPPED_KEY = "claimflow.shipped"
 
 # Arrow batches handed to Python stages are cut at this size, so a batch of large raw
 # messages or workbooks cannot exhaust a worker's memory.
@@ -43,8 +43,9 @@ def ensure_importable(spark: SparkSession) -> None:
     Python stages (header decoding, MIME parsing, workbook expansion, the ordered fold)
     import ``claimflow`` on the executors, which may start in another directory.
     """
+    work_root(spark)
     sc = spark.sparkContext
-    if sc.getLocalProperty(_SHIPPED_KEY) == "1" or getattr(sc, "_claimflow_shipped", False):
+    if getattr(sc, "_claimflow_shipped", False):
         return
     fd, path = tempfile.mkstemp(prefix="claimflow-", suffix=".zip")
     os.close(fd)
@@ -64,8 +65,8 @@ def ensure_importable(spark: SparkSession) -> None:
 def work_root(spark: SparkSession) -> str:
     """The shared folder for snapshots, ledgers and checkpoints.
 
-    It is the cluster's ``spark.checkpoint.dir``. Only when the session names none (a
-    local run or a test) is a private folder created and registered.
+    It is the session's ``spark.checkpoint.dir``. A local session that names none gets a
+    private temporary folder; on a cluster that would not be shared, so it is an error.
     """
     sc = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
@@ -76,9 +77,10 @@ def work_root(spark: SparkSession) -> str:
         return configured.rstrip("/")
     if current:
         return os.path.dirname(current.rstrip("/"))
+    if not re.match(r"local(\[|$)", sc.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     own = tempfile.mkdtemp(prefix="claimflow-work-")
     sc.setCheckpointDir(os.path.join(own, "checkpoints"))
-    spark.conf.set("spark.checkpoint.dir", own)
     return own
 
 
