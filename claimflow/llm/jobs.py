@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from claimflow.llm.shingle_links import near_documents
 from claimflow.llm.vector_links import near_vectors
 
 
@@ -14,3 +15,8 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def linked_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate embeddings of equal label: links and component per vector."""
     return near_vectors(spark, _table(spark, data_dir, "embeddings"))
+
+
+def linked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-duplicate documents: class, links and component per document."""
+    return near_documents(spark, _table(spark, data_dir, "documents"))
