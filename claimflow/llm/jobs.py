@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from claimflow.llm.mixture import document_copies
+from claimflow.llm.sharding import shard_documents
 from claimflow.llm.shingle_links import near_documents
 from claimflow.llm.vector_links import near_vectors
 
@@ -20,3 +23,16 @@ def linked_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def linked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate documents: class, links and component per document."""
     return near_documents(spark, _table(spark, data_dir, "documents"))
+
+
+def even_document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document in one of eight shards of near-equal size, equal texts together."""
+    placed = shard_documents(spark, _table(spark, data_dir, "documents"))
+    return placed.select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", F.col("slot").cast("long").alias("slot"), F.lit(None).cast("int").alias("grown_shard")
+    )
+
+
+def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words that a mix of one and a half times the corpus takes from each document."""
+    return document_copies(spark, _table(spark, data_dir, "documents"))
