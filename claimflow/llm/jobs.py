@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimflow.llm.mixture import document_copies
 from claimflow.llm.sharding import shard_documents
 from claimflow.llm.shingle_links import near_documents
+from claimflow.llm.token_ids import encoded_documents
 from claimflow.llm.vector_links import near_vectors
 
 
@@ -36,3 +39,16 @@ def even_document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that a mix of one and a half times the corpus takes from each document."""
     return document_copies(spark, _table(spark, data_dir, "documents"))
+
+
+def encoded_digests(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Digests of every document's token ids and of the text decoded from them.
+
+    The tokenizer defaults to ``word_bpe_49k.json`` in the folder that ``TOKENIZER_DIR`` names.
+    """
+    file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    encoded = encoded_documents(spark, _table(spark, data_dir, "documents"), file)
+    return encoded.select(
+        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(F.encode("decoded", "UTF-8"), 256).alias("decoded_sha256"),
+    )

@@ -34,9 +34,11 @@ def source_targets(sizes: DataFrame, weights: list[float], share: float, cap: fl
     before = F.coalesce(F.sum("most").over(filled.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
     open_weight = F.sum("weight").over(filled.rowsBetween(0, Window.unboundedFollowing))
     everything = F.sum("source_size").over(Window.partitionBy())
+    # The level if this source and all after it stay below their caps; it holds from the first that does.
     rows = rows.withColumn("level", (share * everything - before) / open_weight)
-    fits = F.when(F.col("level") <= F.col("most") / F.col("weight"), F.col("level"))
-    level = F.coalesce(F.min(fits).over(Window.partitionBy()), F.lit(float("inf")))
+    ratio = F.col("most") / F.col("weight")
+    fits = F.when(F.col("level") <= ratio, F.struct(ratio.alias("ratio"), "level"))
+    level = F.coalesce(F.min(fits).over(Window.partitionBy())["level"], F.lit(float("inf")))
     return rows.withColumn("target", F.least("most", F.col("weight") * level)).select("source", "source_size", "target")
 
 

@@ -16,10 +16,10 @@ def with_rank(rows: DataFrame, by: str, order: str, name: str, n_rows: int) -> D
     ranked by many tasks, each from the offset that the counts of the parts before it give.
     ``n_rows``: about how many rows there are; with few, ranks follow ``order``.
     """
-    parts = n_rows // RANKED_ROWS + 1
-    rows = rows.withColumn("part", F.pmod(F.xxhash64(order), F.lit(parts)))
+    rows = rows.withColumn("part", F.pmod(F.xxhash64(order), F.lit(n_rows // RANKED_ROWS + 1))).checkpoint()
     sizes = rows.groupBy(by, "part").agg(F.count("*").alias("size"))
     before = F.sum("size").over(Window.partitionBy(by).orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
-    offsets = sizes.select(by, "part", F.coalesce(before, F.lit(0)).alias("offset"))
-    local = F.row_number().over(Window.partitionBy(by, "part").orderBy(order)) - 1
-    return rows.withColumn("local", local).join(offsets, [by, "part"]).withColumn(name, F.col("offset") + F.col("local")).drop("part", "local", "offset")
+    offsets = sizes.select(F.col(by).alias("of"), F.col("part").alias("at"), F.coalesce(before, F.lit(0)).alias("offset")).checkpoint()
+    local = rows.withColumn("local", F.row_number().over(Window.partitionBy(by, "part").orderBy(order)) - 1)
+    ranked = local.join(offsets, (F.col(by) == F.col("of")) & (F.col("part") == F.col("at")))
+    return ranked.withColumn(name, F.col("offset") + F.col("local")).drop("part", "local", "offset", "of", "at")

@@ -89,9 +89,7 @@ def shard_documents(spark: SparkSession, documents: DataFrame, shards: int = 8,
     measured = documents.select("doc_id", (F.octet_length(raw) + 1).cast("long").alias("size"), F.crc32(raw).alias("text_crc32"), F.sha2(raw, 256).alias("content"))
     measured.write.parquet(f"{run}/measured")
     measured = spark.read.parquet(f"{run}/measured")
-    groups = measured.groupBy("content").agg(F.sum("size").alias("total"))
-    groups.write.parquet(f"{run}/groups")
-    groups = spark.read.parquet(f"{run}/groups")
+    groups = measured.groupBy("content").agg(F.sum("size").alias("total")).checkpoint()
     counts = [(r.total, r.n) for r in groups.groupBy("total").agg(F.count("*").alias("n")).collect()]
     if capacity is None:
         placed = even_shards(counts, shards)
@@ -102,5 +100,5 @@ def shard_documents(spark: SparkSession, documents: DataFrame, shards: int = 8,
     table = spark.createDataFrame(placed, "total long, first long, last long, shard int")
     ranked = with_rank(groups, "total", "content", "rank", sum(n for _, n in counts))
     homes = ranked.join(table, "total").filter(F.col("rank").between(F.col("first"), F.col("last"))).select("content", "shard")
-    placed_documents = measured.join(homes, "content").select("doc_id", "size", "text_crc32", "shard").checkpoint()
+    placed_documents = measured.join(homes, "content").select("doc_id", "size", "text_crc32", "shard")
     return with_rank(placed_documents, "shard", "doc_id", "slot", measured.count())

@@ -9,6 +9,7 @@ encoded again together until they agree with their separate encodings.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,8 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from claimflow.llm import text as tx
 from claimflow.session import ensure_importable
 
-# Of eight places before white space, seven become cuts; so a chunk is one or a few words.
-CUT_ONE_OUT_OF = 8
+# Places before white space at which a text is not cut: one in so many. A chunk is one or a few words.
+UNCUT_ONE_IN = 64
 
 # Characters of a run without white space from which it is cut, and about the length of its pieces.
 LONG_RUN, RUN_PIECE = 4096, 1024
@@ -36,8 +37,10 @@ def chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     cut[1:] &= ~space[:-1]
     at = np.flatnonzero(cut)
     rolling = sum(raw[np.maximum(at - k, 0)].astype(np.uint64) << np.uint64(8 * k) for k in range(1, 5))
-    at = at[tx.mixed(rolling) >> np.uint64(32) & np.uint64(CUT_ONE_OUT_OF - 1) != 0]
-    starts = np.union1d(at, bounds[:-1][bounds[:-1] < bounds[1:]]).astype(np.int64)
+    at = at[tx.mixed(rolling) >> np.uint64(32) & np.uint64(UNCUT_ONE_IN - 1) != 0]
+    begins = np.zeros(len(raw), dtype=bool)
+    begins[at] = begins[bounds[:-1][bounds[:-1] < bounds[1:]]] = True
+    starts = np.flatnonzero(begins)
     coded = tx.strings(raw, np.diff(np.append(starts, len(raw)))).dictionary_encode()
     return coded.dictionary, coded.indices.to_numpy(zero_copy_only=False).astype(np.int64), np.searchsorted(starts, bounds)
 
@@ -57,6 +60,7 @@ class Encoder:
     """Encodes chunks with a tokenizer, each distinct one once while it is remembered."""
 
     def __init__(self, definition: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks are the parallelism
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
@@ -65,7 +69,7 @@ class Encoder:
         self.known: dict[str, list[int]] = {}
 
     def plain(self, texts: list[str]) -> list[list[int]]:
-        return [x.ids for x in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
+        return [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def long_run(self, run: str) -> list[int]:
         """Ids of a run without white space; joins of its pieces are repaired until all agree."""
