@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimflow.llm.languages import identified_languages
 from claimflow.llm.mixture import document_copies
 from claimflow.llm.sharding import shard_documents
 from claimflow.llm.shingle_links import near_documents
@@ -18,6 +19,11 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def _id_remainder(modulus: int) -> Column:
+    """Remainder of a checksum of the document's id, which divides rows into fixed folds."""
+    return F.crc32(F.encode(F.col("doc_id").cast("string"), "UTF-8")) % modulus
+
+
 def linked_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate embeddings of equal label: links and component per vector."""
     return near_vectors(spark, _table(spark, data_dir, "embeddings"))
@@ -52,3 +58,10 @@ def encoded_digests(spark: SparkSession, data_dir: str, tokenizer_file: str | No
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2(F.encode("decoded", "UTF-8"), 256).alias("decoded_sha256"),
     )
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, learned from three of four folds; the fourth is held out."""
+    documents = _table(spark, data_dir, "documents")
+    found = identified_languages(spark, documents, _id_remainder(4) != 2)
+    return found.select("doc_id", (_id_remainder(4) == 2).alias("held_out"), "lang_pred", "score")
