@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimflow.llm.language_model import scored_documents
 from claimflow.llm.languages import identified_languages
 from claimflow.llm.mixture import document_copies
 from claimflow.llm.sharding import shard_documents
@@ -65,3 +66,9 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = _table(spark, data_dir, "documents")
     found = identified_languages(spark, documents, _id_remainder(4) != 2)
     return found.select("doc_id", (_id_remainder(4) == 2).alias("held_out"), "lang_pred", "score")
+
+
+def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability of every document under a language model of six of seven folds; the seventh is held out."""
+    scored = scored_documents(spark, _table(spark, data_dir, "documents"), _id_remainder(7) != 2)
+    return scored.withColumn("held_out", _id_remainder(7) == 2)
