@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from claimflow.llm.language_model import scored_documents
 from claimflow.llm.languages import identified_languages
 from claimflow.llm.mixture import document_copies
+from claimflow.llm.phrases import spliced_fingerprints
 from claimflow.llm.sharding import shard_documents
 from claimflow.llm.shingle_links import near_documents
 from claimflow.llm.token_ids import encoded_documents
@@ -72,3 +73,8 @@ def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probability of every document under a language model of six of seven folds; the seventh is held out."""
     scored = scored_documents(spark, _table(spark, data_dir, "documents"), _id_remainder(7) != 2)
     return scored.withColumn("held_out", _id_remainder(7) == 2)
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprints of every document and of its splice with the next one, and how alike they are."""
+    return spliced_fingerprints(spark, _table(spark, data_dir, "documents"))
