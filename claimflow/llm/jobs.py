@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from claimflow.llm.language_model import scored_documents
 from claimflow.llm.languages import identified_languages
 from claimflow.llm.mixture import document_copies
+from claimflow.llm.pages import main_texts
 from claimflow.llm.phrases import spliced_fingerprints
 from claimflow.llm.sharding import shard_documents
 from claimflow.llm.shingle_links import near_documents
@@ -78,3 +79,8 @@ def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprints of every document and of its splice with the next one, and how alike they are."""
     return spliced_fingerprints(spark, _table(spark, data_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every web page, and its length in characters."""
+    return main_texts(spark, _table(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
