@@ -12,6 +12,7 @@ from claimflow.llm.languages import identified_languages
 from claimflow.llm.mixture import document_copies
 from claimflow.llm.pages import main_texts
 from claimflow.llm.phrases import spliced_fingerprints
+from claimflow.llm.secret_scan import masked, scanned_secrets
 from claimflow.llm.sharding import shard_documents
 from claimflow.llm.shingle_links import near_documents
 from claimflow.llm.token_ids import encoded_documents
@@ -84,3 +85,9 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every web page, and its length in characters."""
     return main_texts(spark, _table(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Possible secrets of every document with their score; the values are masked."""
+    found = scanned_secrets(spark, _table(spark, data_dir, "documents"))
+    return found.select("doc_id", "place", masked(F.col("value")).alias("masked"), "score", "is_secret")
