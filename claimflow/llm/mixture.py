@@ -17,6 +17,9 @@ from claimflow.session import new_run_dir
 # Documents whose rates are rounded together, on average.
 ROUNDED_TOGETHER = 256
 
+# Ways in which the documents of one source are divided when they meet the source's solution.
+SPREAD = 64
+
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -96,11 +99,13 @@ def document_copies(spark: SparkSession, documents: DataFrame, weights: tuple[fl
     totals = sizes.groupBy("source").agg(F.sum(F.col("size") * F.col("n")).alias("source_size"), F.sum("n").alias("documents"))
     solved = solve_tilts(sizes, source_targets(totals, list(weights), share, cap), cap)
     solved = solved.join(totals.select(F.col("source").alias("key"), "documents"), F.col("source").eqNullSafe(F.col("key"))).drop("key")
-    solved = solved.withColumnRenamed("source", "key")
+    solved = solved.withColumnRenamed("source", "key").withColumn("spread_key", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
 
     x = F.when(F.col("mean") > 0, F.col("size") / F.col("mean")).otherwise(0.0)
     rate = F.when(F.col("size") == 0, 1.0).otherwise(F.coalesce(_rate(F.col("tilt"), x, cap), F.lit(float(cap))))
-    rated = measured.join(solved, F.col("source").eqNullSafe(F.col("key"))).withColumn("rate", rate)
+    measured = measured.withColumn("spread", F.pmod(F.xxhash64("doc_id"), F.lit(SPREAD)).cast("int"))
+    own = F.col("source").eqNullSafe(F.col("key")) & (F.col("spread") == F.col("spread_key"))
+    rated = measured.join(solved, own).withColumn("rate", rate)
     rated = rated.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.floor(F.col("documents") / ROUNDED_TOGETHER) + 1))
     own = F.struct((-F.col("size")).alias("order"), "doc_id", "size", "rate")
     parts = rated.groupBy("source", "part").agg(
