@@ -54,7 +54,9 @@ def parse(symbols: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarr
     begins = starts[:-1][starts[:-1] < starts[1:]]
     label = _toss(symbols, begins)
     first = np.zeros(len(symbols), bool)
-    first[1:-1] = (label[1:-1] > label[:-2]) & (label[1:-1] >= label[2:])
+    after = np.append(label[1:], np.uint64(0))
+    after[starts[1:][starts[1:] > starts[:-1]] - 1] = 0  # a text ends there, whatever comes next
+    first[1:] = (label[1:] > label[:-1]) & (label[1:] >= after[1:])
     same = np.zeros(len(symbols) + 1, bool)
     same[1:-1] = symbols[1:] == symbols[:-1]
     same[begins] = False

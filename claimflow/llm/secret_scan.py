@@ -130,9 +130,10 @@ def redacted(documents: DataFrame, findings: DataFrame, mark: Column | str = "[s
     mark = F.lit(mark)
     values = findings.filter("is_secret").groupBy(F.col("doc_id").alias("of")).agg(F.collect_set("value").alias("values"))
     longest_first = F.transform(F.reverse(F.array_sort(F.transform("values", lambda v: F.struct(F.length(v).alias("n"), v.alias("v"))))), lambda s: s.v)
-    text = F.when(F.col("values").isNull(), F.col("text")).otherwise(F.aggregate(longest_first, F.col("text"), lambda t, v: F.replace(t, v, mark)))
-    joined = documents.join(values, documents.doc_id == F.col("of"), "left")
-    return joined.withColumn("text", text).select(*documents.columns)
+    packed = documents.select(F.col("doc_id").alias("key"), F.struct("*").alias("row"))
+    clean = F.aggregate(longest_first, F.col("row.text"), lambda t, v: F.replace(t, v, mark))
+    row = F.when(F.col("values").isNull(), F.col("row")).otherwise(F.col("row").withField("text", clean))
+    return packed.join(values, F.col("key") == F.col("of"), "left").select(row.alias("row")).select("row.*")
 
 
 def masked(value: Column) -> Column:
