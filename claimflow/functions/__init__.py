@@ -1,7 +1,6 @@
 """Column functions: JVM-side expressions used by every feed."""
 
 from claimflow.functions.scalars import (
-    blank_cell,
     cell_coerce,
     mail_time_parse,
     serial_to_timestamp,
@@ -11,7 +10,6 @@ from claimflow.functions.scalars import (
 )
 
 __all__ = [
-    "blank_cell",
     "cell_coerce",
     "mail_time_parse",
     "serial_to_timestamp",

@@ -44,29 +44,27 @@ def strip_whitespace(c) -> Column:
 def shortest_decimal_text(num) -> Column:
     """A double as its shortest decimal text, without exponent and without '.0'.
 
-    12345678.0 -> '12345678', 1.5 -> '1.5', 0.30000000000000004 stays as is. Only values
-    whose shortest form needs an exponent take the slower decimal path.
+    12345678.0 -> '12345678', 1.5 -> '1.5', 1.5e-21 -> '0.0000000000000000000015'. Where the shortest
+    form has an exponent, its digits are written out with the zeros that the exponent stands for.
     """
     n = _col(num)
-    shortest = n.cast("string")  # shortest round-trip digits, possibly with an exponent
-    plain_frac = F.regexp_replace(
-        F.regexp_replace(shortest.try_cast("decimal(38,20)").cast("string"), "0+$", ""), r"\.$", ""
-    )
+    shortest = n.cast("string")  # shortest round-trip digits, such as -1.5E-21
+    digits = F.translate(F.substring_index(shortest, "E", 1), "-.", "")
+    digits = F.when(F.regexp_replace(shortest, "E.*", "").endswith(".0"), F.left(digits, F.length(digits) - 1)).otherwise(digits)
+    exponent = F.substring_index(shortest, "E", -1).try_cast("int")
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -exponent - 1), digits)
+    large = F.when(
+        exponent + 1 >= F.length(digits), F.rpad(digits, exponent + 1, "0")
+    ).otherwise(F.concat(F.left(digits, exponent + 1), F.lit("."), F.substring(digits, exponent + 2, F.length(digits))))
+    written = F.concat(F.when(n < 0, F.lit("-")).otherwise(F.lit("")), F.when(exponent < 0, small).otherwise(large))
     return (
         F.when(n.isNull() | F.isnan(n), F.lit(None).cast("string"))
         .when(((n % F.lit(1.0)) == 0) & (F.abs(n) < F.lit(1e15)), n.cast("long").cast("string"))
-        .when((n % F.lit(1.0)) == 0, n.try_cast("decimal(38,0)").cast("string"))
         .when(~shortest.contains("E"), shortest)
-        .otherwise(plain_frac)
+        .otherwise(written)
     )
 
 
-def blank_cell(cell) -> Column:
-    """A cell that holds nothing: kind 'empty', or text ''."""
-    c = _col(cell)
-    return (c["kind"] == "empty") | ((c["kind"] == "text") & (F.coalesce(c["text"], F.lit("")) == ""))
-
-
 def serial_is_valid(num, datemode) -> Column:
     """True when ``num`` is a convertible day serial; an unknown date system never is."""
     n, m = _col(num), _col(datemode)

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimflow.operators.routing import feed_array, normalized_allowlist
-from claimflow.operators.sizing import broadcast_if_small
 from claimflow.specs import FEEDS, FeedSpec
 
 # Reply body text: status lines and the count line, as the submitters expect to read them.
 SUCCESS_LINE = "邮件数据处理成功"
 FAILURE_LINE = "邮件数据处理失败"
 COUNT_LINE = "导入数据{imported}条,失败{failed}条，更新到最终表{merged}条"
+UNREADABLE_NOTE = "打开附件失败"
+EMPTY_NOTE = "附件为空"
 CRLF = "\r\n"
 
 LEDGER_COLUMNS = ["message_id", "feed", "status", "consumed", "reply"]
@@ -42,7 +43,7 @@ def _pre_status(specs):
 def loadable_messages(messages: DataFrame, allowlist: DataFrame, specs=tuple(FEEDS.values())) -> DataFrame:
     """Ids of messages whose workbook a load would read: every status test before the
     workbook itself passes (listed sender, usable headers, a keyword, an attachment)."""
-    allow = broadcast_if_small(normalized_allowlist(allowlist))
+    allow = normalized_allowlist(allowlist)
     m = messages.join(allow, F.lower(messages["sender"]) == allow["sender_key"], "left")
     return m.filter(_pre_status(specs).isNull() & F.col("attachment_name").isNotNull()).select("message_id")
 
@@ -61,7 +62,7 @@ def message_disposition(
     ``messages`` carries message_id, sender, subject, mail_time, attachment_name;
     ``sheets`` is :func:`sheet_status` output.
     """
-    allow = broadcast_if_small(normalized_allowlist(allowlist))
+    allow = normalized_allowlist(allowlist)
     m = messages.join(allow, F.lower(messages["sender"]) == allow["sender_key"], "left")
     m = m.join(sheets, "message_id", "left")
     feeds = feed_array("subject", specs)
@@ -88,6 +89,18 @@ def message_disposition(
     )
 
 
+def published_ledger(ledger: DataFrame, specs) -> DataFrame:
+    """Ledger rows that a load of only some feeds may publish.
+
+    Messages of other feeds are left out. A message that also belongs to a feed that was not
+    loaded stays unconsumed, so a later load of that feed still finds it.
+    """
+    names = [spec.name for spec in specs]
+    elsewhere = F.max(F.coalesce(~F.col("feed").isin(names), F.lit(False))).over(Window.partitionBy("message_id"))
+    out = ledger.withColumn("consumed", F.col("consumed") & ~elsewhere)
+    return out.filter(F.col("feed").isNull() | F.col("feed").isin(names)).select(*LEDGER_COLUMNS)
+
+
 def load_counts(loaded: DataFrame, typed: DataFrame, actions: DataFrame, feed: str) -> DataFrame:
     """Per loaded message of one feed: rows imported, failed and merged (zeros included).
 
@@ -132,15 +145,25 @@ def assert_balanced(reconciliation: DataFrame) -> None:
         raise ValueError(f"unbalanced sheet rows for messages: {[r['message_id'] for r in bad]}")
 
 
+def failure_body(note: str):
+    """Which mail and which file a failure is about: sender, mail time, file name and what went wrong."""
+    time = F.concat(F.date_format("mail_time", "EEE, dd MMM yyyy HH:mm:ss"), F.lit(" +0800"))
+    return F.concat(
+        F.lit(FAILURE_LINE + CRLF), F.concat_ws("---", "sender", time, F.coalesce("attachment_name", F.lit("")), F.lit(note))
+    )
+
+
 def load_report(ledger: DataFrame, messages: DataFrame, allowlist: DataFrame, counts: DataFrame, rejects: DataFrame) -> DataFrame:
     """The outbox: one reply per ledger row that earns one.
 
     A loaded message gets the success line, then each rejected row (label and reasons)
     in sheet order, then the count line. An unreadable or empty workbook gets the
-    failure line and what went wrong. Nothing is sent; this is a table.
+    failure line, then the mail and file that failed. Nothing is sent; this is a table.
     """
-    allow = broadcast_if_small(normalized_allowlist(allowlist))
-    replies = ledger.filter("reply").join(messages.select("message_id", "sender", "subject"), "message_id")
+    allow = normalized_allowlist(allowlist)
+    replies = ledger.filter("reply").join(
+        messages.select("message_id", "sender", "subject", "mail_time", "attachment_name"), "message_id"
+    )
     replies = replies.join(allow, F.lower(replies["sender"]) == allow["sender_key"], "left")
     reject_lines = rejects.groupBy("message_id", "feed").agg(
         F.array_join(
@@ -163,8 +186,8 @@ def load_report(ledger: DataFrame, messages: DataFrame, allowlist: DataFrame, co
             F.col("status") == "loaded",
             F.concat(F.lit(SUCCESS_LINE + CRLF), F.coalesce("reject_text", F.lit("")), F.lit(CRLF), count_line),
         )
-        .when(F.col("status") == "unreadable", F.lit(FAILURE_LINE + CRLF + "the attachment could not be opened as a workbook"))
-        .when(F.col("status") == "empty_sheet", F.lit(FAILURE_LINE + CRLF + "the first worksheet of the attachment is empty"))
+        .when(F.col("status") == "unreadable", failure_body(UNREADABLE_NOTE))
+        .when(F.col("status") == "empty_sheet", failure_body(EMPTY_NOTE))
     )
     return j.select(
         "message_id",
@@ -175,6 +198,61 @@ def load_report(ledger: DataFrame, messages: DataFrame, allowlist: DataFrame, co
     )
 
 
+def failure_replies(failed: DataFrame, messages: DataFrame, allowlist: DataFrame) -> DataFrame:
+    """The outbox rows of ledger rows whose workbook did not open."""
+    allow = normalized_allowlist(allowlist)
+    mail = failed.join(messages.select("message_id", "sender", "subject", "mail_time", "attachment_name"), "message_id")
+    mail = mail.join(allow, F.lower("sender") == allow["sender_key"], "left")
+    subject = F.concat(F.lit("Re:"), F.col("subject"))
+    return mail.select("message_id", "feed", "reply_to", subject.alias("subject"), failure_body(UNREADABLE_NOTE).alias("body"))
+
+
+def claim_overview(goodwill: DataFrame, total_loss: DataFrame) -> DataFrame:
+    """Rows, amounts and latest mail of both tables per claim number; those without one are one row.
+
+    Each table is summed up before they meet, so no amount is counted twice.
+    """
+    amount = F.lit(None).cast("decimal(18,2)")
+    rows = goodwill.select("notificationno", "mail_time", F.lit(1).alias("g"), F.lit(0).alias("t"), "tr_amount", amount.alias("all_damage_loss"))
+    rows = rows.unionByName(
+        total_loss.select("notificationno", "mail_time", F.lit(0).alias("g"), F.lit(1).alias("t"), amount.alias("tr_amount"), "all_damage_loss")
+    )
+    return rows.groupBy("notificationno").agg(
+        F.sum("g").alias("goodwill_rows"), F.sum("tr_amount").alias("tr_amount"), F.sum("t").alias("total_loss_rows"),
+        F.sum("all_damage_loss").alias("all_damage_loss"), F.max("mail_time").alias("last_mail_time"),
+    )
+
+
+def key_history(actions: DataFrame, latest: DataFrame, stored: DataFrame, spec: FeedSpec) -> DataFrame:
+    """Step 0 for each stored row of a key, then one step per message with a row for it.
+
+    ``current`` marks the last step that was not skipped: it explains the values of today. Rows
+    with a blank key part have no key and are left out.
+    """
+    k1, k2 = spec.keys
+    keyed = F.col(k1).isNotNull() & F.col(k2).isNotNull()
+    first = stored.filter(keyed).select(
+        F.col(k1).alias("notificationno"), F.col(k2).alias("key2"), F.lit("stored").alias("action"), F.lit(None).cast("string").alias("message_id"),
+        F.lit(None).cast("long").alias("arrival_seq"), F.lit(None).cast("int").alias("row_idx"), "mail_sender", "mail_time",
+    )
+    # Stored rows that share a key are guarded each on their own; one update makes the step an update.
+    done = actions.filter(keyed).groupBy("message_id", k1, k2).agg(F.max("arrival_seq").alias("arrival_seq"), F.max("action").alias("action"))
+    rows = latest.select("message_id", k1, k2, "row_idx", "mail_sender", "mail_time")
+    steps = done.join(rows, ["message_id", k1, k2]).select(
+        F.col(k1).alias("notificationno"), F.col(k2).alias("key2"), "action", "message_id", "arrival_seq", "row_idx", "mail_sender", "mail_time"
+    )
+    key = Window.partitionBy("notificationno", "key2")
+    every = first.unionByName(steps)
+    order = F.dense_rank().over(key.orderBy(F.col("arrival_seq").asc_nulls_first()))
+    before = F.max(F.col("arrival_seq").isNull()).over(key)
+    every = every.withColumn("step", (order - before.cast("int")).cast("long"))
+    applied = F.max(F.when(F.col("action") != "skip", F.col("step"))).over(key)
+    return every.select(
+        F.lit(spec.name).alias("feed"), "notificationno", "key2", "step", "action", "message_id", "arrival_seq", "row_idx", "mail_sender", "mail_time",
+        (F.col("step") == applied).alias("current"),
+    )
+
+
 def sender_load_summary(ledger: DataFrame, messages: DataFrame, counts: DataFrame) -> DataFrame:
     """Per decoded sender (case kept) and feed: loaded messages and summed counts."""
     loaded = ledger.filter(F.col("status") == "loaded").select("message_id", "feed")

@@ -7,7 +7,6 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimflow.operators.sizing import broadcast_if_small
 from claimflow.specs import FEEDS, FeedSpec
 
 
@@ -24,7 +23,7 @@ def sender_allowlist(messages: DataFrame, allowlist: DataFrame) -> DataFrame:
     Returns message_id, sender, admitted, reply_to for every message with a sender.
     Matching is not authentication: an address inside the sender text is not checked.
     """
-    allow = broadcast_if_small(normalized_allowlist(allowlist))
+    allow = normalized_allowlist(allowlist)
     m = messages.filter(F.col("sender").isNotNull()).select("message_id", "sender")
     joined = m.join(allow, F.lower(m["sender"]) == allow["sender_key"], "left")
     return joined.select(
@@ -53,7 +52,7 @@ def sender_spellings(messages: DataFrame, allowlist: DataFrame) -> DataFrame:
     One row per allow-list entry and decoded spelling with its message count, plus the
     number of spellings of that entry, to spot senders that match only by case folding.
     """
-    allow = broadcast_if_small(allowlist.select(F.col("sender").alias("listed"), F.lower("sender").alias("sender_key")))
+    allow = allowlist.select(F.col("sender").alias("listed"), F.lower("sender").alias("sender_key"))
     m = messages.filter(F.col("sender").isNotNull()).select("message_id", "sender")
     j = m.join(allow, F.lower(m["sender"]) == allow["sender_key"])
     counts = j.groupBy("listed", "sender").agg(F.count("*").alias("messages"))

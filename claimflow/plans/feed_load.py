@@ -2,10 +2,10 @@
 
 Data movement, for a run over many messages:
 
-1. The sheet rows of loaded messages are joined to their message (broadcast when the
-   message table is proven small) and shuffled by ``(message_id, row_idx)`` to drop
-   exact copies, which spreads even a few huge workbooks evenly.
-2. Rows are filtered and typed in staged, codegen'd projections and checkpointed, which
+1. The sheet rows of loaded messages are joined to their message, filtered and typed in
+   staged, codegen'd projections.
+2. The typed rows, which are narrower than the cells and empty where the filter drops them,
+   are shuffled by ``(message_id, row_idx)`` to drop exact copies. They are checkpointed, which
    cuts the lineage and serves staging, rejects, counts and the dedup from one pass.
 3. The per-(message, key) dedup is a partial aggregate, so repeated keys combine
    map-side before their shuffle.
@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 from claimflow.operators.audit import load_counts, row_reconciliation
 from claimflow.operators.merge import ReplayResult, latest_per_key, ordered_replay
 from claimflow.operators.rows import typed_select
-from claimflow.operators.sizing import broadcast_if_small
 from claimflow.specs import FeedSpec
 
 # Time stamped as create/update time of rows written by a run, unless a run gives its own.
@@ -43,20 +42,18 @@ def loaded_messages(ledger: DataFrame, messages: DataFrame, feed: str) -> DataFr
     )
 
 
-def typed_rows(loaded: DataFrame, sheets: DataFrame, spec: FeedSpec, num_partitions: int | None = None) -> DataFrame:
+def typed_rows(loaded: DataFrame, sheets: DataFrame, spec: FeedSpec) -> DataFrame:
     """Every distinct sheet row of the loaded messages, typed for ``spec``.
 
     Columns: message_id, arrival_seq, row_idx, kept, <sheet columns>, mail_sender,
     mail_time, label, errors. ``kept`` is the feed's row filter; typed values, label and
     errors are only set on kept rows. Partitioned by message_id.
     """
-    spark = sheets.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = sheets.filter(F.col("error").isNull() & F.col("row_idx").isNotNull()).select(
         "message_id", "row_idx", "datemode", "cells"
     )
-    rows = rows.join(broadcast_if_small(loaded), "message_id").dropDuplicates(["message_id", "row_idx"])
-    return typed_select(rows, spec, ["message_id", "arrival_seq", "row_idx", "mail_sender", "mail_time"]).select(
+    typed = typed_select(rows.join(loaded, "message_id"), spec, ["message_id", "arrival_seq", "row_idx", "mail_sender", "mail_time"])
+    return typed.dropDuplicates(["message_id", "row_idx"]).select(
         "message_id",
         "arrival_seq",
         "row_idx",
@@ -82,7 +79,7 @@ class FeedLoad:
 
     @cached_property
     def typed(self) -> DataFrame:
-        return typed_rows(self.loaded, self.sheets, self.spec, self.num_partitions).checkpoint(eager=True)
+        return typed_rows(self.loaded, self.sheets, self.spec).checkpoint(eager=True)
 
     @cached_property
     def staging(self) -> DataFrame:

@@ -11,6 +11,7 @@ from datetime import datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from claimflow.operators import audit
 from claimflow.operators.routing import sender_allowlist, sender_spellings, subject_route
@@ -108,9 +109,10 @@ class MailboxRun:
             targets[spec.name] = snapshots.target_read(self.spark, root)
         counts = self.counts(specs)
         rejects = self.rejects(specs)
-        outbox = audit.load_report(self.ledger, self.messages, self.allowlist, counts, rejects)
+        ledger = audit.published_ledger(self.ledger, specs)
+        outbox = audit.load_report(ledger, self.messages, self.allowlist, counts, rejects)
         snapshots.table_overwrite(outbox, f"{base}/outbox")
-        snapshots.table_overwrite(self.ledger, f"{base}/ledger")
+        snapshots.table_overwrite(ledger, f"{base}/ledger")
         return targets
 
 
@@ -158,16 +160,24 @@ def routed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return subject_route(mail_log_headers(read_table(spark, data_dir, "mail_log")))
 
 
+def _written(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as the table ``name`` of this run and read it back."""
+    path = f"{new_run_dir(spark, name)}/{name}"
+    snapshots.table_overwrite(df, path)
+    return spark.read.parquet(path)
+
+
 def disposition_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Outcome, consumption and reply flag per logged message and feed."""
-    return header_log_run(spark, data_dir).ledger
+    """Outcome, consumption and reply flag per logged message and feed, as written to the ledger table."""
+    return _written(spark, header_log_run(spark, data_dir).ledger, "ledger")
 
 
 # ---- one feed's stages ---------------------------------------------------------------
 
 
 def _staging(spark, data_dir, spec):
-    return header_log_run(spark, data_dir).load(spec).staging
+    staging = header_log_run(spark, data_dir).load(spec).staging.drop("arrival_seq")
+    return _written(spark, staging, f"{spec.name}-staging")
 
 
 def goodwill_staging(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -181,7 +191,8 @@ def total_loss_staging(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _rejects(spark, data_dir, spec):
-    return header_log_run(spark, data_dir).load(spec).rejects.select("message_id", "row_idx", "label", "errors")
+    rejects = header_log_run(spark, data_dir).load(spec).rejects.select("message_id", "row_idx", "label", "errors")
+    return _written(spark, rejects, f"{spec.name}-rejects")
 
 
 def goodwill_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -246,7 +257,7 @@ def total_loss_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def message_load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows imported, failed and merged per loaded message and feed."""
-    return header_log_run(spark, data_dir).counts()
+    return _written(spark, header_log_run(spark, data_dir).counts(), "counts")
 
 
 def reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -287,4 +298,24 @@ def reject_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def outbox(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replies due per message and feed: status line, rejected rows and counts."""
     run = header_log_run(spark, data_dir)
-    return audit.load_report(run.ledger, run.messages, run.allowlist, run.counts(), run.rejects())
+    return _written(spark, audit.load_report(run.ledger, run.messages, run.allowlist, run.counts(), run.rejects()), "outbox")
+
+
+def unreadable_replies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replies to submitters whose workbook did not open: which mail and which file failed."""
+    run = header_log_run(spark, data_dir)
+    failed = run.ledger.filter(F.col("status") == "unreadable")
+    return _written(spark, audit.failure_replies(failed, run.messages, run.allowlist), "outbox")
+
+
+def claim_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per claim number, what the final tables hold of it: goodwill settlements and total losses."""
+    run = header_log_run(spark, data_dir)
+    return audit.claim_overview(run.load(GOODWILL).replay.snapshot, run.load(TOTAL_LOSS).replay.snapshot)
+
+
+def key_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per stored key, every step that led to its current values: the stored row, then each message."""
+    run = header_log_run(spark, data_dir)
+    steps = [audit.key_history(run.load(spec).replay.actions, run.load(spec).latest, run.stored[spec.name], spec) for spec in (GOODWILL, TOTAL_LOSS)]
+    return steps[0].unionByName(steps[1])

@@ -2,8 +2,9 @@
 
 Spark has no spreadsheet source, so each ``.xlsx`` payload is read inside the Python
 workers with ``zipfile`` and a streaming XML parse, one workbook per call, in parallel
-across messages. A payload that does not open fails only its own message, as one row
-with ``error`` set. Legacy ``.xls`` payloads go to ``xlrd`` when it is installed.
+across messages. A sheet is read twice, row by row: once for its size, once to give its rows out,
+so its length does not matter for memory. A payload that does not open fails only its own
+message, as one row with ``error`` set.
 """
 
 from __future__ import annotations
@@ -19,11 +20,6 @@ from pyspark.sql import types as T
 
 from claimflow.sources.tables import CELLS_TYPE
 
-try:
-    import xlrd
-except ImportError:
-    xlrd = None
-
 ROWS_SCHEMA = T.StructType(
     [
         T.StructField("message_id", T.StringType()),
@@ -34,9 +30,6 @@ ROWS_SCHEMA = T.StructType(
     ]
 )
 
-# Largest uncompressed part read from a workbook, against zip bombs.
-MAX_PART_BYTES = 256 << 20
-
 # Excel error values and their numeric codes.
 ERROR_CODES = {
     "#NULL!": 0,
@@ -70,13 +63,6 @@ def _col_index(letters: str) -> int:
     return n - 1
 
 
-def _read(zf: zipfile.ZipFile, name: str) -> bytes:
-    info = zf.getinfo(name)
-    if info.file_size > MAX_PART_BYTES:
-        raise Unreadable(f"{name} is too large")
-    return zf.read(name)
-
-
 def _find(zf: zipfile.ZipFile, name: str) -> str | None:
     lower = {n.lower(): n for n in zf.namelist()}
     return lower.get(name.lower())
@@ -99,7 +85,7 @@ def _first_sheet_path(zf: zipfile.ZipFile) -> tuple[str, int]:
     wb_name = _find(zf, "xl/workbook.xml")
     if wb_name is None:
         raise Unreadable("no workbook part")
-    wb = ET.fromstring(_read(zf, wb_name))
+    wb = ET.fromstring(zf.read(wb_name))
     pr = wb.find(_q("workbookPr"))
     datemode = 1 if pr is not None and pr.get("date1904", "").lower() in ("1", "true") else 0
     sheets = wb.find(_q("sheets"))
@@ -109,7 +95,7 @@ def _first_sheet_path(zf: zipfile.ZipFile) -> tuple[str, int]:
     rels_name = _find(zf, "xl/_rels/workbook.xml.rels")
     target = None
     if rels_name is not None and rid is not None:
-        for rel in ET.fromstring(_read(zf, rels_name)).findall(f"{{{NS_PKG_REL}}}Relationship"):
+        for rel in ET.fromstring(zf.read(rels_name)).findall(f"{{{NS_PKG_REL}}}Relationship"):
             if rel.get("Id") == rid:
                 target = rel.get("Target")
     if target is None:
@@ -121,12 +107,24 @@ def _first_sheet_path(zf: zipfile.ZipFile) -> tuple[str, int]:
     return found, datemode
 
 
+def _elements(zf: zipfile.ZipFile, name: str, tag: str):
+    """Every element of one kind in a part, dropped from memory after use."""
+    with zf.open(name) as part:
+        parents = []
+        for event, element in ET.iterparse(part, events=("start", "end")):
+            if event == "start":
+                parents.append(element)
+                continue
+            parents.pop()
+            if element.tag == _q(tag):
+                yield element
+                if parents:
+                    parents[-1].remove(element)
+
+
 def _shared_strings(zf: zipfile.ZipFile) -> list[str]:
     name = _find(zf, "xl/sharedStrings.xml")
-    if name is None:
-        return []
-    root = ET.fromstring(_read(zf, name))
-    return [_si_text(si) for si in root.findall(_q("si"))]
+    return [] if name is None else [_si_text(si) for si in _elements(zf, name, "si")]
 
 
 def _cell_value(c, shared: list[str]):
@@ -150,77 +148,61 @@ def _cell_value(c, shared: list[str]):
     return ("number", float(vtext), None)
 
 
-def xlsx_rows(payload: bytes):
-    """(datemode, rows) where rows is a list of (row_idx, cells) of the first sheet."""
-    try:
-        zf = zipfile.ZipFile(io.BytesIO(payload))
-    except (zipfile.BadZipFile, ValueError, OSError) as exc:
-        raise Unreadable("not a workbook") from exc
-    with zf:
-        sheet_path, datemode = _first_sheet_path(zf)
-        shared = _shared_strings(zf)
-        sheet = ET.fromstring(_read(zf, sheet_path))
-    data = sheet.find(_q("sheetData"))
-    grid: dict[int, dict[int, tuple]] = {}
-    width = 0
-    last_row = -1
-    next_r = 0
-    for row in data.findall(_q("row")) if data is not None else []:
-        r = int(row.get("r")) - 1 if row.get("r") else next_r
-        next_r = r + 1
-        next_c = 0
+def _sheet_rows(zf: zipfile.ZipFile, path: str, shared: list[str]):
+    """(row index, {column: cell}) of each row of a sheet part, without empty cells."""
+    following = 0
+    for row in _elements(zf, path, "row"):
+        index = int(row.get("r")) - 1 if row.get("r") else following
+        following, column, cells = index + 1, 0, {}
         for c in row.findall(_q("c")):
-            ref = c.get("r")
-            m = _REF.match(ref) if ref else None
-            ci = _col_index(m.group(1)) if m else next_c
-            next_c = ci + 1
-            val = _cell_value(c, shared)
-            if val[0] == "empty":
-                continue
-            grid.setdefault(r, {})[ci] = val
-            width = max(width, ci + 1)
-            last_row = max(last_row, r)
-    empty = ("empty", None, None)
-    rows = []
-    for r in range(last_row + 1):
-        cells = grid.get(r, {})
-        rows.append((r, [cells.get(ci, empty) for ci in range(width)]))
-    return datemode, rows
+            ref = _REF.match(c.get("r") or "")
+            column = _col_index(ref.group(1)) if ref else column
+            value = _cell_value(c, shared)
+            if value[0] != "empty":
+                cells[column] = value
+            column += 1
+        yield index, cells
+
 
+def workbook_rows_of(payload: bytes):
+    """(datemode, rows) of the first worksheet; raises :class:`Unreadable`.
 
-def xls_rows(payload: bytes):
-    """Legacy binary workbooks, read with xlrd when it is installed."""
-    if xlrd is None:
-        raise Unreadable("not a workbook")
+    ``rows`` yields (row_idx, cells) up to the last row that holds something, each as wide as the
+    widest. The whole sheet has been read once by then, so a damaged one yields no rows at all.
+    """
     try:
-        book = xlrd.open_workbook(file_contents=payload)
-    except Exception as exc:
+        zf = zipfile.ZipFile(io.BytesIO(payload))
+    except (zipfile.BadZipFile, ValueError, OSError) as exc:
         raise Unreadable("not a workbook") from exc
-    sh = book.sheet_by_index(0)
-    kinds = {0: "empty", 1: "text", 2: "number", 3: "number", 4: "bool", 5: "error", 6: "empty"}
-    rows = []
-    for r in range(sh.nrows):
-        cells = []
-        for ci in range(sh.ncols):
-            cell = sh.cell(r, ci)
-            kind = kinds.get(cell.ctype, "empty")
-            if kind == "text":
-                cells.append(("text", None, cell.value))
-            elif kind == "empty":
-                cells.append(("empty", None, None))
-            else:
-                cells.append((kind, float(cell.value), None))
-        rows.append((r, cells))
-    return book.datemode, rows
-
-
-def workbook_rows_of(payload: bytes):
-    """(datemode, rows) of the first worksheet; raises :class:`Unreadable`."""
-    if payload[:4] == b"PK\x03\x04":
-        return xlsx_rows(payload)
-    if payload[:8] == b"\xd0\xcf\x11\xe0\xa1\xb1\x1a\xe1":
-        return xls_rows(payload)
-    raise Unreadable("not a workbook")
+    path, datemode = _first_sheet_path(zf)
+    shared = _shared_strings(zf)
+    width, last, before, in_order = 0, -1, -1, True
+    for index, cells in _sheet_rows(zf, path, shared):
+        in_order &= index > before
+        before = index
+        if cells:
+            width, last = max(width, max(cells) + 1), max(last, index)
+    return datemode, _padded(_sheet_rows(zf, path, shared) if in_order else _merged(_sheet_rows(zf, path, shared)), width, last)
+
+
+def _merged(rows):
+    """Rows in order, for the rare sheet whose part holds them out of order or in pieces."""
+    grid: dict[int, dict] = {}
+    for index, cells in rows:
+        grid.setdefault(index, {}).update(cells)
+    return sorted(grid.items())
+
+
+def _padded(rows, width: int, last: int):
+    empty = ("empty", None, None)
+    following = 0
+    for index, cells in rows:
+        if index > last:
+            break
+        for blank in range(following, index):
+            yield blank, [empty] * width
+        yield index, [cells.get(column, empty) for column in range(width)]
+        following = index + 1
 
 
 _CELL_ARROW = pa.list_(pa.struct([("kind", pa.string()), ("num", pa.float64()), ("text", pa.string())]))

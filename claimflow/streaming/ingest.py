@@ -1,7 +1,8 @@
 """Incremental loads with Structured Streaming.
 
 The target tables are the state, so no state store or watermark is needed. Each
-micro-batch is applied, in arrival order, to the target left by the previous batch:
+run drains everything that waits as one micro-batch, so the order of files does not matter. It
+is applied, in arrival order, to the target left by the previous run:
 
 * batch ``b`` writes target version ``b + 1`` and always folds from the newest version
   committed at or before ``b``, so a batch re-run after a crash (the checkpoint did not
@@ -26,7 +27,7 @@ from claimflow.plans.header_log import MailboxRun
 from claimflow.session import ensure_importable
 from claimflow.sinks import snapshots
 from claimflow.sources.headers import mail_log_headers
-from claimflow.operators.audit import loadable_messages
+from claimflow.operators.audit import load_report, loadable_messages, published_ledger
 from claimflow.sources.mime import decoded_messages, mail_scan_files, parse_headers, spool_columns
 from claimflow.sources.tables import INBOX_SCHEMA, MAIL_LOG_SCHEMA
 from claimflow.sources.workbook import workbook_rows_from_raw
@@ -64,11 +65,16 @@ class IncrementalTargets:
             return None
         return self.spark.read.parquet(path)
 
-    def ledger(self) -> DataFrame | None:
-        """Newest ledger rows per message across all batches."""
+    def ledger(self, before: int | None = None) -> DataFrame | None:
+        """Newest ledger rows per message across all batches, or those before one batch.
+
+        A batch that runs again after a stop must not see the ledger that it wrote itself.
+        """
         led = self.table("ledger")
         if led is None:
             return None
+        if before is not None:
+            led = led.filter(F.col("batch_id") < before)
         newest = F.max("batch_id").over(Window.partitionBy("message_id"))
         return led.withColumn("_newest", newest).filter(F.col("batch_id") == F.col("_newest")).drop("_newest")
 
@@ -90,11 +96,10 @@ def apply_batch(
     rejects, counts = run.rejects(specs), run.counts(specs)
     snapshots.table_overwrite(rejects, targets.batch_table("rejects", batch_id))
     snapshots.table_overwrite(counts, targets.batch_table("counts", batch_id))
-    from claimflow.operators.audit import load_report
-
-    outbox = load_report(run.ledger, run.messages, run.allowlist, counts, rejects)
+    ledger = published_ledger(run.ledger, specs)
+    outbox = load_report(ledger, run.messages, run.allowlist, counts, rejects)
     snapshots.table_overwrite(outbox, targets.batch_table("outbox", batch_id))
-    snapshots.table_overwrite(run.ledger, targets.batch_table("ledger", batch_id))
+    snapshots.table_overwrite(ledger, targets.batch_table("ledger", batch_id))
 
 
 def stream_parquet(spark: SparkSession, reader, path: str) -> DataFrame:
@@ -132,7 +137,6 @@ def incremental_ingest(
     stored: dict[str, DataFrame],
     out_root: str,
     run_ts: datetime = DEFAULT_RUN_TS,
-    max_files_per_trigger: int | None = None,
     on_target_committed: Callable[[int, str], None] | None = None,
 ) -> IncrementalTargets:
     """Drain the raw mailbox at ``inbox_path`` (Parquet files of message_id, arrival_seq,
@@ -142,8 +146,6 @@ def incremental_ingest(
     ensure_importable(spark)
     targets = IncrementalTargets(spark, out_root, stored)
     reader = spark.readStream.schema(INBOX_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     source = stream_parquet(spark, reader, inbox_path)
     process = _mailbox_batches(
         spark, targets, allowlist, run_ts, lambda: spark.read.schema(INBOX_SCHEMA).parquet(inbox_path), on_target_committed
@@ -160,7 +162,7 @@ def _mailbox_batches(spark, targets, allowlist, run_ts, whole_mailbox, on_target
         raw = batch.select("message_id", "arrival_seq", "content")
         if not state["retried"]:
             state["retried"] = True
-            led = targets.ledger()
+            led = targets.ledger(before=batch_id)
             if led is not None:
                 pending = led.filter(~F.col("consumed")).select("message_id").distinct()
                 retry = whole_mailbox().join(pending, "message_id", "left_semi")
@@ -201,7 +203,6 @@ def incremental_ingest_spool(
     stored: dict[str, DataFrame],
     out_root: str,
     run_ts: datetime = DEFAULT_RUN_TS,
-    max_files_per_trigger: int | None = None,
     pattern: str = "*.eml",
 ) -> IncrementalTargets:
     """Drain a spool folder of raw ``.eml`` files as a stream, load what arrived and stop.
@@ -213,8 +214,6 @@ def incremental_ingest_spool(
     ensure_importable(spark)
     targets = IncrementalTargets(spark, out_root, stored)
     reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA).option("pathGlobFilter", pattern)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     source = spool_columns(reader.load(folder))
     process = _mailbox_batches(
         spark, targets, allowlist, run_ts, lambda: mail_scan_files(spark, folder, pattern)
@@ -232,7 +231,6 @@ def header_log_stream_load(
     out_root: str,
     run_ts: datetime = DEFAULT_RUN_TS,
     specs=tuple(FEEDS.values()),
-    max_files_per_trigger: int | None = None,
     on_target_committed: Callable[[int, str], None] | None = None,
 ) -> IncrementalTargets:
     """Stream a header log and load each arriving message with its sheet rows.
@@ -244,8 +242,6 @@ def header_log_stream_load(
     ensure_importable(spark)
     targets = IncrementalTargets(spark, out_root, stored)
     reader = spark.readStream.schema(MAIL_LOG_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     # A repeated log row is dropped by the stream's own state store, keyed by message id,
     # so later batches never rescan what was already processed.
     source = stream_parquet(spark, reader, mail_log_path).dropDuplicates(["message_id"])

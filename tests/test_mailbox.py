@@ -15,9 +15,10 @@ from claimflow.specs import GOODWILL, TOTAL_LOSS
 MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 
 
-def xlsx(rows, date1904=False, shared=()):
-    """A minimal workbook: ``rows`` is a list of lists of raw <c> XML snippets."""
-    sheet_rows = "".join(f'<row r="{i + 1}">{"".join(cells)}</row>' for i, cells in enumerate(rows))
+def xlsx(rows, date1904=False, shared=(), numbers=None):
+    """A minimal workbook: ``rows`` is a list of lists of raw <c> XML snippets, ``numbers`` their row numbers."""
+    numbers = numbers or range(1, len(rows) + 1)
+    sheet_rows = "".join(f'<row r="{i}">{"".join(cells)}</row>' for i, cells in zip(numbers, rows))
     wb_pr = '<workbookPr date1904="1"/>' if date1904 else ""
     files = {
         "[Content_Types].xml": "<Types/>",
@@ -44,6 +45,7 @@ def test_workbook_cells_types_and_padding():
         shared=["shared"],
     )
     mode, rows = workbook_rows_of(payload)
+    rows = list(rows)
     assert mode == 0
     assert [r for r, _ in rows] == [0, 1, 2]
     assert all(len(c) == 4 for _, c in rows)
@@ -55,7 +57,7 @@ def test_workbook_cells_types_and_padding():
 
 def test_workbook_1904_and_unreadable():
     assert workbook_rows_of(xlsx([['<c r="A1"><v>1</v></c>']], date1904=True))[0] == 1
-    assert workbook_rows_of(xlsx([]))[1] == []
+    assert list(workbook_rows_of(xlsx([]))[1]) == []
     for bad in (b"not a workbook", b"PK\x03\x04garbage", b"\x89PNG\r\n"):
         try:
             workbook_rows_of(bad)
@@ -204,10 +206,10 @@ def test_spool_stream_equals_batch_run(spark, scratch):
     for i, raw in enumerate(mails[:2], start=1):
         with open(os.path.join(spool, f"{i:010d}.eml"), "wb") as fh:
             fh.write(raw)
-    incremental_ingest_spool(spark, spool, allow, stored, out, max_files_per_trigger=1)
+    incremental_ingest_spool(spark, spool, allow, stored, out)
     with open(os.path.join(spool, f"{3:010d}.eml"), "wb") as fh:
         fh.write(mails[2])
-    targets = incremental_ingest_spool(spark, spool, allow, stored, out, max_files_per_trigger=1)
+    targets = incremental_ingest_spool(spark, spool, allow, stored, out)
 
     batch = RawMailbox(spark, mail_scan_files(spark, spool))
 
@@ -219,3 +221,28 @@ def test_spool_stream_equals_batch_run(spark, scratch):
     assert sorted(tuple(str(r[c]) for c in names) for r in targets.current("goodwill").collect()) == sorted(
         tuple(str(r[c]) for c in names) for r in full.load(GOODWILL).replay.snapshot.collect()
     )
+
+
+def test_long_sheet_comes_in_several_batches(spark):
+    n = 9000
+    payload = xlsx([[f'<c r="A{i + 1}"><v>{i}</v></c>'] for i in range(n)])
+    rows = workbook_rows(spark.createDataFrame([("m", payload)], "message_id string, payload binary")).collect()
+    assert sorted((r.row_idx, r.cells[0].num) for r in rows) == [(i, float(i)) for i in range(n)]
+
+
+def test_rows_out_of_order_are_sorted():
+    payload = xlsx([['<c r="A3"><v>1</v></c>'], ['<c r="A2"><v>2</v></c>']], numbers=[3, 2])
+    assert [(r, c[0][1]) for r, c in workbook_rows_of(payload)[1]] == [(0, None), (1, 2.0), (2, 1.0)]
+
+
+def test_attachment_with_an_eight_bit_name_is_still_the_first():
+    from claimflow.sources.mime import parse_message
+
+    name = "理赔.xlsx".encode("gb18030")
+    part = b'--b\r\nContent-Type: application/octet-stream; name="%s"\r\nContent-Transfer-Encoding: base64\r\n\r\n%s\r\n'
+    body = part % (name, b"Zmlyc3Q=") + part % (b"later.png", b"bGF0ZXI=") + b"--b--\r\n"
+    raw = b'From: a@example.com\r\nContent-Type: multipart/mixed; boundary="b"\r\n\r\n' + body
+    found = parse_message(raw)
+    assert (found["has_attachment"], found["file_name"], found["payload"]) == (True, None, b"first")
+    assert parse_message(raw.replace(name, "理赔.xlsx".encode()))["file_name"] == "理赔.xlsx"
+    assert parse_message(raw, payload=False)["payload"] is None

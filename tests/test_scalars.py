@@ -54,6 +54,7 @@ def test_mail_time_exact_layout_only(spark):
 
 def test_shortest_decimal_text(spark):
     cases = {12345678.0: "12345678", 1.5: "1.5", 0.30000000000000004: "0.30000000000000004", -5.0: "-5", 1e-7: "0.0000001", 1e20: "100000000000000000000"}
+    cases |= {1.5e-21: "0.0000000000000000000015", 1.2345678901234567e-08: "0.000000012345678901234567", -2.5e-5: "-0.000025", 1.25e30: "125" + "0" * 28}
     df = spark.createDataFrame([(k,) for k in cases], "n double")
     got = {r["n"]: r["v"] for r in df.select("n", shortest_decimal_text("n").alias("v")).collect()}
     assert got == cases

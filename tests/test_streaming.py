@@ -26,9 +26,9 @@ def test_incremental_ingest_equals_one_batch_run(spark, data_root, scratch):
 
     for i, chunk in enumerate(chunks[:2]):
         pq.write_table(chunk, os.path.join(drop, f"part-{i}.parquet"))
-    incremental_ingest(spark, drop, allow, stored, out, max_files_per_trigger=1)
+    incremental_ingest(spark, drop, allow, stored, out)
     pq.write_table(chunks[2], os.path.join(drop, "part-2.parquet"))
-    targets = incremental_ingest(spark, drop, allow, stored, out, max_files_per_trigger=1)
+    targets = incremental_ingest(spark, drop, allow, stored, out)
 
     batch = RawMailbox(spark, mail_scan(spark, f"{data_dir}/inbox.parquet")).run(data_dir)
     led_cols = ["message_id", "feed", "status", "consumed", "reply"]
@@ -41,11 +41,11 @@ def test_incremental_ingest_equals_one_batch_run(spark, data_root, scratch):
     )
 
     before = snapshots.committed_versions(spark, targets.target_root("goodwill"))
-    again = incremental_ingest(spark, drop, allow, stored, out, max_files_per_trigger=1)
+    again = incremental_ingest(spark, drop, allow, stored, out)
     assert snapshots.committed_versions(spark, again.target_root("goodwill")) == before
 
 
-def test_header_log_stream_ignores_repeats_across_batches(spark, data_root, scratch):
+def test_header_log_stream_does_not_depend_on_file_times(spark, data_root, scratch):
     from claimflow.plans.header_log import header_log_run
     from claimflow.streaming.ingest import header_log_stream_load
 
@@ -54,21 +54,27 @@ def test_header_log_stream_ignores_repeats_across_batches(spark, data_root, scra
     drop = os.path.join(scratch, "log")
     os.makedirs(drop)
     n = log.num_rows
-    # The last file repeats the first rows again, so copies arrive in a later batch.
+    # Later mail lies in older files, and the last file repeats some rows of the first.
     for i, chunk in enumerate([log.slice(0, n // 2), log.slice(n // 2), log.slice(0, 3)]):
-        pq.write_table(chunk, os.path.join(drop, f"part-{i}.parquet"))
+        path = os.path.join(drop, f"part-{i}.parquet")
+        pq.write_table(chunk, path)
+        os.utime(path, (1_700_000_000 - i * 1000,) * 2)
     allow = read_table(spark, data_dir, "allowlist")
     stored = {name: read_table(spark, data_dir, t) for name, t in STORED_TABLE.items()}
     sheets = read_table(spark, data_dir, "sheet_cells")
-    targets = header_log_stream_load(
-        spark, drop, sheets, allow, stored, os.path.join(scratch, "out"), max_files_per_trigger=1
-    )
+    out = os.path.join(scratch, "out")
+    targets = header_log_stream_load(spark, drop, sheets, allow, stored, out)
     batch = header_log_run(spark, data_dir)
     cols = ["message_id", "feed", "imported", "failed", "merged"]
     assert rows(targets.table("counts"), cols) == rows(batch.counts(), cols)
     for feed, spec in FEEDS.items():
         assert rows(targets.current(feed), spec.target_names) == rows(batch.load(spec).replay.snapshot, spec.target_names)
 
+    # A later run that only brings repeats changes nothing.
+    pq.write_table(log.slice(2, 5), os.path.join(drop, "part-3.parquet"))
+    again = header_log_stream_load(spark, drop, sheets, allow, stored, out)
+    assert rows(again.table("counts"), cols) == rows(batch.counts(), cols)
+
 
 def test_stopped_and_restarted_load_equals_one_run(spark, data_root):
     from claimflow.plans.header_log import header_log_run
