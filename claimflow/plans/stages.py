@@ -111,27 +111,32 @@ def coerced_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _once(rows: DataFrame) -> DataFrame:
+    """Sheet rows that occur several times, once; done last, when rows are few and narrow."""
+    return rows.dropDuplicates(["message_id", "row_idx"])
+
+
 def _loaded_rows(spark, data_dir, spec):
     run = header_log_run(spark, data_dir)
     loaded = loaded_messages(run.ledger, run.messages, spec.name)
     sheets = run.sheets.filter(F.col("error").isNull() & F.col("row_idx").isNotNull())
-    return sheets.dropDuplicates(["message_id", "row_idx"]).join(loaded, "message_id")
+    return sheets.join(loaded, "message_id")
 
 
 def branch_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total-loss rows of loaded messages whose cleaned branch cell names the loaded branch."""
     rows = branch_filter(_loaded_rows(spark, data_dir, TOTAL_LOSS), TOTAL_LOSS.keep_pos, TOTAL_LOSS.keep_value)
-    return rows.select("message_id", "row_idx", F.get("cells", TOTAL_LOSS.keep_pos)["text"].alias("ck_branch"))
+    return _once(rows.select("message_id", "row_idx", F.get("cells", TOTAL_LOSS.keep_pos)["text"].alias("ck_branch")))
 
 
 def numeric_amount_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Goodwill rows of loaded messages whose amount cell has a numeric type."""
     rows = numeric_cell_filter(_loaded_rows(spark, data_dir, GOODWILL), GOODWILL.keep_pos)
-    return rows.select("message_id", "row_idx", F.get("cells", GOODWILL.keep_pos)["kind"].alias("amount_kind"))
+    return _once(rows.select("message_id", "row_idx", F.get("cells", GOODWILL.keep_pos)["kind"].alias("amount_kind")))
 
 
 def _projected(spark, data_dir, spec):
-    return project_rows(_loaded_rows(spark, data_dir, spec), spec)
+    return _once(project_rows(_loaded_rows(spark, data_dir, spec), spec))
 
 
 def goodwill_projection(spark: SparkSession, data_dir: str) -> DataFrame:
