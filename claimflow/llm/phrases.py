@@ -22,58 +22,76 @@ from claimflow.session import ensure_importable
 
 LEVELS = 3  # a phrase of the last level is some dozens of characters long
 NAMES = 64  # names in a fingerprint
-DIGITS = 8  # hexadecimal digits of each
+DIGITS = 8  # hexadecimal digits of each: names are 32-bit numbers
 
+PARSED_BYTES = 1 << 18  # text parsed at once; its arrays fit a processor's cache
 
-def _toss(symbols: np.ndarray, begins: np.ndarray) -> np.ndarray:
-    """Deterministic coin tossing: small labels that differ between different neighbours.
 
-    A label says where a symbol first differs from the one before it, and its bit there. Each
-    round shrinks the alphabet to about twice the logarithm of its size.
+def _toss_table() -> np.ndarray:
+    """Deterministic coin tossing for symbols of one byte: the new label by the symbol before and the symbol.
+
+    A label says at which bit a symbol first differs from the one before it, and what that bit is. So
+    labels of neighbours still differ where the symbols do, and each round shrinks the alphabet to
+    about twice the logarithm of its size.
     """
+    before, symbol = np.meshgrid(np.arange(256), np.arange(256), indexing="ij")
+    differ = before ^ symbol
+    place = np.bitwise_count((differ & -differ) - 1)
+    return np.where(differ, 2 * place + (symbol >> np.minimum(place, 8) & 1), 16).astype(np.uint8).ravel()
+
+
+TOSS = _toss_table()
+# Random odd factors by place in a phrase, and a random number for each byte.
+FACTORS = np.random.default_rng(3).integers(0, 1 << 63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+BYTES = np.random.default_rng(4).integers(0, 1 << 63, 256, dtype=np.uint64)
+
+
+def _toss(symbols: np.ndarray, begins: np.ndarray) -> np.ndarray:
+    """Small labels after three rounds of coin tossing; a text's first symbol counts as different."""
     label = symbols
-    for _ in range(3):
-        before = np.empty_like(label)
-        before[1:] = label[:-1]
+    if label.dtype != np.uint8:
+        before = np.concatenate([label[:1], label[:-1]])
         before[begins] = ~label[begins]
         differ = label ^ before
         lowest = differ & (~differ + np.uint64(1))
-        place = np.where(differ == 0, np.uint64(64), np.bitwise_count(lowest - np.uint64(1)).astype(np.uint64))
-        label = place * np.uint64(2) + ((label & lowest) != 0)
+        label = 2 * np.bitwise_count(lowest - np.uint64(1)) + ((symbols & lowest) != 0)
+    for _ in range(3 if label is symbols else 2):
+        before = np.concatenate([label[:1], label[:-1]]).astype(np.uint16)
+        before[begins] = ~label[begins]
+        label = TOSS[before << np.uint16(8) | label]
     return label
 
 
 def parse(symbols: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Names of the phrases of each text, and where each text begins in them.
 
-    A phrase begins with a text, at a local maximum of the labels, and where a run of equal
-    symbols starts or ends.
+    ``symbols``: bytes, or names of a lower level. A phrase begins with a text, at a local maximum
+    of the labels, and where a run of equal symbols starts or ends.
     """
     if not len(symbols):
-        return symbols, starts
+        return symbols.astype(np.uint64), starts
     begins = starts[:-1][starts[:-1] < starts[1:]]
     label = _toss(symbols, begins)
     first = np.zeros(len(symbols), bool)
-    after = np.append(label[1:], np.uint64(0))
+    after = np.append(label[1:], np.uint8(0))
     after[starts[1:][starts[1:] > starts[:-1]] - 1] = 0  # a text ends there, whatever comes next
     first[1:] = (label[1:] > label[:-1]) & (label[1:] >= after[1:])
     same = np.zeros(len(symbols) + 1, bool)
     same[1:-1] = symbols[1:] == symbols[:-1]
     same[begins] = False
-    first |= same[1:] & ~same[:-1] | same[:-1] & ~same[1:]
+    first |= same[1:] != same[:-1]
     first[same[:-1] & same[1:]] = False
     first[begins] = True
     at = np.flatnonzero(first)
     place = np.arange(len(symbols)) - np.repeat(at, np.diff(np.append(at, len(symbols))))
-    names = np.add.reduceat(tx.mixed(symbols + tx.mixed(place.astype(np.uint64))), at)
-    return tx.mixed(names), np.searchsorted(at, starts)
+    values = BYTES[symbols] if symbols.dtype == np.uint8 else symbols
+    return tx.mixed(np.add.reduceat(values * FACTORS[place & 63], at)), np.searchsorted(at, starts)
 
 
 def fingerprints(texts: pa.Array) -> list[str]:
     """Fingerprint of each text: its smallest phrase names of the last two levels, in order."""
     raw, starts = tx.buffers(texts)
-    names = tx.mixed(raw.astype(np.uint64) + np.uint64(1))
-    kept, owners = [], []
+    names, kept, owners = raw, [], []
     for level in range(1, LEVELS + 1):
         names, starts = parse(names, starts)
         if level >= LEVELS - 1:
@@ -85,7 +103,7 @@ def fingerprints(texts: pa.Array) -> list[str]:
     new = np.ones(len(values), bool)
     new[1:] = (values[1:] != values[:-1]) | (owner[1:] != owner[:-1])
     values, starts = values[new], np.searchsorted(owner[new], np.arange(len(texts) + 1))
-    digits = "".join(map(f"{{:0{DIGITS}x}}".format, values.tolist()))
+    digits = values.astype(">u4").tobytes().hex()
     return [digits[DIGITS * a : DIGITS * min(b, a + NAMES)] for a, b in zip(starts.tolist(), starts[1:].tolist())]
 
 
@@ -107,7 +125,7 @@ def fingerprinted_documents(spark: SparkSession, documents: DataFrame) -> DataFr
     ensure_importable(spark)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, texts in tx.slices(batches, limit=tx.SLICE_BYTES // 4):
+        for batch, texts in tx.slices(batches, limit=PARSED_BYTES):
             yield pa.record_batch({"doc_id": batch["doc_id"], "fingerprint": pa.array(fingerprints(texts), pa.string())})
 
     return documents.select("doc_id", "text").mapInArrow(run, "doc_id long, fingerprint string")
@@ -159,7 +177,7 @@ def spliced_fingerprints(spark: SparkSession, documents: DataFrame) -> DataFrame
 def _splice(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows of a range in order; the last one of each range is the copy that only serves as a next text."""
     last: list[tuple] = []
-    for batch, texts in tx.slices(batches, limit=tx.SLICE_BYTES // 4):
+    for batch, texts in tx.slices(batches, limit=PARSED_BYTES):
         rows = last + list(zip(batch["part"].to_pylist(), batch["copy"].to_pylist(), batch["doc_id"].to_pylist(), texts.to_pylist()))
         last = rows[-1:]
         plain = fingerprints(tx.text_array(pa.array([r[3] for r in rows], pa.string())))
