@@ -24,7 +24,7 @@ from claimflow.llm.chains import run_chains
 from claimflow.session import ensure_importable, new_run_dir
 
 STATES = 6
-COMMON_WORDS = 1 << 17  # words with a symbol of their own
+COMMON_WORDS = 1 << 17  # words with a symbol of their own, at most
 ENDINGS = 1 << 13  # symbols that other words share by their last letters
 SAMPLE_TEXTS, SAMPLE_CHARS, SAMPLE_ROUNDS = 400, 20_000, 20
 SMOOTHING = 50.0  # tokens' worth of the collection's own distribution in each state
@@ -186,8 +186,18 @@ def scored_documents(spark: SparkSession, documents: DataFrame, training: Column
 
 
 def _symbols(words: DataFrame) -> Symbols:
-    """The most common words, and what is left for each ending."""
-    top = words.orderBy(F.desc("n"), "key").limit(COMMON_WORDS).select("key", "ending", "n").toPandas().sort_values("key")
+    """The most common words, and what is left for each ending.
+
+    How many words share a count tells from which count on no more than ``COMMON_WORDS`` are left, so
+    only those come to the driver.
+    """
+    least, room = None, COMMON_WORDS
+    for row in words.groupBy("n").agg(F.count("*").alias("words")).orderBy(F.desc("n")).collect():
+        room -= row.words
+        if room < 0:
+            break
+        least = row.n
+    top = words.filter(F.col("n") >= F.lit(least)).select("key", "ending", "n").toPandas().sort_values("key")
     keys, counts = top["key"].to_numpy(np.int64), top["n"].to_numpy(np.int64)
     rest = np.zeros((ENDINGS, 2), np.int64)
     for row in words.groupBy("ending").agg(F.sum("n").alias("n"), F.count("*").alias("words")).collect():

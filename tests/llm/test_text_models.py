@@ -82,3 +82,17 @@ def test_word_probabilities_add_up_to_one():
     symbols = lm.Symbols(np.array([3, 9]), np.array([5, 2]), np.zeros((lm.ENDINGS, 2), np.int64))
     model = lm.first_model(pa.array(["a b a", "c d"], pa.large_string()), symbols)
     assert np.allclose(model.emit.sum(0), 1) and np.allclose(model.move.sum(1), 1)
+
+
+def test_rare_words_share_symbols_without_changing_counts(spark, monkeypatch):
+    from claimflow.llm import language_model as lm
+
+    monkeypatch.setattr(lm, "COMMON_WORDS", 40)
+    rows = [(i, f"the w{i % 9} and r{i % 50} of x{i}") for i in range(300)]
+    got = {r.doc_id: r for r in scored_documents(spark, spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") % 7 != 2).collect()}
+    counts = Counter(w for i, t in rows if i % 7 != 2 for w in [*t.split(), None])
+    total, kinds = sum(counts.values()), len(counts)
+    for i, t in rows:
+        words = [*t.split(), None]
+        base = sum(math.log10((counts[w] + 1) / (total + kinds + 1)) for w in words)
+        assert got[i].n_known == sum(w in counts for w in words) and abs(got[i].base_score - base) < 1e-8
