@@ -157,7 +157,7 @@ def identified_languages(spark: SparkSession, documents: DataFrame, usable: Colu
     field = spark.sparkContext.broadcast(train([r.text for r in sample], [r.lang for r in sample]))
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, texts in tx.slices(batches, limit=tx.SLICE_BYTES // 2):
+        for batch, texts in tx.slices(batches, limit=tx.SLICE_BYTES // 8):
             names, share = predict(field.value, texts)
             yield pa.record_batch({"doc_id": batch["doc_id"], "lang_pred": pa.array(names, pa.string()), "score": share})
 

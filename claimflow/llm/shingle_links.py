@@ -63,7 +63,7 @@ def _signatures(n: int):
     factors = rng.integers(1 << 62, 1 << 63, size=(TREES, DEPTH), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
     def signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, texts in tx.slices(batches, limit=tx.SLICE_BYTES // 4):
+        for batch, texts in tx.slices(batches, limit=tx.SLICE_BYTES // 16):
             values, starts, counts = shingles(texts, n)
             place = np.arange(len(values)) - np.repeat(starts[:-1], np.diff(starts))
             ordered = tx.mixed(values + place.astype(np.uint64))
@@ -124,7 +124,7 @@ def _neighbours(depth: int):
 
 def _sets(n: int):
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, texts in tx.slices(batches, limit=tx.SLICE_BYTES // 4):
+        for batch, texts in tx.slices(batches, limit=tx.SLICE_BYTES // 16):
             values, starts, _ = shingles(texts, n)
             owner = np.repeat(np.arange(batch.num_rows), np.diff(starts))
             order = np.lexsort((values, owner))
