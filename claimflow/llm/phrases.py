@@ -169,7 +169,7 @@ def spliced_fingerprints(spark: SparkSession, documents: DataFrame) -> DataFrame
             yield pa.record_batch({"part": part, "copy": pa.array(copy), "doc_id": ids[row], "text": texts.take(pa.array(row)).cast(pa.string())})
 
     placed = documents.select("doc_id", "text").mapInArrow(place, "part long, copy boolean, doc_id long, text string")
-    placed = placed.repartition(ranges, "part").sortWithinPartitions("part", "copy", "doc_id")
+    placed = placed.repartitionById(ranges, F.col("part").cast("int")).sortWithinPartitions("part", "copy", "doc_id")
     schema = "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double"
     return placed.mapInArrow(_splice, schema)
 
