@@ -3,8 +3,8 @@
 The model emits one symbol per token. Common words are symbols of their own; all other words
 share a symbol with those of the same ending, within which a word has a fixed probability from
 its count. So what tasks need in memory is bounded, while every word of the collection is counted.
-States are first fitted to a sample; then one pass of Baum-Welch over all training texts gathers
-the expected counts of every partition, from which the final probabilities come. The scaled
+States start from a sample; then passes of Baum-Welch over all training texts gather the expected
+counts of every partition, until the probability of those texts stops rising. The scaled
 forward recursion gives the exact probability of a text.
 """
 
@@ -27,6 +27,7 @@ STATES = 6
 COMMON_WORDS = 1 << 17  # words with a symbol of their own, at most
 ENDINGS = 1 << 13  # symbols that other words share by their last letters
 SAMPLE_TEXTS, SAMPLE_CHARS, SAMPLE_ROUNDS = 400, 20_000, 20
+LEAST_RISE = 1e-4  # share of the log-likelihood by which a pass over all training texts must raise it to be followed by another
 SMOOTHING = 50.0  # tokens' worth of the collection's own distribution in each state
 
 END = 0  # key of the token that ends each text
@@ -106,6 +107,35 @@ def first_model(texts: pa.Array, symbols: Symbols) -> Model:
     return model
 
 
+def _learned(spark: SparkSession, texts: DataFrame, symbols: Symbols, model: Model) -> tuple[np.ndarray, float]:
+    """One pass of Baum-Welch over all texts: expected counts, moves after them, and the log-likelihood under ``model``."""
+    size = len(symbols.keys) + ENDINGS
+    start = spark.sparkContext.broadcast((symbols, model))
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        symbols, model = start.value
+        total, moves, likelihood = np.zeros((size, STATES)), np.zeros((STATES, STATES)), 0.0
+        for _, texts in tx.slices(batches, limit=tx.SLICE_BYTES // 4):
+            keys, endings, codes, starts = tokens(texts)
+            running = symbols_of(keys, endings, symbols)[codes]
+            chain = run_chains(model.emit[running], starts, model.move, model.begin, posteriors=True)
+            total += np.stack([np.bincount(running, p, size) for p in chain.states.T], axis=1)
+            moves += chain.moves
+            likelihood += chain.log_weight.sum()
+        # Moves follow the symbols, one row for each state that is left; the last row is the log-likelihood.
+        rows = np.concatenate([total, moves, np.full((1, STATES), likelihood)])
+        used = np.flatnonzero(rows.any(1))
+        yield pa.record_batch({"symbol": used, **{f"s{k}": rows[used, k] for k in range(STATES)}})
+
+    sums = [F.sum(f"s{k}").alias(f"s{k}") for k in range(STATES)]
+    gathered = texts.mapInArrow(learn, "symbol long, " + ", ".join(f"s{k} double" for k in range(STATES)))
+    table = gathered.groupBy("symbol").agg(*sums).toPandas().to_numpy(dtype=float)
+    start.unpersist()
+    rows = np.zeros((size + STATES + 1, STATES))
+    rows[table[:, 0].astype(int)] = table[:, 1:]
+    return rows[:-1], float(rows[-1, 0])
+
+
 def scored_documents(spark: SparkSession, documents: DataFrame, training: Column) -> DataFrame:
     """Log10 probability of every whole text under a model learned from the rows that ``training`` selects.
 
@@ -124,30 +154,16 @@ def scored_documents(spark: SparkSession, documents: DataFrame, training: Column
     n_tokens, n_words = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     symbols = _symbols(words)
     size = len(symbols.keys) + ENDINGS
-
-    chosen = documents.filter(training & (F.length("text") <= SAMPLE_CHARS)).select("doc_id", "text")
+    chosen = documents.filter(training & F.col("text").isNotNull()).select("doc_id", F.left("text", F.lit(SAMPLE_CHARS)).alias("text"))
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_TEXTS).collect()
-    start = spark.sparkContext.broadcast((symbols, first_model(tx.text_array(pa.array([r.text for r in chosen], pa.string())), symbols)))
-
-    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        symbols, model = start.value
-        total, moves = np.zeros((size, STATES)), np.zeros((STATES, STATES))
-        for _, texts in tx.slices(batches, limit=tx.SLICE_BYTES // 4):
-            keys, endings, codes, starts = tokens(texts)
-            found, moved = expected_counts(model, symbols_of(keys, endings, symbols)[codes], starts, size)
-            total += found
-            moves += moved
-        # Moves follow the symbols, one row for each state that is left.
-        rows = np.concatenate([total, moves])
-        used = np.flatnonzero(rows.any(1))
-        yield pa.record_batch({"symbol": used, **{f"s{k}": rows[used, k] for k in range(STATES)}})
-
-    sums = [F.sum(f"s{k}").alias(f"s{k}") for k in range(STATES)]
-    gathered = learned.mapInArrow(learn, "symbol long, " + ", ".join(f"s{k} double" for k in range(STATES)))
-    table = gathered.groupBy("symbol").agg(*sums).toPandas().to_numpy(dtype=float)
-    expected = np.zeros((size + STATES, STATES))
-    expected[table[:, 0].astype(int)] = table[:, 1:]
-    model = fit(expected[:size], expected[size:], np.full(STATES, 1 / STATES), symbols)
+    model = first_model(tx.text_array(pa.array([r.text for r in chosen], pa.string())), symbols)
+    likelihood = -np.inf
+    while True:
+        gathered, found = _learned(spark, learned, symbols, model)
+        model = fit(gathered[:size], gathered[size:], np.full(STATES, 1 / STATES), symbols)
+        if not found - likelihood > LEAST_RISE * abs(found):
+            break
+        likelihood = found
     final = spark.sparkContext.broadcast((symbols, model))
     unseen = np.log10(n_tokens + n_words + 1)
 

@@ -76,6 +76,16 @@ def test_language_model_beats_single_words_on_held_out_texts(spark):
     assert scored_documents(spark, table.limit(0), F.lit(True)).count() == 0
 
 
+def test_language_model_learns_states_from_long_texts_only(spark, monkeypatch):
+    from claimflow.llm import language_model as lm
+
+    monkeypatch.setattr(lm, "SAMPLE_CHARS", 200)
+    rng = random.Random(16)
+    rows = [(i, text(rng, list(SYLLABLES)[i % 3], 300)) for i in range(60)]
+    got = scored_documents(spark, spark.createDataFrame(rows, "doc_id long, text string"), F.lit(True)).collect()
+    assert sum(r.score for r in got) > 0.95 * sum(r.base_score for r in got)
+
+
 def test_word_probabilities_add_up_to_one():
     from claimflow.llm import language_model as lm
 
