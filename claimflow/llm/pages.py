@@ -31,6 +31,8 @@ MARKS = frozenset(
     "promo promoted related reply replies respond search share sharing shares sidebar signup skip social sponsor sponsored "
     "subscribe subscription taboola tags toolbar widget complementary contentinfo alert alertdialog".split()
 )
+# Those of them that mark what readers wrote, which can be longer than the article.
+READERS = frozenset("comment comments discussion disqus reply replies respond".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong "
@@ -48,17 +50,20 @@ SCOPES = frozenset("article aside body div footer header main nav section table
 # Elements that can be the container of an article; the search does not go below an article.
 CONTAINERS = frozenset("html body main article section div td center blockquote".split())
 UNMARKED = frozenset("html body main article".split())
-MAJORITY = 0.6  # share of its parent's text with which a container is preferred to it
+LANDMARKS = frozenset("main article".split())
+MAJORITY = 0.6  # share of the text around it with which an article or main element is preferred
 
 HOST = r"^[a-z][a-z0-9+.\-]*://(?:[^/@?#]*@)?([^/:?#]+)"
 
 
 class Element:
-    __slots__ = ("tag", "path", "skipped", "parent", "chars")
+    __slots__ = ("tag", "path", "skipped", "marked", "parent", "chars", "running")
 
     def __init__(self, tag: str, path: str, skipped: bool, parent: Element | None):
         self.tag, self.path, self.skipped, self.parent = tag, path, skipped, parent
+        self.marked = ""  # what its attributes mark it as
         self.chars = 0  # running text in it, outside links and skipped elements
+        self.running = 0  # blocks with such text
 
 
 class Page(HTMLParser):
@@ -69,29 +74,58 @@ class Page(HTMLParser):
         self.elements = [Element("", "", False, None)]
         self.open = [self.elements[0]]
         self.blocks: list[tuple[str, Element]] = []
+        self.plain: list[tuple[int, bool]] = []  # per block: characters outside links, and whether they have a word
         self.parts: list[str] = []
         self.links = self.linked = 0
+        self.spoken = False
         self.feed(html)
         self.close()
         self.end_block()
+        self.skip_marked()
+
+    def skip_marked(self) -> None:
+        """Leave out marked elements, but not a wrapper that stands around the article itself."""
+        for (_, element), (chars, _) in zip(self.blocks, self.plain):
+            while element:
+                element.chars += chars
+                element = element.parent
+        wrappers = set()
+        for tag in LANDMARKS:
+            # The longest one; shorter ones can be teasers of other articles.
+            found = [x for x in self.elements if x.tag == tag and not x.skipped and x.marked != "readers"]
+            element = max(found, key=lambda x: x.chars, default=None)
+            while element:
+                wrappers.add(element)
+                element = element.parent
+        most = MAJORITY * self.elements[0].chars
+        for element in self.elements[1:]:
+            around = element in wrappers or element.marked != "readers" and element.chars > most
+            element.skipped = element.parent.skipped or element.skipped or bool(element.marked) and element.tag not in UNMARKED and not around
+        for element in self.elements:
+            element.chars = 0
+        kept = [(block, plain) for block, plain in zip(self.blocks, self.plain) if not block[1].skipped]
+        self.blocks = [block for block, _ in kept]
+        for (_, element), (chars, spoken) in kept:
+            while element:
+                element.chars += chars
+                element.running += spoken
+                element = element.parent
 
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         element = self.open[-1]
         if text and not element.skipped:
             self.blocks.append((text, element))
-            plain = max(0, len(text) - self.linked)
-            while element:
-                element.chars += plain
-                element = element.parent
-        self.parts, self.linked = [], 0
+            self.plain.append((max(0, len(text) - self.linked), self.spoken))
+        self.parts, self.linked, self.spoken = [], 0, False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.links += tag == "a"
         if tag == "br":
             self.parts.append(" ")
-        skipped = tag in SKIPPED or tag not in UNMARKED and _marked(attrs)
-        if tag in VOID or tag in INLINE and not skipped:
+        skipped = tag in SKIPPED or tag not in UNMARKED and _hidden(attrs)
+        marked = _marked(attrs)
+        if tag in VOID or tag in INLINE and not skipped and not marked:
             return
         self.end_block()
         for place in range(len(self.open) - 1, 0, -1):
@@ -104,6 +138,7 @@ class Page(HTMLParser):
         classes = next((value for name, value in attrs if name == "class" and value), "").lower().split()
         name = ".".join([tag, *sorted({re.sub(r"\d+", "", x) for x in classes} - {""})])
         self.open.append(Element(tag, f"{parent.path}>{name}", parent.skipped or skipped, parent))
+        self.open[-1].marked = marked
         self.elements.append(self.open[-1])
 
     def handle_endtag(self, tag: str) -> None:
@@ -119,6 +154,7 @@ class Page(HTMLParser):
     def handle_data(self, data: str) -> None:
         self.parts.append(data)
         self.linked += len(data) if self.links else 0
+        self.spoken = self.spoken or not self.links and re.search(r"\w", data) is not None
 
     def container(self) -> Element:
         """The innermost container that holds most of the text of every container around it."""
@@ -147,13 +183,18 @@ def _within(element: Element | None, places: set[Element]) -> bool:
     return False
 
 
-def _marked(attrs: list[tuple[str, str | None]]) -> bool:
-    """Whether attributes mark an element as hidden or as something around the article."""
+def _marked(attrs: list[tuple[str, str | None]]) -> str:
+    """What attributes mark an element as: ``readers`` for their comments, ``around`` for other things around an article, or nothing."""
+    words = set()
     for name, value in attrs:
-        value = value or ""
-        if name in ("class", "id", "role") and not MARKS.isdisjoint(re.findall("[a-z]+", re.sub("([a-z])([A-Z])", r"\1 \2", value).lower())):
-            return True
-        if name == "hidden" or name == "aria-hidden" and value == "true" or name == "style" and re.search(r"display\s*:\s*none", value):
+        if name in ("class", "id", "role") and value:
+            words.update(re.findall("[a-z]+", re.sub("([a-z])([A-Z])", r"\1 \2", value).lower()))
+    return "" if MARKS.isdisjoint(words) else "around" if READERS.isdisjoint(words) else "readers"
+
+
+def _hidden(attrs: list[tuple[str, str | None]]) -> bool:
+    for name, value in attrs:
+        if name == "hidden" or name == "aria-hidden" and value == "true" or name == "style" and re.search(r"display\s*:\s*none", value or ""):
             return True
     return False
 

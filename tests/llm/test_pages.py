@@ -1,4 +1,4 @@
-from claimflow.llm.pages import main_texts
+from claimflow.llm.pages import Page, main_texts
 
 ARTICLE = "<p>One  two<br>three &eacute;&amp; <a href=x>link</a></p><ul><li>a<li>b</ul><p>The last paragraph of the text is <b>here</b>."
 
@@ -29,3 +29,10 @@ def test_article_without_what_surrounds_it(spark):
     assert got[10] == " ".join(["word"] * 200_000)
     assert main_texts(spark, table).count() == len(rows)
     assert main_texts(spark, table.limit(0)).count() == 0
+
+
+def test_layout_wrappers_with_marked_names_are_kept():
+    side = "<div class=sidebar>Side side.</div><div id=comments>" + "I like it. " * 50 + "</div>"
+    for body in ("<article><p>The text of it.</p></article>", "<p>" + "The text. " * 200 + "</p>"):
+        got = Page(f'<body><div class="content has-sidebar">{body}{side}</div></body>').text(None)
+        assert got.startswith("The text") and "Side" not in got and "like" not in got
