@@ -157,11 +157,18 @@ class Page(HTMLParser):
         self.spoken = self.spoken or not self.links and re.search(r"\w", data) is not None
 
     def container(self) -> Element:
-        """The innermost container that holds most of the text of every container around it."""
-        best = self.elements[0]
+        """Where the article stands: the innermost container that leaves no running text of it outside.
+
+        The search starts from the article or main element that holds most of the text around it, if there is one.
+        """
+        most = best = self.elements[0]
+        for element in self.elements[1:]:
+            inside = element.parent is most or element.parent.tag not in CONTAINERS and _within(element, {most})
+            if inside and most.tag != "article" and element.tag in CONTAINERS and element.chars > MAJORITY * most.chars:
+                most = element
+                best = most if most.tag in LANDMARKS else best
         for element in self.elements[1:]:
-            inside = element.parent is best or element.parent.tag not in CONTAINERS and _within(element, {best})
-            if inside and best.tag != "article" and element.tag in CONTAINERS and element.chars > MAJORITY * best.chars:
+            if best.tag != "article" and element.tag in CONTAINERS and element.running == best.running > 0 and _within(element, {best}):
                 best = element
         return best
 

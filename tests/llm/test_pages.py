@@ -31,6 +31,13 @@ def test_article_without_what_surrounds_it(spark):
     assert main_texts(spark, table.limit(0)).count() == 0
 
 
+def test_container_keeps_title_and_lead():
+    html = "<body><nav>Menu</nav><div class=post><h1>Title</h1><div class=lead>" + "Lead. " * 30 + "</div><div class=body>" + "Body. " * 70 + "</div></div></body>"
+    assert Page(html).text(None).split("\n") == ["Title", " ".join(["Lead."] * 30), " ".join(["Body."] * 70)]
+    quoted = "<div class=post><p>Before.</p><blockquote>" + "Quote. " * 90 + "</blockquote><p>After.</p></div>"
+    assert Page(quoted).text(None).startswith("Before.\n") and Page(quoted).text(None).endswith("\nAfter.")
+
+
 def test_layout_wrappers_with_marked_names_are_kept():
     side = "<div class=sidebar>Side side.</div><div id=comments>" + "I like it. " * 50 + "</div>"
     for body in ("<article><p>The text of it.</p></article>", "<p>" + "The text. " * 200 + "</p>"):
