@@ -21,7 +21,7 @@ from claimflow.llm import text as tx
 from claimflow.llm.chains import run_chains
 from claimflow.session import ensure_importable
 
-# Training sample: rows per language (about), and the longest text used for training in characters.
+# Training sample: rows per language (about), and characters taken from each at most.
 TRAINING_ROWS, TRAINING_CHARS = 150, 20_000
 
 # Training sequences are put together from pieces of so many words, so that languages switch.
@@ -135,12 +135,18 @@ def predict(field: Field, texts: pa.Array) -> tuple[list[str], np.ndarray]:
 
 
 def training_sample(documents: DataFrame, usable: Column) -> DataFrame:
-    """About ``TRAINING_ROWS`` labelled texts per language, chosen by a hash of their id."""
-    labelled = documents.filter(usable & F.col("lang").isNotNull() & (F.length("text") <= TRAINING_CHARS))
+    """About ``TRAINING_ROWS`` labelled texts per language, chosen by a hash of their id.
+
+    Of a longer text, the words of a window of ``TRAINING_CHARS`` characters anywhere in it are taken.
+    """
+    labelled = documents.filter(usable & F.col("lang").isNotNull() & F.col("text").isNotNull())
+    begin = F.pmod(F.xxhash64("doc_id", F.lit("window")), F.length("text") - TRAINING_CHARS + 1).cast("int") + 1
+    window = F.regexp_replace(F.substring(F.col("text"), begin, F.lit(TRAINING_CHARS)), r"^\S*+\s|\s\S*+$", "")
+    text = F.when(F.length("text") <= TRAINING_CHARS, F.col("text")).otherwise(window).alias("text")
     counts = labelled.groupBy("lang").count().collect()
     shares = F.create_map(*(F.lit(x) for r in counts for x in (r["lang"], TRAINING_ROWS / r["count"])))
     chance = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) / 1_000_003
-    return labelled.filter(chance < shares[F.col("lang")]).select("lang", "text") if counts else labelled.select("lang", "text")
+    return labelled.filter(chance < shares[F.col("lang")]).select("lang", text) if counts else labelled.select("lang", text)
 
 
 def identified_languages(spark: SparkSession, documents: DataFrame, usable: Column) -> DataFrame:

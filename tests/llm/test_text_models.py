@@ -57,6 +57,14 @@ def test_languages_of_held_out_texts(spark):
     assert {r.lang_pred for r in identified_languages(spark, table.limit(5), F.lit(False)).collect()} == {UNDETERMINED}
 
 
+def test_languages_are_learned_from_long_texts(spark):
+    rng = random.Random(17)
+    rows = [(i, text(rng, lang, 6000), lang) for i, lang in enumerate(["aa", "bb"] * 4)] + [(8, text(rng, "bb", 30), None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    got = {r.doc_id: r.lang_pred for r in identified_languages(spark, table, F.lit(True)).collect()}
+    assert got == {i: lang or "bb" for i, _, lang in rows}
+
+
 def test_language_model_beats_single_words_on_held_out_texts(spark):
     rng = random.Random(10)
     rows = [(i, text(rng, rng.choice(list(SYLLABLES)), rng.randrange(1, 60))) for i in range(600)]
