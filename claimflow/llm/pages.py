@@ -97,7 +97,8 @@ class Page(HTMLParser):
             while element:
                 wrappers.add(element)
                 element = element.parent
-        most = MAJORITY * self.elements[0].chars
+        # Without an article or main element, the text is where most of the page's text is.
+        most = self.elements[0].chars * (1 if wrappers else MAJORITY)
         for element in self.elements[1:]:
             around = element in wrappers or element.marked != "readers" and element.chars > most
             element.skipped = element.parent.skipped or element.skipped or bool(element.marked) and element.tag not in UNMARKED and not around

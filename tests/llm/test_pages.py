@@ -43,3 +43,8 @@ def test_layout_wrappers_with_marked_names_are_kept():
     for body in ("<article><p>The text of it.</p></article>", "<p>" + "The text. " * 200 + "</p>"):
         got = Page(f'<body><div class="content has-sidebar">{body}{side}</div></body>').text(None)
         assert got.startswith("The text") and "Side" not in got and "like" not in got
+
+
+def test_advert_longer_than_the_article_is_left_out():
+    html = "<body><div class=ad>" + "Buy this now. " * 9 + "</div><article><h1>Short</h1><p>News.</p></article></body>"
+    assert Page(html).text(None) == "Short\nNews."
