@@ -112,7 +112,8 @@ def likeness(one: str, other: str) -> float:
     if one == other:
         return 1.0
     a, b = ({x[i : i + DIGITS] for i in range(0, len(x), DIGITS)} for x in (one, other))
-    smallest = sorted(a | b)[: min(NAMES, max(len(a), len(b)))]
+    # A fingerprint of fewer names is complete; two of those are compared as a whole.
+    smallest = sorted(a | b)[: NAMES if max(len(a), len(b)) >= NAMES else None]
     return sum(x in a and x in b for x in smallest) / max(1, len(smallest))
 
 

@@ -15,6 +15,10 @@ def test_equal_passages_have_equal_phrases_at_any_offset():
     assert fingerprints(pa.array(["", "a", "a" * 50_000, "ab" * 9], pa.large_string()))[0] == ""
 
 
+def test_short_fingerprints_are_compared_as_a_whole():
+    assert likeness("0000000100000005", "0000000200000005") == 1 / 3
+
+
 def test_splices_with_the_next_text(spark):
     rng = random.Random(12)
     texts = ["".join(rng.choice("abcdé 😀\n") for _ in range(rng.choice([1, 7, 900, 3000]))) for _ in range(120)]
