@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimflow.llm.decontamination import contaminated_documents
 from claimflow.llm.language_model import scored_documents
 from claimflow.llm.languages import identified_languages
 from claimflow.llm.mixture import document_copies
@@ -17,6 +18,7 @@ from claimflow.llm.sharding import shard_documents
 from claimflow.llm.shingle_links import near_documents
 from claimflow.llm.token_ids import encoded_documents
 from claimflow.llm.vector_links import near_vectors
+from claimflow.llm.whitening import whitened_vectors
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -91,3 +93,17 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Possible secrets of every document with their score; the values are masked."""
     found = scanned_secrets(spark, _table(spark, data_dir, "documents"))
     return found.select("doc_id", "place", masked(F.col("value")).alias("masked"), "score", "is_secret")
+
+
+def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words and benchmark items that every document shares with the benchmark, passage by passage."""
+    found = contaminated_documents(spark, _table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four strongest whitened components of every embedding."""
+    return whitened_vectors(spark, _table(spark, data_dir, "embeddings"))
