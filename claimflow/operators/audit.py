@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from claimflow.operators.merge import rows_of, stored_id
 from claimflow.operators.routing import feed_array, normalized_allowlist
 from claimflow.specs import FEEDS, FeedSpec
 
@@ -122,15 +123,19 @@ def load_counts(loaded: DataFrame, typed: DataFrame, actions: DataFrame, feed: s
     )
 
 
-def row_reconciliation(loaded: DataFrame, typed: DataFrame, feed: str) -> DataFrame:
-    """Per loaded message: sheet rows = filtered + imported + failed, checked on every row."""
+def row_reconciliation(loaded: DataFrame, sheets: DataFrame, typed: DataFrame, feed: str) -> DataFrame:
+    """Per loaded message: sheet rows = filtered + imported + failed, checked on every row.
+
+    The sheet rows are counted in the source, so a row that the load lost or doubled shows.
+    """
+    there = sheets.filter(F.col("error").isNull() & F.col("row_idx").isNotNull()).select("message_id", "row_idx").distinct()
+    there = there.groupBy("message_id").agg(F.count("*").alias("sheet_rows"))
     agg = typed.groupBy("message_id").agg(
-        F.count("*").alias("sheet_rows"),
         F.count_if(~F.col("kept")).alias("filtered"),
         F.count_if(F.col("kept") & (F.size("errors") == 0)).alias("imported"),
         F.count_if(F.col("kept") & (F.size("errors") > 0)).alias("failed"),
     )
-    out = loaded.select("message_id").join(agg, "message_id", "left")
+    out = loaded.select("message_id").join(there, "message_id", "left").join(agg, "message_id", "left")
     cols = {c: F.coalesce(c, F.lit(0)).cast("long") for c in ("sheet_rows", "filtered", "imported", "failed")}
     out = out.select("message_id", F.lit(feed).alias("feed"), *[v.alias(k) for k, v in cols.items()])
     return out.withColumn(
@@ -276,20 +281,42 @@ def null_key_inserts(actions: DataFrame, spec: FeedSpec) -> DataFrame:
     )
 
 
-def older_mail_overwrites(actions: DataFrame, spec: FeedSpec) -> DataFrame:
-    """Updates where the incoming mail is older than the mail that wrote the replaced row."""
+def older_mail_overwrites(steps: DataFrame, spec: FeedSpec) -> DataFrame:
+    """Updates where the incoming mail is older than the mail that wrote the replaced row.
+
+    Where one mail replaced several target rows of equal key, the one with the newest mail is given.
+    """
     k1, k2 = spec.keys
-    return actions.filter(
-        (F.col("action") == "update") & (F.col("new_mail_time") < F.col("old_mail_time"))
-    ).select(
-        F.lit(spec.name).alias("feed"),
-        "message_id",
-        F.col(k1).alias("notificationno"),
-        F.col(k2).alias("key2"),
-        "old_sender",
-        "old_mail_time",
-        "new_sender",
-        "new_mail_time",
+    older = steps.filter((F.col("action") == "update") & (F.col("new_mail_time") < F.col("old_mail_time")))
+    newest = older.groupBy("message_id", k1, k2).agg(F.max(F.struct("old_mail_time", "old_sender", "new_sender", "new_mail_time")).alias("step"))
+    return newest.select(
+        F.lit(spec.name).alias("feed"), "message_id", F.col(k1).alias("notificationno"), F.col(k2).alias("key2"),
+        "step.old_sender", "step.old_mail_time", "step.new_sender", "step.new_mail_time",
+    )
+
+
+def ignored_updates(steps: DataFrame, latest: DataFrame, accepted: DataFrame, stored: DataFrame, spec: FeedSpec) -> DataFrame:
+    """Incoming rows that the guard kept out although their values differ from the target row of that moment.
+
+    One row per incoming row and target row of equal key, with the names of the differing sheet
+    columns (keys excepted) in sheet order. Text is compared exactly, NULL equals NULL. ``latest`` names the incoming rows,
+    ``accepted`` and ``stored`` hold their values.
+    """
+    k1, k2 = spec.keys
+    compared = [c for c in spec.sheet_names if c not in spec.keys]
+    skipped = steps.filter(F.col("action") == "skip")
+    # Per row one hash of its values: wide rows are fetched only where it differs.
+    digest = F.xxhash64(*[F.struct(F.col(c).isNull(), F.col(c)) for c in compared])
+    incoming = rows_of(latest, accepted).filter(F.col(k1).isNotNull() & F.col(k2).isNotNull()).select("message_id", k1, k2, digest.alias("digest"), F.struct(*compared).alias("values"))
+    kept = incoming.select(F.col("message_id").alias("old_message_id"), k1, k2, F.col("digest").alias("old_digest"), F.col("values").alias("old_values"))
+    before = stored.select(stored_id(spec).alias("old_sid"), k1, k2, digest.alias("old_digest"), F.struct(*compared).alias("old_values")).dropDuplicates(["old_sid", k1, k2])
+    by_mail = skipped.filter("old_sid is null").join(kept, ["old_message_id", k1, k2])
+    by_stored = skipped.filter("old_sid is not null").join(before, ["old_sid", k1, k2])
+    pairs = by_mail.unionByName(by_stored).join(incoming, ["message_id", k1, k2]).filter("digest <> old_digest")
+    changed = F.array_compact(F.array(*[F.when(~F.col(f"values.{c}").eqNullSafe(F.col(f"old_values.{c}")), F.lit(c)) for c in compared]))
+    return pairs.select(
+        F.lit(spec.name).alias("feed"), "message_id", F.col(k1).alias("notificationno"), F.col(k2).alias("key2"), F.col("old_sender").alias("kept_sender"),
+        F.col("old_mail_time").alias("kept_mail_time"), F.col("new_sender").alias("ignored_sender"), F.col("new_mail_time").alias("ignored_mail_time"), changed.alias("changed"),
     )
 
 

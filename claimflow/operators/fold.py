@@ -12,8 +12,9 @@ consecutive rows can be summarized independently of the state it will be entered
   which row is applied first, in constant time.
 
 A key's chunks are then chained in order with a constant amount of work per chunk, and
-the rows applied inside each chunk are marked by following ``next`` from the entry row.
-All of this is exact: it reproduces the sequential loop row for row.
+the rows applied inside each chunk are found by following ``next`` from the entry row.
+All of this is exact: it reproduces the sequential loop row for row. It serves keys with very
+many messages; others are folded as one array (see :func:`claimflow.operators.merge.ordered_replay`).
 
 Rows whose sender or time is missing never replace anything (they only start a chain as
 an insert into an empty key), and a current row with a missing sender or time is never
@@ -107,288 +108,149 @@ def enter(summ: Summary, s, t, state):
     return query(summ, s, t, sender, time)
 
 
-def mark(nxt: list, entries: list[int]) -> list[bool]:
-    """Rows applied inside a chunk: the chains that start at the entry rows."""
-    applied = [False] * len(nxt)
-    for e in entries:
-        i = e
-        while i is not None and not applied[i]:
-            applied[i] = True
-            i = nxt[i]
-    return applied
-
-
 # ---- Spark passes -------------------------------------------------------------------
 
-
-ENTRY_SLOTS = ("first",) + SLOTS
-
-
-def _groups(batches, keys):
-    """Yield (key tuple, dict of column lists) per consecutive group of a sorted stream.
-
-    Group boundaries are found with one scan of the key columns and each group is a
-    slice of the batch's column lists; only the current group is held, so memory is
-    bounded by a chunk.
-    """
-    cur = None
-    buf: dict[str, list] | None = None
-    for batch in batches:
-        n = batch.num_rows
-        if n == 0:
-            continue
-        cols = {name: batch.column(name).to_pylist() for name in batch.schema.names}
-        ks = list(zip(*[cols[k] for k in keys]))
-        start = 0
-        for i in range(1, n + 1):
-            if i < n and ks[i] == ks[start]:
-                continue
-            key = ks[start]
-            piece = {name: values[start:i] for name, values in cols.items()}
-            if buf is not None and key == cur:
-                for name in buf:
-                    buf[name].extend(piece[name])
-            else:
-                if buf is not None:
-                    yield cur, buf
-                cur, buf = key, piece
-            start = i
-    if buf is not None:
-        yield cur, buf
-
-
 TS = pa.timestamp("us")
+FLUSH_ROWS = 8192
 
+SLOT = "struct<pos: int, s: string, t: timestamp_ntz, message_id: string, row_idx: int, end_s: string, end_t: timestamp_ntz>"
+SUMMARY_SCHEMA = (
+    "_k1 string, _k2 string, chunk long, pos int, next_pos int, arrival_seq long, message_id string, mail_sender string, "
+    f"mail_time timestamp_ntz, slots array<{SLOT}>"
+)
+CHAIN_SCHEMA = (
+    "final boolean, _k1 string, _k2 string, chunk long, next_pos int, message_id string, row_idx int, sid long, "
+    "mail_sender string, mail_time timestamp_ntz, empty boolean, create_time timestamp_ntz"
+)
 
-PASS1_FIELDS = (
-    ("kind", pa.string()),
-    ("_k1", pa.string()),
-    ("_k2", pa.string()),
-    ("chunk", pa.int64()),
-    ("pos", pa.int32()),
-    ("arrival_seq", pa.int64()),
-    ("message_id", pa.string()),
-    ("mail_sender", pa.string()),
-    ("mail_time", TS),
-    ("next_pos", pa.int32()),
-    ("end_pos", pa.int32()),
-    ("slot_pos", pa.list_(pa.int32())),
-    ("slot_s", pa.list_(pa.string())),
-    ("slot_t", pa.list_(TS)),
-    ("slot_end", pa.list_(pa.int32())),
-    ("end_s", pa.list_(pa.string())),
-    ("end_t", pa.list_(TS)),
+_SLOT_TYPE = pa.struct(
+    [("pos", pa.int32()), ("s", pa.string()), ("t", TS), ("message_id", pa.string()), ("row_idx", pa.int32()), ("end_s", pa.string()), ("end_t", TS)]
+)
+_KEY = [("_k1", pa.string()), ("_k2", pa.string())]
+_SUMMARY = pa.schema(
+    [*_KEY, ("chunk", pa.int64()), ("pos", pa.int32()), ("next_pos", pa.int32()), ("arrival_seq", pa.int64()), ("message_id", pa.string()),
+     ("mail_sender", pa.string()), ("mail_time", TS), ("slots", pa.list_(_SLOT_TYPE))]
+)
+_CHAIN = pa.schema(
+    [("final", pa.bool_()), *_KEY, ("chunk", pa.int64()), ("next_pos", pa.int32()), ("message_id", pa.string()), ("row_idx", pa.int32()), ("sid", pa.int64()),
+     ("mail_sender", pa.string()), ("mail_time", TS), ("empty", pa.bool_()), ("create_time", TS)]
+)
+_STEPS = pa.schema(
+    [("message_id", pa.string()), ("arrival_seq", pa.int64()), *_KEY, ("action", pa.string()), ("old_message_id", pa.string()), ("old_sid", pa.int64()),
+     ("old_sender", pa.string()), ("old_mail_time", TS), ("new_sender", pa.string()), ("new_mail_time", TS)]
 )
-PASS1_SCHEMA = pa.schema(list(PASS1_FIELDS))
 
 
-FLUSH_ROWS = 8192
+def _batches(rows, schema: pa.Schema):
+    """Arrow batches of at most ``FLUSH_ROWS`` of the given row dicts."""
+    held = []
+    for row in rows:
+        held.append(row)
+        if len(held) == FLUSH_ROWS:
+            yield pa.RecordBatch.from_pylist(held, schema)
+            held = []
+    if held:
+        yield pa.RecordBatch.from_pylist(held, schema)
 
 
-class _Output:
-    """Column lists accumulated across groups and flushed as large Arrow batches."""
+def _groups(batches, keys):
+    """``(key tuple, rows)`` per run of equal keys in a sorted stream; only the current run is held."""
+    current, held = None, []
+    for batch in batches:
+        for row in batch.to_pylist():
+            key = tuple(row[k] for k in keys)
+            if held and key != current:
+                yield current, held
+                held = []
+            current = key
+            held.append(row)
+    if held:
+        yield current, held
 
-    def __init__(self, fields):
-        self.fields = fields
-        self.schema = pa.schema(list(fields))
-        self.cols = {name: [] for name, _ in fields}
 
-    def __len__(self):
-        return len(next(iter(self.cols.values())))
+def summarize_chunks(batches):
+    """Pass 1: per (key, chunk) each row with the one that would replace it, then a row of slots.
 
-    def flush(self):
-        batch = pa.RecordBatch.from_arrays(
-            [pa.array(self.cols[name], typ) for name, typ in self.fields], schema=self.schema
-        )
-        for v in self.cols.values():
-            v.clear()
-        return batch
+    A slot is a row at which a state may enter the chunk (the first row, then those in ``SLOTS``), with
+    the row that is current at the end of the chunk in that case.
+    """
 
+    def rows():
+        for (k1, k2, chunk), group in _groups(batches, ("_k1", "_k2", "chunk")):
+            s, t = [r["mail_sender"] for r in group], [r["mail_time"] for r in group]
+            nxt, end, summary = chunk_pass(s, t)
+            key = {"_k1": k1, "_k2": k2, "chunk": chunk}
+            for pos, row in enumerate(group):
+                yield {**key, "pos": pos, "next_pos": nxt[pos], **{c: row[c] for c in ("arrival_seq", "message_id", "mail_sender", "mail_time")}}
+            slots = []
+            for pos in [0, *(getattr(summary, name) for name in SLOTS)]:
+                last = None if pos is None else group[end[pos]]
+                slots.append(last and {
+                    "pos": pos, "s": s[pos], "t": t[pos], "message_id": last["message_id"], "row_idx": last["row_idx"], "end_s": last["mail_sender"], "end_t": last["mail_time"],
+                })
+            yield {**key, "slots": slots}
 
-def summarize_chunks(batches):
-    """Pass 1: per (key, chunk) group, one 'row' record per row (its next and end
-    pointers) and one 'summary' record (entry pointers and where each entry ends)."""
-    out = _Output(PASS1_FIELDS)
-    c = out.cols
-    for (k1, k2, chunk), g in _groups(batches, ("_k1", "_k2", "chunk")):
-        s, t = g["mail_sender"], g["mail_time"]
-        nxt, end, summ = chunk_pass(s, t)
-        m = len(s)
-        slots = [0] + [getattr(summ, name) for name in SLOTS]
-        ends = [None if p is None else end[p] for p in slots]
-        c["kind"].extend(["row"] * m + ["summary"])
-        c["_k1"].extend([k1] * (m + 1))
-        c["_k2"].extend([k2] * (m + 1))
-        c["chunk"].extend([chunk] * (m + 1))
-        c["pos"].extend(list(range(m)) + [None])
-        c["arrival_seq"].extend(g["arrival_seq"] + [None])
-        c["message_id"].extend(g["message_id"] + [None])
-        c["mail_sender"].extend(s + [None])
-        c["mail_time"].extend(t + [None])
-        c["next_pos"].extend(nxt + [None])
-        c["end_pos"].extend(end + [None])
-        c["slot_pos"].extend([None] * m + [slots])
-        c["slot_s"].extend([None] * m + [[None if p is None else s[p] for p in slots]])
-        c["slot_t"].extend([None] * m + [[None if p is None else t[p] for p in slots]])
-        c["slot_end"].extend([None] * m + [ends])
-        c["end_s"].extend([None] * m + [[None if e is None else s[e] for e in ends]])
-        c["end_t"].extend([None] * m + [[None if e is None else t[e] for e in ends]])
-        if len(out) >= FLUSH_ROWS:
-            yield out.flush()
-    if len(out):
-        yield out.flush()
+    yield from _batches(rows(), _SUMMARY)
 
 
 def chain_chunks(batches):
     """Pass 2: per key, carry the current row(s) through the chunk summaries in order.
 
-    Input rows are sorted by (key, chunk); stored rows (with a stored id) sort first. Emits an
-    'entry' row per chunk a state enters, and a 'final' row per state at the key's end.
-    State per key is constant in size, so any number of chunks streams through.
+    Stored rows come first. Gives each state as it enters a chunk, with the row that replaces it there
+    (``next_pos``), and in the end each ``final`` state. Only the states of one key are held.
     """
-    out = {c: [] for c in ("kind", "_k1", "_k2", "chunk", "pos", "old_s", "old_t", "is_insert", "sid", "create_time", "changed")}
 
-    def emit(kind, k1, k2, chunk, pos, old_s, old_t, is_insert, sid, create, changed):
-        for name, v in zip(out, (kind, k1, k2, chunk, pos, old_s, old_t, is_insert, sid, create, changed)):
-            out[name].append(v)
-
-    cur = None
-    have_key = False
-    states: list[dict] = []
-
-    def finish(key):
-        for st in states:
-            emit("final", key[0], key[1], st["chunk"], st["pos"], None, None, None, st["sid"], st["create"], st["changed"])
-
-    for batch in batches:
-        if batch.num_rows == 0:
-            continue
-        c = {name: batch.column(name).to_pylist() for name in batch.schema.names}
-        for i in range(batch.num_rows):
-            key = (c["_k1"][i], c["_k2"][i])
-            if not have_key or key != cur:
-                if have_key:
-                    finish(cur)
-                states = []
-                cur = key
-                have_key = True
-            chunk = c["chunk"][i]
-            if c["sid"][i] is not None:
-                states.append(
-                    {"s": c["st_s"][i], "t": c["st_t"][i], "sid": c["sid"][i], "chunk": None, "pos": None,
-                     "create": c["st_create"][i], "changed": False}
-                )
-                continue
-            slot_pos = c["slot_pos"][i]
-            end_pos, end_s, end_t = c["slot_end"][i], c["end_s"][i], c["end_t"][i]
-            targets = states if states else [None]
-            new_states = []
-            lookup = None
-            for st in targets:
-                if st is None:
-                    e, j = 0, 0
-                else:
-                    if lookup is None:
-                        slot_s, slot_t = c["slot_s"][i], c["slot_t"][i]
-                        lookup = (
-                            Summary(*slot_pos[1:]),
-                            {p: v for p, v in zip(slot_pos, slot_s) if p is not None},
-                            {p: v for p, v in zip(slot_pos, slot_t) if p is not None},
-                            {p: j for j, p in enumerate(slot_pos) if p is not None},
-                        )
-                    summ, s_map, t_map, slot_of = lookup
-                    e = enter(summ, s_map, t_map, (st["s"], st["t"]))
-                    j = None if e is None else slot_of[e]
-                if e is None:
-                    new_states.append(st)
+    def record(state, **more):
+        return {**{c: state[c] for c in ("message_id", "row_idx", "sid", "mail_sender", "mail_time", "empty", "create_time")}, **more}
+
+    def rows():
+        key, states = None, []
+        for batch in batches:
+            for row in batch.to_pylist():
+                own = {"_k1": row["_k1"], "_k2": row["_k2"]}
+                if own != key:
+                    yield from (record(state, final=True, **key) for state in states)
+                    key, states = own, []
+                if row["slots"] is None:
+                    states.append({
+                        "message_id": None, "row_idx": None, "sid": row["sid"], "mail_sender": row["st_s"], "mail_time": row["st_t"], "empty": False, "create_time": row["st_create"],
+                    })
                     continue
-                emit("entry", key[0], key[1], chunk, e, None if st is None else st["s"],
-                     None if st is None else st["t"], st is None, None, None, None)
-                new_states.append(
-                    {"s": end_s[j], "t": end_t[j], "sid": None, "chunk": chunk, "pos": end_pos[j],
-                     "create": None if st is None else st["create"], "changed": True}
-                )
-            states = new_states
-            if len(out["kind"]) >= 4096:
-                yield _chain_batch(out)
-    if have_key:
-        finish(cur)
-    if out["kind"]:
-        yield _chain_batch(out)
-
-
-def _chain_batch(out):
-    batch = pa.RecordBatch.from_pydict(
-        {
-            "kind": pa.array(out["kind"], pa.string()),
-            "_k1": pa.array(out["_k1"], pa.string()),
-            "_k2": pa.array(out["_k2"], pa.string()),
-            "chunk": pa.array(out["chunk"], pa.int64()),
-            "pos": pa.array(out["pos"], pa.int32()),
-            "old_s": pa.array(out["old_s"], pa.string()),
-            "old_t": pa.array(out["old_t"], TS),
-            "is_insert": pa.array(out["is_insert"], pa.bool_()),
-            "sid": pa.array(out["sid"], pa.int64()),
-            "create_time": pa.array(out["create_time"], TS),
-            "changed": pa.array(out["changed"], pa.bool_()),
-        }
-    )
-    for v in out.values():
-        v.clear()
-    return batch
-
-
-MARK_FIELDS = (
-    ("message_id", pa.string()),
-    ("arrival_seq", pa.int64()),
-    ("_k1", pa.string()),
-    ("_k2", pa.string()),
-    ("action", pa.string()),
-    ("old_sender", pa.string()),
-    ("old_mail_time", TS),
-    ("new_sender", pa.string()),
-    ("new_mail_time", TS),
-)
-
-
-def mark_chunks(batches):
-    """Pass 3: per (key, chunk), follow the chains from the entry rows and label each row."""
-    out = _Output(MARK_FIELDS)
-    c = out.cols
-    for (k1, k2, chunk), g in _groups(batches, ("_k1", "_k2", "chunk")):
-        rows = [i for i, kind in enumerate(g["kind"]) if kind == 1]
-        entries = [i for i, kind in enumerate(g["kind"]) if kind == 0]
-        pos_of = {g["pos"][i]: n for n, i in enumerate(rows)}
-        m = len(rows)
-        s = [g["mail_sender"][i] for i in rows]
-        t = [g["mail_time"][i] for i in rows]
-        nxt = [g["next_pos"][i] for i in rows]
-        action = ["skip"] * m
-        old_s: list = [None] * m
-        old_t: list = [None] * m
-        done = [False] * m
-        for e in entries:
-            n = pos_of[g["pos"][e]]
-            prev = (g["old_s"][e], g["old_t"][e])
-            first = True
-            while n is not None and not done[n]:
-                done[n] = True
-                action[n] = "insert" if (first and g["is_insert"][e]) else "update"
-                old_s[n], old_t[n] = prev
-                prev = (s[n], t[n])
-                first = False
-                p = nxt[n]
-                n = None if p is None else pos_of[p]
-        c["message_id"].extend(g["message_id"][i] for i in rows)
-        c["arrival_seq"].extend(g["arrival_seq"][i] for i in rows)
-        c["_k1"].extend([k1] * m)
-        c["_k2"].extend([k2] * m)
-        c["action"].extend(action)
-        c["old_sender"].extend(old_s)
-        c["old_mail_time"].extend(old_t)
-        c["new_sender"].extend(s)
-        c["new_mail_time"].extend(t)
-        if len(out) >= FLUSH_ROWS:
-            yield out.flush()
-    if len(out):
-        yield out.flush()
+                if not states:
+                    states = [dict.fromkeys(("message_id", "row_idx", "sid", "mail_sender", "mail_time", "create_time")) | {"empty": True}]
+                slots = {x["pos"]: x for x in row["slots"] if x is not None}
+                summary = Summary(*(x and x["pos"] for x in row["slots"][1:]))
+                s, t = {p: x["s"] for p, x in slots.items()}, {p: x["t"] for p, x in slots.items()}
+                for i, state in enumerate(states):
+                    at = enter(summary, s, t, None if state["empty"] else (state["mail_sender"], state["mail_time"]))
+                    yield record(state, final=False, chunk=row["chunk"], next_pos=at, **own)
+                    if at is not None:
+                        last = slots[at]
+                        states[i] = {
+                            "message_id": last["message_id"], "row_idx": last["row_idx"], "sid": None, "mail_sender": last["end_s"], "mail_time": last["end_t"], "empty": False,
+                            "create_time": state["create_time"],
+                        }
+        yield from (record(state, final=True, **key) for state in states)
+
+    yield from _batches(rows(), _CHAIN)
+
+
+def label_chunks(batches):
+    """Pass 3: per (key, chunk), what each row did to each state that entered the chunk."""
+
+    def rows():
+        for (k1, k2, _), group in _groups(batches, ("_k1", "_k2", "chunk")):
+            arrived = [r for r in group if r["pos"] is not None]
+            for state in [r for r in group if r["pos"] is None]:
+                old, awaited, empty = state, state["next_pos"], state["empty"]
+                for row in arrived:
+                    applied = row["pos"] == awaited
+                    yield {
+                        "message_id": row["message_id"], "arrival_seq": row["arrival_seq"], "_k1": k1, "_k2": k2, "action": "skip" if not applied else "insert" if empty else "update",
+                        "old_message_id": old["message_id"], "old_sid": old["sid"], "old_sender": old["mail_sender"], "old_mail_time": old["mail_time"],
+                        "new_sender": row["mail_sender"], "new_mail_time": row["mail_time"],
+                    }
+                    if applied:
+                        old, awaited, empty = row, row["next_pos"], False
+
+    yield from _batches(rows(), _STEPS)

@@ -13,26 +13,28 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from claimflow.operators import fold
 from claimflow.specs import FeedSpec
 
 
 def latest_per_key(accepted: DataFrame, spec: FeedSpec) -> DataFrame:
-    """One row per (message, key): the greatest ordering date, a NULL date ranking first.
+    """The row that stands for each (message, key): the greatest ordering date, a NULL date ranking first.
 
     Ties go to the highest row_idx. NULL key parts group together. Dedup never spans
-    messages. Expressed as a partial aggregate so a key repeated many times inside one
-    message is combined map-side before any shuffle.
+    messages. Only what the replay compares is carried along: message_id, arrival_seq, row_idx,
+    the keys, mail_sender and mail_time. A partial aggregate combines a key that is repeated
+    in one message before any shuffle; :func:`rows_of` fetches the other columns of the chosen rows.
     """
     k1, k2 = spec.keys
-    payload = [c for c in accepted.columns if c not in ("message_id", k1, k2)]
-    rank = F.struct(F.col(spec.order_col).isNull(), F.col(spec.order_col), F.col("row_idx"))
-    best = F.max_by(F.struct(*[F.col(c) for c in payload]), rank).alias("best")
-    return accepted.groupBy("message_id", k1, k2).agg(best).select("message_id", k1, k2, "best.*").select(
-        *accepted.columns
-    )
+    rank = [F.col(spec.order_col).isNull().alias("blank"), F.col(spec.order_col).alias("date"), "row_idx", "arrival_seq", "mail_sender", "mail_time"]
+    best = accepted.groupBy("message_id", k1, k2).agg(F.max(F.struct(*rank)).alias("best"))
+    return best.select("message_id", "best.arrival_seq", "best.row_idx", k1, k2, "best.mail_sender", "best.mail_time")
+
+
+def rows_of(chosen: DataFrame, accepted: DataFrame) -> DataFrame:
+    """The whole rows of ``accepted`` that ``chosen`` names by message_id and row_idx."""
+    return accepted.join(chosen.select("message_id", "row_idx"), ["message_id", "row_idx"], "left_semi")
 
 
 def _null_key(spec: FeedSpec):
@@ -40,81 +42,64 @@ def _null_key(spec: FeedSpec):
     return F.col(k1).isNull() | F.col(k2).isNull()
 
 
-# Messages per chunk of one key's history; a key touched by more messages than this is
-# split over several tasks.
+# Messages that may touch a key for its history to be folded as one array. The history of a
+# key with more is cut into chunks of as many arrival positions, folded by several tasks.
 DEFAULT_CHUNK_MESSAGES = 4096
 
-_PASS1_SCHEMA = T.StructType(
-    [
-        T.StructField("kind", T.StringType()),
-        T.StructField("_k1", T.StringType()),
-        T.StructField("_k2", T.StringType()),
-        T.StructField("chunk", T.LongType()),
-        T.StructField("pos", T.IntegerType()),
-        T.StructField("arrival_seq", T.LongType()),
-        T.StructField("message_id", T.StringType()),
-        T.StructField("mail_sender", T.StringType()),
-        T.StructField("mail_time", T.TimestampNTZType()),
-        T.StructField("next_pos", T.IntegerType()),
-        T.StructField("end_pos", T.IntegerType()),
-        T.StructField("slot_pos", T.ArrayType(T.IntegerType())),
-        T.StructField("slot_s", T.ArrayType(T.StringType())),
-        T.StructField("slot_t", T.ArrayType(T.TimestampNTZType())),
-        T.StructField("slot_end", T.ArrayType(T.IntegerType())),
-        T.StructField("end_s", T.ArrayType(T.StringType())),
-        T.StructField("end_t", T.ArrayType(T.TimestampNTZType())),
-    ]
-)
-_CHAIN_SCHEMA = T.StructType(
-    [
-        T.StructField("kind", T.StringType()),
-        T.StructField("_k1", T.StringType()),
-        T.StructField("_k2", T.StringType()),
-        T.StructField("chunk", T.LongType()),
-        T.StructField("pos", T.IntegerType()),
-        T.StructField("old_s", T.StringType()),
-        T.StructField("old_t", T.TimestampNTZType()),
-        T.StructField("is_insert", T.BooleanType()),
-        T.StructField("sid", T.LongType()),
-        T.StructField("create_time", T.TimestampNTZType()),
-        T.StructField("changed", T.BooleanType()),
-    ]
-)
-_MARK_SCHEMA = T.StructType(
-    [
-        T.StructField("message_id", T.StringType()),
-        T.StructField("arrival_seq", T.LongType()),
-        T.StructField("_k1", T.StringType()),
-        T.StructField("_k2", T.StringType()),
-        T.StructField("action", T.StringType()),
-        T.StructField("old_sender", T.StringType()),
-        T.StructField("old_mail_time", T.TimestampNTZType()),
-        T.StructField("new_sender", T.StringType()),
-        T.StructField("new_mail_time", T.TimestampNTZType()),
-    ]
+_STEP_SCHEMA = (
+    "message_id string, arrival_seq long, _k1 string, _k2 string, action string, old_message_id string, old_sid long, "
+    "old_sender string, old_mail_time timestamp_ntz, new_sender string, new_mail_time timestamp_ntz"
 )
+_CURRENT = "struct<s: string, t: timestamp_ntz, at: int>"
+NOTHING, STORED = -2, -1  # what ``at`` says of a current row that is not an incoming one
 
 
 class ReplayResult:
     """The replay's outputs.
 
     ``snapshot``: the new target, one row per stored row plus one per insert.
-    ``actions``: one row per incoming row (insert, update or skip, with the replaced and
-    incoming sender and time); labelled and checkpointed only when first used.
+    ``steps``: one row per incoming row and target row of its key (one in all for an insert), with what was
+    done and the target row at that moment: ``old_message_id`` of the message that wrote it, or ``old_sid`` of the
+    stored row (see :func:`stored_id`), and its sender and time.
+    ``actions``: one row per incoming row; an update if any target row was replaced. The old sender and
+    time are those of the replaced row with the latest mail.
     """
 
-    def __init__(self, snapshot: DataFrame, actions_fn):
+    def __init__(self, snapshot: DataFrame, steps, spec: FeedSpec, cut):
         self.snapshot = snapshot
-        self._actions_fn = actions_fn
+        self._steps = steps
+        self._spec = spec
+        self._cut = cut
+
+    @cached_property
+    def steps(self) -> DataFrame:
+        return self._cut(self._steps())
 
     @cached_property
     def actions(self) -> DataFrame:
-        return self._actions_fn()
+        replaced = F.when(F.col("action") == "update", F.struct("old_mail_time", "old_sender"))
+        several = self.steps.groupBy("message_id", *self._spec.keys).agg(
+            F.max("arrival_seq").alias("arrival_seq"), F.max("action").alias("action"), F.max(replaced).alias("old"),
+            F.max("new_sender").alias("new_sender"), F.max("new_mail_time").alias("new_mail_time"),
+        )
+        return several.select(
+            "message_id", "arrival_seq", *self._spec.keys, "action", F.col("old.old_sender").alias("old_sender"), F.col("old.old_mail_time").alias("old_mail_time"),
+            "new_sender", "new_mail_time",
+        )
+
+
+def stored_id(spec: FeedSpec):
+    """Identity of a stored row: a hash of its values.
+
+    It is stable under recomputation, and two identical stored rows take identical steps, so sharing an id is harmless.
+    """
+    return F.xxhash64(*[F.col(c) for c in spec.target_names])
 
 
 def ordered_replay(
     stored: DataFrame,
     latest: DataFrame,
+    rows: DataFrame,
     spec: FeedSpec,
     run_ts,
     num_partitions: int | None = None,
@@ -124,151 +109,147 @@ def ordered_replay(
     """Apply many messages' deduplicated rows to ``stored`` in ascending arrival_seq.
 
     Each message sees the result of the previous ones: a left fold per key with the
-    guard as its step. The fold is evaluated in three passes so that no key's history
-    has to sit in one task (see :mod:`claimflow.operators.fold`):
-
-    1. each (key, chunk of ``chunk_messages`` arrival positions) is summarized in parallel;
-    2. per key, the current row is carried through the chunk summaries in order (a few
-       narrow values per chunk);
-    3. each chunk labels its rows from the entry points found in step 2, in parallel.
-
-    Only narrow columns move in these passes; the wide rows are joined back once for the
-    final row of each key. Keys touched by no incoming row are never shuffled.
+    guard as its step. The incoming rows of a key are gathered as one sorted array and folded
+    by a built-in higher-order function. Keys that more than ``chunk_messages`` messages touch are
+    folded in chunks by several tasks instead (see :mod:`claimflow.operators.fold`).
 
-    ``latest`` holds message_id, arrival_seq, <sheet columns>, mail_sender, mail_time
-    with at most one row per (message, key).
+    ``latest`` holds message_id, arrival_seq, row_idx, the keys, mail_sender and mail_time, with at most one row per
+    (message, key). Only these narrow columns are folded; the sheet columns are fetched from ``rows``, by
+    message_id and row_idx, for the final row of each key. Keys touched by no incoming row are never shuffled.
     """
-    spark = latest.sparkSession
     k1, k2 = spec.keys
     ts = F.lit(run_ts).cast("timestamp_ntz")
     target_cols = spec.target_names
-    schema = spec.target_schema
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = num_partitions or int(latest.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def cut(df: DataFrame) -> DataFrame:
         return df.checkpoint(eager=True) if checkpoint else df
 
-    latest = cut(latest)
+    latest = cut(latest.select("message_id", "arrival_seq", "row_idx", k1, k2, "mail_sender", "mail_time"))
     null_key_in = latest.filter(_null_key(spec))
     keyed_in = latest.filter(~_null_key(spec))
 
-    touched = keyed_in.select(k1, k2).distinct()
+    counts = keyed_in.groupBy(F.col(k1).alias("_k1"), F.col(k2).alias("_k2")).agg(F.count("*").alias("messages"))
+    counts = cut(counts)
+    touched = counts.select(F.col("_k1").alias(k1), F.col("_k2").alias(k2))
+    busy = counts.filter(F.col("messages") > chunk_messages).select("_k1", "_k2")
     stored_keyed = stored.filter(~_null_key(spec))
-    # A stored row is identified by a hash of its own values: stable under recomputation,
-    # and two identical stored rows take identical steps, so sharing an id is harmless.
-    stored_touched = stored_keyed.join(touched, [k1, k2], "left_semi").withColumn(
-        "_sid", F.xxhash64(*[F.col(c) for c in target_cols])
-    )
+    stored_touched = stored_keyed.join(touched, [k1, k2], "left_semi").withColumn("_sid", stored_id(spec))
     stored_untouched = stored.filter(_null_key(spec)).unionByName(
         stored_keyed.join(touched, [k1, k2], "left_anti")
     )
 
-    # Pass 1: chunk summaries and per-row pointers over narrow, sorted rows.
-    narrow = keyed_in.select(
-        F.col(k1).alias("_k1"),
-        F.col(k2).alias("_k2"),
-        F.floor(F.col("arrival_seq") / F.lit(chunk_messages)).cast("long").alias("chunk"),
-        "arrival_seq",
-        "message_id",
-        "mail_sender",
-        "mail_time",
-    )
-    pass1 = cut(
-        narrow.repartition(n, "_k1", "_k2", "chunk")
-        .sortWithinPartitions("_k1", "_k2", "chunk", "arrival_seq", "message_id")
-        .mapInArrow(fold.summarize_chunks, _PASS1_SCHEMA)
+    incoming = keyed_in.select(
+        F.col(k1).alias("_k1"), F.col(k2).alias("_k2"), "arrival_seq", "message_id", "row_idx", "mail_sender", "mail_time"
     )
-    rows = pass1.filter(F.col("kind") == "row")
-    summaries = pass1.filter(F.col("kind") == "summary").select(
-        "_k1", "_k2", "chunk", "slot_pos", "slot_s", "slot_t", "slot_end", "end_s", "end_t"
+    states = stored_touched.select(
+        F.col(k1).alias("_k1"), F.col(k2).alias("_k2"), F.col("_sid").alias("sid"), F.col("mail_sender").alias("st_s"),
+        F.col("mail_time").alias("st_t"), F.col("create_time").alias("st_create"),
     )
+    if busy.isEmpty():
+        finals, steps = _folded_arrays(incoming, states, cut)
+    else:
+        few = [df.join(busy, ["_k1", "_k2"], "left_anti") for df in (incoming, states)]
+        many = [df.join(busy, ["_k1", "_k2"], "left_semi") for df in (incoming, states)]
+        finals, few_steps = _folded_arrays(*few, cut)
+        chunk_finals, many_steps = _folded_chunks(*many, cut, n, chunk_messages)
+        finals = finals.unionByName(chunk_finals)
+
+        def steps() -> DataFrame:
+            return few_steps().unionByName(many_steps())
+
+    def all_steps() -> DataFrame:
+        inserted = null_key_in.select(
+            "message_id", "arrival_seq", k1, k2, F.lit("insert").alias("action"), F.col("mail_sender").alias("new_sender"), F.col("mail_time").alias("new_mail_time")
+        )
+        return steps().withColumnsRenamed({"_k1": k1, "_k2": k2}).unionByName(inserted, allowMissingColumns=True)
 
-    # Pass 2: carry each key's current row through its chunks in order.
-    stored_states = stored_touched.select(
-        F.col(k1).alias("_k1"),
-        F.col(k2).alias("_k2"),
-        F.lit(-(2**63)).cast("long").alias("chunk"),
-        F.col("_sid").alias("sid"),
-        F.col("mail_sender").alias("st_s"),
-        F.col("mail_time").alias("st_t"),
-        F.col("create_time").alias("st_create"),
+    # Final rows: the incoming row a key ends on, or its stored row when never replaced.
+    written = finals.filter(F.col("sid").isNull()).select("message_id", "row_idx", F.col("create_time").alias("_created"))
+    written = written.unionByName(null_key_in.select("message_id", "row_idx", F.lit(None).cast("timestamp_ntz").alias("_created")))
+    fresh = {"create_time": F.coalesce("_created", ts), "update_time": ts}
+    new_rows = rows.join(written, ["message_id", "row_idx"]).select(*[fresh.get(c, F.col(c)).alias(c) for c in target_cols])
+    kept = finals.filter(F.col("sid").isNotNull()).select(F.col("_k1").alias(k1), F.col("_k2").alias(k2), F.col("sid").alias("_sid"))
+    kept_stored = stored_touched.join(kept, [k1, k2, "_sid"], "left_semi").select(*target_cols)
+    snapshot = stored_untouched.select(*target_cols).unionByName(kept_stored).unionByName(new_rows)
+    snapshot = snapshot.select(*[F.col(f.name).cast(f.dataType) for f in spec.target_schema.fields])
+    return ReplayResult(snapshot, all_steps, spec, cut)
+
+
+def _folded_arrays(incoming: DataFrame, states: DataFrame, cut):
+    """Fold each key's incoming rows as one array, once per stored row of the key; ``(finals, steps)``."""
+    arrays = incoming.groupBy("_k1", "_k2").agg(
+        F.sort_array(F.collect_list(F.struct("arrival_seq", "message_id", "row_idx", F.col("mail_sender").alias("s"), F.col("mail_time").alias("t")))).alias("rows")
     )
-    chain_in = summaries.unionByName(stored_states, allowMissingColumns=True)
-    chain = cut(
-        chain_in.repartition(n, "_k1", "_k2")
-        .sortWithinPartitions("_k1", "_k2", "chunk")
-        .mapInArrow(fold.chain_chunks, _CHAIN_SCHEMA)
+    stored = states.withColumn("at", F.lit(STORED))
+    pairs = arrays.join(stored, ["_k1", "_k2"], "left").withColumn("at", F.coalesce("at", F.lit(NOTHING)))
+
+    first = F.struct(
+        F.struct(F.col("st_s").alias("s"), F.col("st_t").alias("t"), "at").cast(_CURRENT).alias("now"), F.array().cast("array<int>").alias("before")
     )
 
-    # Pass 3: label every incoming row from the chunk entry points.
-    entries = chain.filter(F.col("kind") == "entry").select(
-        "_k1", "_k2", "chunk", "pos", "old_s", "old_t", "is_insert", F.lit(0).alias("kind")
+    def step(state, row):
+        now = state["now"]
+        replaces = (now["at"] == NOTHING) | guard(now["s"], now["t"], row["s"], row["t"])
+        return F.struct(F.when(replaces, row).otherwise(now).cast(_CURRENT).alias("now"), F.concat(state["before"], F.array(now["at"])).alias("before"))
+
+    numbered = F.transform("rows", lambda row, i: F.struct(row["s"].alias("s"), row["t"].alias("t"), i.alias("at")).cast(_CURRENT))
+    folded = cut(pairs.withColumn("done", F.aggregate(numbered, first, step)))
+
+    last = F.get("rows", F.col("done.now.at"))
+    finals = folded.select(
+        "_k1", "_k2", F.when(F.col("done.now.at") == STORED, F.col("sid")).alias("sid"), last["message_id"].alias("message_id"), last["row_idx"].alias("row_idx"),
+        F.col("st_create").alias("create_time"),
     )
-    mark_in = rows.select(
-        "_k1", "_k2", "chunk", "pos", "arrival_seq", "message_id", "mail_sender", "mail_time", "next_pos",
-        F.lit(1).alias("kind"),
-    ).unionByName(entries, allowMissingColumns=True)
-    def label() -> DataFrame:
-        marked = cut(
-            mark_in.repartition(n, "_k1", "_k2", "chunk")
-            .sortWithinPartitions("_k1", "_k2", "chunk", "kind", "pos")
-            .mapInArrow(fold.mark_chunks, _MARK_SCHEMA)
-        )
-        acts = marked.select(
-            "message_id",
-            "arrival_seq",
-            F.col("_k1").alias(k1),
-            F.col("_k2").alias(k2),
-            "action",
-            "old_sender",
-            "old_mail_time",
-            "new_sender",
-            "new_mail_time",
-        )
-        acts_null = null_key_in.select(
-            "message_id",
-            "arrival_seq",
-            k1,
-            k2,
-            F.lit("insert").alias("action"),
-            F.lit(None).cast("string").alias("old_sender"),
-            F.lit(None).cast("timestamp_ntz").alias("old_mail_time"),
-            F.col("mail_sender").alias("new_sender"),
-            F.col("mail_time").alias("new_mail_time"),
-        )
-        return acts.unionByName(acts_null)
 
-    # Final rows: the incoming row a key ends on, or its stored row when never replaced.
-    finals = chain.filter(F.col("kind") == "final")
-    incoming_final = (
-        finals.filter(F.col("sid").isNull())
-        .join(rows.select("_k1", "_k2", "chunk", "pos", "message_id"), ["_k1", "_k2", "chunk", "pos"])
-        .select(
-            F.col("_k1").alias(k1), F.col("_k2").alias(k2), "message_id", F.col("create_time").alias("_lineage_create")
+    def steps() -> DataFrame:
+        each = folded.select("*", F.posexplode("rows").alias("i", "row"))
+        old_at = F.get("done.before", F.col("i"))
+        after = F.coalesce(F.get("done.before", F.col("i") + 1), F.col("done.now.at"))
+        old = F.get("rows", old_at)
+        from_stored = old_at == STORED
+        action = F.when(old_at == NOTHING, "insert").when(after == F.col("i"), "update").otherwise("skip")
+        return each.select(
+            "row.message_id", "row.arrival_seq", "_k1", "_k2", action.alias("action"), old["message_id"].alias("old_message_id"), F.when(from_stored, F.col("sid")).alias("old_sid"),
+            F.when(from_stored, F.col("st_s")).otherwise(old["s"]).alias("old_sender"), F.when(from_stored, F.col("st_t")).otherwise(old["t"]).alias("old_mail_time"),
+            F.col("row.s").alias("new_sender"), F.col("row.t").alias("new_mail_time"),
         )
+
+    return finals, steps
+
+
+def _folded_chunks(incoming: DataFrame, states: DataFrame, cut, n: int, chunk_messages: int):
+    """The same fold with each key's history cut into chunks; ``(finals, steps)``.
+
+    1. each (key, chunk of ``chunk_messages`` arrival positions) is summarized in parallel;
+    2. per key, the current row is carried through the chunk summaries in order (a few
+       narrow values per chunk);
+    3. each chunk labels its rows from the states found in step 2, in parallel.
+    """
+    chunk = F.floor(F.col("arrival_seq") / F.lit(chunk_messages)).cast("long")
+    summarized = cut(
+        incoming.withColumn("chunk", chunk).repartition(n, "_k1", "_k2", "chunk")
+        .sortWithinPartitions("_k1", "_k2", "chunk", "arrival_seq", "message_id")
+        .mapInArrow(fold.summarize_chunks, fold.SUMMARY_SCHEMA)
     )
-    new_rows = keyed_in.join(incoming_final, [k1, k2, "message_id"]).select(
-        *[
-            F.coalesce(F.col("_lineage_create"), ts).alias(c)
-            if c == "create_time"
-            else ts.alias(c)
-            if c == "update_time"
-            else F.col(c)
-            for c in target_cols
-        ]
-    )
-    kept_stored = stored_touched.join(
-        finals.filter(F.col("sid").isNotNull()).select(F.col("_k1").alias(k1), F.col("_k2").alias(k2), F.col("sid").alias("_sid")),
-        [k1, k2, "_sid"],
-        "left_semi",
-    ).select(*target_cols)
-    inserts_null = null_key_in.select(
-        *[ts.alias(c) if c in ("create_time", "update_time") else F.col(c) for c in target_cols]
+    rows = summarized.filter("pos is not null")
+    summaries = summarized.filter("pos is null").select("_k1", "_k2", "chunk", "slots")
+    stored = states.withColumn("chunk", F.lit(-(2**63)).cast("long"))
+    chain = cut(
+        summaries.unionByName(stored, allowMissingColumns=True).repartition(n, "_k1", "_k2")
+        .sortWithinPartitions("_k1", "_k2", "chunk")
+        .mapInArrow(fold.chain_chunks, fold.CHAIN_SCHEMA)
     )
-    snapshot = stored_untouched.select(*target_cols).unionByName(kept_stored).unionByName(new_rows).unionByName(inserts_null)
-    snapshot = snapshot.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+    finals = chain.filter("final").select("_k1", "_k2", "sid", "message_id", "row_idx", "create_time")
+
+    def steps() -> DataFrame:
+        labelled = rows.unionByName(chain.filter("not final").drop("final", "create_time", "row_idx"), allowMissingColumns=True)
+        return (
+            labelled.repartition(n, "_k1", "_k2", "chunk").sortWithinPartitions("_k1", "_k2", "chunk", F.col("pos").asc_nulls_first())
+            .mapInArrow(fold.label_chunks, _STEP_SCHEMA)
+        )
 
-    return ReplayResult(snapshot, label)
+    return finals, steps
 
 
 def guard(stored_sender, stored_time, new_sender, new_time):

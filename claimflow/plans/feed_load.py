@@ -2,15 +2,12 @@
 
 Data movement, for a run over many messages:
 
-1. The sheet rows of loaded messages are joined to their message, filtered and typed in
-   staged, codegen'd projections.
-2. The typed rows, which are narrower than the cells and empty where the filter drops them,
-   are shuffled by ``(message_id, row_idx)`` to drop exact copies. They are checkpointed, which
-   cuts the lineage and serves staging, rejects, counts and the dedup from one pass.
-3. The per-(message, key) dedup is a partial aggregate, so repeated keys combine
-   map-side before their shuffle.
-4. Only the deduplicated rows (at most one per message and key) are shuffled by key for
-   the ordered fold; stored rows of untouched keys never move.
+1. Sheet rows that occur several times are found by their two ids alone; only they are shuffled, to keep one of each.
+2. The rows of loaded messages are joined to their message, filtered and typed in staged, codegen'd
+   projections. They are checkpointed, which cuts the lineage and serves staging, rejects, counts and the dedup from one pass.
+3. The per-(message, key) dedup and the ordered fold move only ids, keys, sender and mail time.
+4. The sheet columns are fetched once, for the rows that end up in the target; stored rows of untouched
+   keys never move.
 """
 
 from __future__ import annotations
@@ -42,18 +39,27 @@ def loaded_messages(ledger: DataFrame, messages: DataFrame, feed: str) -> DataFr
     )
 
 
+def distinct_sheet_rows(sheets: DataFrame) -> DataFrame:
+    """Readable sheet rows, each once: message_id, row_idx, datemode, cells.
+
+    Most rows occur once and stay where they are.
+    """
+    ids = ["message_id", "row_idx"]
+    rows = sheets.filter(F.col("error").isNull() & F.col("row_idx").isNotNull()).select(*ids, "datemode", "cells")
+    repeated = rows.groupBy(*ids).agg(F.count("*").alias("times")).filter("times > 1").select(*ids)
+    return rows.join(repeated, ids, "left_anti").unionByName(rows.join(repeated, ids, "left_semi").dropDuplicates(ids))
+
+
 def typed_rows(loaded: DataFrame, sheets: DataFrame, spec: FeedSpec) -> DataFrame:
     """Every distinct sheet row of the loaded messages, typed for ``spec``.
 
     Columns: message_id, arrival_seq, row_idx, kept, <sheet columns>, mail_sender,
     mail_time, label, errors. ``kept`` is the feed's row filter; typed values, label and
-    errors are only set on kept rows. Partitioned by message_id.
+    errors are only set on kept rows.
     """
-    rows = sheets.filter(F.col("error").isNull() & F.col("row_idx").isNotNull()).select(
-        "message_id", "row_idx", "datemode", "cells"
-    )
-    typed = typed_select(rows.join(loaded, "message_id"), spec, ["message_id", "arrival_seq", "row_idx", "mail_sender", "mail_time"])
-    return typed.dropDuplicates(["message_id", "row_idx"]).select(
+    rows = distinct_sheet_rows(sheets).join(loaded, "message_id")
+    typed = typed_select(rows, spec, ["message_id", "arrival_seq", "row_idx", "mail_sender", "mail_time"])
+    return typed.select(
         "message_id",
         "arrival_seq",
         "row_idx",
@@ -101,7 +107,7 @@ class FeedLoad:
 
     @cached_property
     def replay(self) -> ReplayResult:
-        return ordered_replay(self.stored, self.latest, self.spec, self.run_ts, self.num_partitions)
+        return ordered_replay(self.stored, self.latest, self.staging, self.spec, self.run_ts, self.num_partitions)
 
     @cached_property
     def counts(self) -> DataFrame:
@@ -109,4 +115,4 @@ class FeedLoad:
 
     @cached_property
     def reconciliation(self) -> DataFrame:
-        return row_reconciliation(self.loaded, self.typed, self.spec.name)
+        return row_reconciliation(self.loaded, self.sheets, self.typed, self.spec.name)

@@ -285,11 +285,22 @@ def null_key_insert_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def older_mail_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Updates where an older mail replaced a row written by a newer one."""
     run = header_log_run(spark, data_dir)
-    return audit.older_mail_overwrites(run.load(GOODWILL).replay.actions, GOODWILL).unionByName(
-        audit.older_mail_overwrites(run.load(TOTAL_LOSS).replay.actions, TOTAL_LOSS)
+    return audit.older_mail_overwrites(run.load(GOODWILL).replay.steps, GOODWILL).unionByName(
+        audit.older_mail_overwrites(run.load(TOTAL_LOSS).replay.steps, TOTAL_LOSS)
     )
 
 
+def ignored_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reported values that the update guard kept out, such as senders correcting their own rows."""
+    run = header_log_run(spark, data_dir)
+    out = None
+    for spec in (GOODWILL, TOTAL_LOSS):
+        load = run.load(spec)
+        ignored = audit.ignored_updates(load.replay.steps, load.latest, load.staging, load.stored, spec)
+        out = ignored if out is None else out.unionByName(ignored)
+    return out
+
+
 def reject_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected rows and messages per feed, column and reason over every loaded message."""
     return audit.reject_reasons(header_log_run(spark, data_dir).rejects())

@@ -2,7 +2,7 @@
 
 import random
 
-from claimflow.operators.fold import chunk_pass, enter, mark
+from claimflow.operators.fold import chunk_pass, enter
 
 
 def sequential(states, rows):
@@ -16,6 +16,16 @@ def sequential(states, rows):
     return applied, ref
 
 
+def mark(nxt, entries):
+    """Rows applied inside a chunk: the chains that start at the entry rows."""
+    applied = [False] * len(nxt)
+    for i in entries:
+        while i is not None and not applied[i]:
+            applied[i] = True
+            i = nxt[i]
+    return applied
+
+
 def chunked(states, rows, span):
     cur = list(states) if states else [None]
     ref = ["stored"] * len(cur)
