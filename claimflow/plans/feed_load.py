@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from claimflow.operators.audit import load_counts, row_reconciliation
 from claimflow.operators.merge import ReplayResult, latest_per_key, ordered_replay
 from claimflow.operators.rows import typed_select
+from claimflow.sinks import snapshots
 from claimflow.specs import FeedSpec
 
 # Time stamped as create/update time of rows written by a run, unless a run gives its own.
@@ -109,6 +110,19 @@ class FeedLoad:
     def replay(self) -> ReplayResult:
         return ordered_replay(self.stored, self.latest, self.staging, self.spec, self.run_ts, self.num_partitions)
 
+    def commit(self, root: str, version: int | None = None, base: int | None = None) -> None:
+        """Write the table after this load as ``version`` (by default the next) of the target at ``root``.
+
+        With ``base``, the version that it continues from, only the buckets in which an incoming key lies are
+        read, folded and written; ``stored`` is then what they hold. Call it before using the replay.
+        """
+        if base is None:
+            snapshots.target_commit(self.replay.snapshot, root, self.spec.keys, version)
+            return
+        touched = snapshots.touched_buckets(self.latest, root, base)
+        self.stored = snapshots.target_read(self.stored.sparkSession, root, base, touched)
+        snapshots.target_commit(self.replay.snapshot, root, self.spec.keys, version, base, touched)
+
     @cached_property
     def counts(self) -> DataFrame:
         return load_counts(self.loaded, self.typed, self.replay.actions, self.spec.name)

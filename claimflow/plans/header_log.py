@@ -105,7 +105,7 @@ class MailboxRun:
             snapshots.table_overwrite(load.rejects, f"{base}/{spec.name}/rejects")
             snapshots.table_overwrite(load.counts, f"{base}/{spec.name}/counts")
             root = f"{base}/{spec.name}/target"
-            snapshots.target_commit(load.replay.snapshot, root)
+            load.commit(root)
             targets[spec.name] = snapshots.target_read(self.spark, root)
         counts = self.counts(specs)
         rejects = self.rejects(specs)

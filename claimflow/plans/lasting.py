@@ -45,7 +45,7 @@ def load_waiting_mail(
         return None
     for spec in FEEDS.values():
         # A version that a stopped run left behind is written again: only the ledger makes it count.
-        snapshots.target_commit(run.load(spec).replay.snapshot, f"{root}/{spec.name}/target", done + 1)
+        run.load(spec).commit(f"{root}/{spec.name}/target", done + 1, base=done or None)
     snapshots.table_overwrite(run.ledger, f"{ledgers}/run={done + 1}")
     return run
 

@@ -48,7 +48,7 @@ def single_report_load(
     loaded = msg.select("message_id", "arrival_seq", F.col("sender").alias("mail_sender"), "mail_time")
     load = FeedLoad(spec, loaded, sheets, stored, run_ts)
     snapshots.table_overwrite(load.rejects, f"{out_root}/{feed}/rejects")
-    snapshots.target_commit(load.replay.snapshot, f"{out_root}/{feed}/target")
+    load.commit(f"{out_root}/{feed}/target")
     counts = load.counts
     snapshots.table_overwrite(counts, f"{out_root}/{feed}/counts")
     return spark.read.parquet(f"{out_root}/{feed}/counts")

@@ -220,12 +220,11 @@ def staged_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def committed_goodwill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Commit the stored goodwill table and its load as two versions; read the newest back."""
+    """Commit the stored goodwill table, then its load as a second version; read the newest back."""
     ensure_importable(spark)
     root = f"{new_run_dir(spark, 'commit')}/goodwill/target"
-    snapshots.target_commit(read_table(spark, data_dir, "claims_goodwill"), root)
-    load = header_log_run(spark, data_dir).load(GOODWILL)
-    version = snapshots.target_commit(load.replay.snapshot, root)
-    return snapshots.target_read(spark, root).withColumn("version", F.lit(version))
+    first = snapshots.target_commit(read_table(spark, data_dir, "claims_goodwill"), root, GOODWILL.keys)
+    header_log_run(spark, data_dir).load(GOODWILL).commit(root, first + 1, base=first)
+    return snapshots.target_read(spark, root).withColumn("version", F.lit(first + 1))
 
 

@@ -1,16 +1,15 @@
 """Incremental loads with Structured Streaming.
 
 The target tables are the state, so no state store or watermark is needed. Each
-run drains everything that waits as one micro-batch, so the order of files does not matter. It
-is applied, in arrival order, to the target left by the previous run:
-
-* batch ``b`` writes target version ``b + 1`` and always folds from the newest version
-  committed at or before ``b``, so a batch re-run after a crash (the checkpoint did not
-  record it) recomputes the same version instead of applying itself twice;
-* rejects, counts and the outbox of batch ``b`` go to ``batch_id=b`` folders, and the
-  ledger of the batch is published last;
-* messages the ledger left pending (not consumed) are retried in the first batch of
-  each later run, and their newest ledger rows supersede the old ones.
+run drains everything that waits as one micro-batch, so the order of files does not matter. Every
+load has a number; it is applied, in arrival order, to the target that the load before it left:
+
+* load ``n`` writes target version ``n``, its rejects, counts and outbox go to ``load=n`` folders, and its
+  ledger is published last. Only the ledger makes a load count: one that was stopped before is
+  done again from the same version, and a micro-batch that is in the ledger is not applied twice;
+* messages that were not consumed are kept in an index with the file each lies in. Every run first
+  looks there for mail that can be loaded by now, because its sender has been listed since, and reads only
+  those files; so it needs no new file for that, and changes nothing if there is no such mail.
 """
 
 from __future__ import annotations
@@ -28,14 +27,14 @@ from claimflow.session import ensure_importable
 from claimflow.sinks import snapshots
 from claimflow.sources.headers import mail_log_headers
 from claimflow.operators.audit import load_report, loadable_messages, published_ledger
-from claimflow.sources.mime import decoded_messages, mail_scan_files, parse_headers, spool_columns
+from claimflow.sources.mime import decoded_messages, parse_headers, spool_columns
 from claimflow.sources.tables import INBOX_SCHEMA, MAIL_LOG_SCHEMA
 from claimflow.sources.workbook import workbook_rows_from_raw
 from claimflow.specs import FEEDS
 
 
 class IncrementalTargets:
-    """Versioned targets and per-batch tables of one incremental load under ``root``."""
+    """Versioned targets and the tables of every load under ``root``."""
 
     def __init__(self, spark: SparkSession, root: str, initial: dict[str, DataFrame]):
         self.spark = spark
@@ -45,61 +44,67 @@ class IncrementalTargets:
     def target_root(self, feed: str) -> str:
         return f"{self.root}/{feed}/target"
 
-    def stored_before(self, feed: str, batch_id: int) -> DataFrame:
-        """The target a batch folds from: newest version committed at or before it."""
-        done = [v for v in snapshots.committed_versions(self.spark, self.target_root(feed)) if v <= batch_id]
-        if not done:
-            return self.initial[feed]
-        return snapshots.target_read(self.spark, self.target_root(feed), done[-1])
+    def published(self) -> int:
+        """Number of the newest load whose ledger is written; 0 before the first."""
+        return max(snapshots.finished_parts(self.spark, f"{self.root}/ledger", "load"), default=0)
 
     def current(self, feed: str) -> DataFrame:
-        done = snapshots.committed_versions(self.spark, self.target_root(feed))
-        return snapshots.target_read(self.spark, self.target_root(feed)) if done else self.initial[feed]
+        done = self.published()
+        return snapshots.target_read(self.spark, self.target_root(feed), done) if done else self.initial[feed]
 
-    def batch_table(self, name: str, batch_id: int) -> str:
-        return f"{self.root}/{name}/batch_id={batch_id}"
+    def load_table(self, name: str, number: int) -> str:
+        return f"{self.root}/{name}/load={number}"
 
     def table(self, name: str) -> DataFrame | None:
         path = f"{self.root}/{name}"
         if not snapshots.exists(self.spark, path):
             return None
-        return self.spark.read.parquet(path)
+        return self.spark.read.parquet(path).filter(F.col("load") <= self.published())
 
-    def ledger(self, before: int | None = None) -> DataFrame | None:
-        """Newest ledger rows per message across all batches, or those before one batch.
+    def applied(self, batch_id: int) -> bool:
+        """Whether a micro-batch is in the ledger already."""
+        done = self.table("batches")
+        return done is not None and not done.filter(F.col("batch_id") == batch_id).isEmpty()
 
-        A batch that runs again after a stop must not see the ledger that it wrote itself.
-        """
+    def ledger(self) -> DataFrame | None:
+        """Newest ledger rows per message across all loads."""
         led = self.table("ledger")
         if led is None:
             return None
-        if before is not None:
-            led = led.filter(F.col("batch_id") < before)
-        newest = F.max("batch_id").over(Window.partitionBy("message_id"))
-        return led.withColumn("_newest", newest).filter(F.col("batch_id") == F.col("_newest")).drop("_newest")
+        newest = F.max("load").over(Window.partitionBy("message_id"))
+        return led.withColumn("_newest", newest).filter(F.col("load") == F.col("_newest")).drop("_newest")
 
 
-
-def apply_batch(
+def apply_load(
     targets: IncrementalTargets,
     run: MailboxRun,
-    batch_id: int,
+    batch_id: int | None,
     specs=tuple(FEEDS.values()),
+    files: DataFrame | None = None,
     on_target_committed: Callable[[int, str], None] | None = None,
 ) -> None:
-    """Commit one micro-batch: targets first, then rejects, counts, outbox, ledger last."""
+    """Commit one load: targets first, then rejects, counts, outbox and waiting mail, the ledger last.
+
+    ``batch_id``: the micro-batch that it applies, if any; ``files``: message_id and the file it lies in.
+    """
+    base = targets.published()
+    number = base + 1
     for spec in specs:
-        load = run.load(spec)
-        snapshots.target_commit(load.replay.snapshot, targets.target_root(spec.name), batch_id + 1)
+        run.load(spec).commit(targets.target_root(spec.name), number, base or None)
         if on_target_committed is not None:
-            on_target_committed(batch_id, spec.name)
+            on_target_committed(number, spec.name)
     rejects, counts = run.rejects(specs), run.counts(specs)
-    snapshots.table_overwrite(rejects, targets.batch_table("rejects", batch_id))
-    snapshots.table_overwrite(counts, targets.batch_table("counts", batch_id))
+    snapshots.table_overwrite(rejects, targets.load_table("rejects", number))
+    snapshots.table_overwrite(counts, targets.load_table("counts", number))
     ledger = published_ledger(run.ledger, specs)
     outbox = load_report(ledger, run.messages, run.allowlist, counts, rejects)
-    snapshots.table_overwrite(outbox, targets.batch_table("outbox", batch_id))
-    snapshots.table_overwrite(ledger, targets.batch_table("ledger", batch_id))
+    snapshots.table_overwrite(outbox, targets.load_table("outbox", number))
+    if files is not None:
+        waiting = ledger.filter("status = 'refused'").select("message_id").distinct()
+        snapshots.table_overwrite(run.messages.join(waiting, "message_id").join(files, "message_id"), targets.load_table("waiting", number))
+    batch = targets.spark.range(1).select(F.lit(batch_id).cast("long").alias("batch_id"))
+    snapshots.table_overwrite(batch, targets.load_table("batches", number))
+    snapshots.table_overwrite(ledger, targets.load_table("ledger", number))
 
 
 def stream_parquet(spark: SparkSession, reader, path: str) -> DataFrame:
@@ -145,44 +150,52 @@ def incremental_ingest(
     """
     ensure_importable(spark)
     targets = IncrementalTargets(spark, out_root, stored)
-    reader = spark.readStream.schema(INBOX_SCHEMA)
-    source = stream_parquet(spark, reader, inbox_path)
-    process = _mailbox_batches(
-        spark, targets, allowlist, run_ts, lambda: spark.read.schema(INBOX_SCHEMA).parquet(inbox_path), on_target_committed
-    )
-    _run_stream(source, process, f"{targets.root}/_checkpoint", "incremental_ingest")
+    source = stream_parquet(spark, spark.readStream.schema(INBOX_SCHEMA), inbox_path)
+    load = _mailbox_loads(spark, targets, allowlist, run_ts, on_target_committed)
+    _load_waiting(targets, allowlist, lambda files: _with_file(spark.read.schema(INBOX_SCHEMA).parquet(*files)), load)
+    _run_stream(_with_file(source), load, f"{targets.root}/_checkpoint", "incremental_ingest")
     return targets
 
 
-def _mailbox_batches(spark, targets, allowlist, run_ts, whole_mailbox, on_target_committed=None):
-    """The micro-batch step of a raw-mailbox stream (message_id, arrival_seq, content)."""
-    state = {"retried": False}
+def _with_file(mail: DataFrame) -> DataFrame:
+    return mail.select("message_id", "arrival_seq", "content", F.col("_metadata.file_path").alias("file"))
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        raw = batch.select("message_id", "arrival_seq", "content")
-        if not state["retried"]:
-            state["retried"] = True
-            led = targets.ledger(before=batch_id)
-            if led is not None:
-                pending = led.filter(~F.col("consumed")).select("message_id").distinct()
-                retry = whole_mailbox().join(pending, "message_id", "left_semi")
-                raw = raw.unionByName(retry.join(raw.select("message_id"), "message_id", "left_anti"))
+
+def _mailbox_loads(spark, targets, allowlist, run_ts, on_target_committed=None):
+    """Loads raw mail (message_id, arrival_seq, content, file) of a micro-batch, or of none."""
+
+    def load(raw: DataFrame, batch_id: int | None) -> None:
+        if batch_id is not None and targets.applied(batch_id):
+            return
         raw = raw.checkpoint(eager=True)
-        messages = decoded_messages(parse_headers(raw)).checkpoint(eager=True)
+        messages = decoded_messages(parse_headers(raw.drop("file"))).checkpoint(eager=True)
         wanted = loadable_messages(messages, allowlist)
-        sheets = workbook_rows_from_raw(raw.join(wanted, "message_id", "left_semi")).checkpoint(eager=True)
+        sheets = workbook_rows_from_raw(raw.drop("file").join(wanted, "message_id", "left_semi")).checkpoint(eager=True)
         run = MailboxRun(
             spark,
             messages=messages,
             sheets=sheets,
             allowlist=allowlist,
-            stored={f: targets.stored_before(f, batch_id) for f in FEEDS},
+            stored={f: targets.current(f) for f in FEEDS},
             run_ts=run_ts,
-            name=f"ingest-{batch_id}",
+            name="ingest",
         )
-        apply_batch(targets, run, batch_id, on_target_committed=on_target_committed)
+        apply_load(targets, run, batch_id, files=raw.select("message_id", "file"), on_target_committed=on_target_committed)
+
+    return load
+
 
-    return process
+def _load_waiting(targets: IncrementalTargets, allowlist: DataFrame, read: Callable[[list[str]], DataFrame], load) -> None:
+    """Load the mail of earlier runs whose sender has been listed since, if there is any."""
+    waiting = targets.table("waiting")
+    if waiting is None:
+        return
+    refused = targets.ledger().filter("status = 'refused'").select("message_id").distinct()
+    waiting = waiting.join(refused, "message_id", "left_semi").drop("load").dropDuplicates(["message_id"])
+    found = waiting.join(loadable_messages(waiting.drop("file"), allowlist), "message_id", "left_semi").select("message_id", "file").checkpoint()
+    files = [r.file for r in found.select("file").distinct().collect()]
+    if files:
+        load(read(files).join(found.select("message_id"), "message_id", "left_semi"), None)
 
 
 # Columns of Spark's binary-file source, declared as a stream needs them up front.
@@ -214,14 +227,17 @@ def incremental_ingest_spool(
     ensure_importable(spark)
     targets = IncrementalTargets(spark, out_root, stored)
     reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA).option("pathGlobFilter", pattern)
-    source = spool_columns(reader.load(folder))
-    process = _mailbox_batches(
-        spark, targets, allowlist, run_ts, lambda: mail_scan_files(spark, folder, pattern)
-    )
-    _run_stream(source, process, f"{targets.root}/_checkpoint", "incremental_ingest_spool")
+    load = _mailbox_loads(spark, targets, allowlist, run_ts)
+    _load_waiting(targets, allowlist, lambda files: _spooled(spark.read.format("binaryFile").load(files)), load)
+    _run_stream(_spooled(reader.load(folder)), load, f"{targets.root}/_checkpoint", "incremental_ingest_spool")
     return targets
 
 
+def _spooled(mail: DataFrame) -> DataFrame:
+    """Spool files as raw mail, each with its path as ``file``."""
+    return spool_columns(mail).withColumn("file", F.col("message_id"))
+
+
 def header_log_stream_load(
     spark: SparkSession,
     mail_log_path: str,
@@ -247,6 +263,8 @@ def header_log_stream_load(
     source = stream_parquet(spark, reader, mail_log_path).dropDuplicates(["message_id"])
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        if targets.applied(batch_id):
+            return
         messages = mail_log_headers(batch)
         ids = messages.select("message_id")
         sheets = sheet_rows.join(ids, "message_id", "left_semi")
@@ -255,11 +273,11 @@ def header_log_stream_load(
             messages=messages,
             sheets=sheets,
             allowlist=allowlist,
-            stored={f: targets.stored_before(f, batch_id) for f in FEEDS},
+            stored={f: targets.current(f) for f in (spec.name for spec in specs)},
             run_ts=run_ts,
             name=f"log-stream-{batch_id}",
         )
-        apply_batch(targets, run, batch_id, specs=specs, on_target_committed=on_target_committed)
+        apply_load(targets, run, batch_id, specs=specs, on_target_committed=on_target_committed)
 
     _run_stream(source, process, f"{targets.root}/_checkpoint", "header_log_stream_load")
     return targets

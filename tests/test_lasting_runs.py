@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from claimflow.plans import header_log, lasting
+from claimflow.sinks import snapshots
 from claimflow.sources.headers import mail_log_headers
 from claimflow.sources.tables import STORED_TABLE, read_table
 
@@ -27,5 +28,5 @@ def test_a_run_without_new_mail_changes_nothing(spark, data_root, scratch):
     assert lasting.load_waiting_mail(spark, messages, *args, initial, scratch) is None
     once = header_log.header_log_run(spark, data_dir)
     for name in STORED_TABLE:
-        two = spark.read.parquet(f"{scratch}/{name}/target/v=00000002")
+        two = snapshots.target_read(spark, f"{scratch}/{name}/target", 2)
         assert two.exceptAll(once.load(header_log.FEEDS[name]).replay.snapshot.select(two.columns)).isEmpty()

@@ -2,6 +2,8 @@ import os
 
 import pyarrow.parquet as pq
 
+from pyspark.sql import functions as F
+
 from claimflow.plans.mailbox import RawMailbox
 from claimflow.sinks import snapshots
 from claimflow.sources.mime import mail_scan
@@ -85,3 +87,27 @@ def test_stopped_and_restarted_load_equals_one_run(spark, data_root):
     once = header_log_run(spark, data_dir).load(FEEDS["goodwill"]).replay.snapshot
     cols = FEEDS["goodwill"].target_names
     assert rows(restarted, cols) == rows(once, cols)
+
+
+def test_mail_of_a_sender_listed_later_loads_without_new_files(spark, data_root, scratch):
+    data_dir = f"{data_root}/sf0.01"
+    inbox = pq.read_table(f"{data_dir}/inbox.parquet").sort_by("arrival_seq")
+    everyone = read_table(spark, data_dir, "allowlist")
+    batch = RawMailbox(spark, mail_scan(spark, f"{data_dir}/inbox.parquet")).run(data_dir)
+    loaded = batch.ledger.filter("status = 'loaded'").join(batch.messages, "message_id").orderBy("arrival_seq").first()
+    late = F.lower("sender") == loaded.sender.lower()
+    mail = {r.message_id for r in batch.messages.filter(late).collect()}
+    drop, out = os.path.join(scratch, "late"), os.path.join(scratch, "late-out")
+    os.makedirs(drop)
+    theirs = [m in mail for m in inbox["message_id"].to_pylist()]
+    pq.write_table(inbox.filter(theirs), os.path.join(drop, "theirs.parquet"))
+    pq.write_table(inbox.filter([not x for x in theirs]), os.path.join(drop, "others.parquet"))
+    stored = {name: read_table(spark, data_dir, t) for name, t in STORED_TABLE.items()}
+
+    first = incremental_ingest(spark, drop, everyone.filter(~late), stored, out)
+    assert {r.status for r in first.ledger().filter(F.col("message_id").isin(mail)).collect()} == {"refused"}
+    os.remove(os.path.join(drop, "others.parquet"))  # what is not waiting is not read again
+    second = incremental_ingest(spark, drop, everyone, stored, out)
+    assert second.published() == 2
+    assert rows(second.ledger(), ["message_id", "feed", "status"]) == rows(batch.ledger, ["message_id", "feed", "status"])
+    assert incremental_ingest(spark, drop, everyone, stored, out).published() == 2
