@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from claimflow.llm.chains import run_chains
 from claimflow.llm.languages import UNDETERMINED, identified_languages
+from claimflow.llm.jobs import document_scores
 from claimflow.llm.language_model import scored_documents
 
 SYLLABLES = {"aa": ["ka", "no", "ri", "ta", "mo"], "bb": ["sch", "ung", "ein", "auf", "ber"], "cc": ["tion", "eux", "ais", "quel", "oi"]}
@@ -84,6 +85,11 @@ def test_language_model_beats_single_words_on_held_out_texts(spark):
     assert scored_documents(spark, table.limit(0), F.lit(True)).count() == 0
 
 
+def test_language_model_beats_single_words_on_held_out_documents(spark, data_root):
+    found = document_scores(spark, f"{data_root}/sf0.001").filter("held_out").agg(F.sum("score").alias("model"), F.sum("base_score").alias("alone")).first()
+    assert found.model > found.alone
+
+
 def test_language_model_learns_states_from_long_texts_only(spark, monkeypatch):
     from claimflow.llm import language_model as lm
 
