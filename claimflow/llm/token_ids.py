@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +26,8 @@ UNCUT_ONE_IN = 64
 # Characters of a run without white space from which it is cut, and about the length of its pieces.
 LONG_RUN, RUN_PIECE = 4096, 1024
 
-# Encoded chunks that a worker remembers.
-REMEMBERED = 1 << 18
+# Encoded chunks that a worker process remembers.
+REMEMBERED = 1 << 16
 
 
 def chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -103,6 +104,12 @@ class Encoder:
         return out
 
 
+@lru_cache(maxsize=1)
+def worker_encoder(definition: str) -> Encoder:
+    """The encoder of this worker process, which its tasks share one after the other."""
+    return Encoder(definition)
+
+
 def encoded_documents(spark: SparkSession, documents: DataFrame, tokenizer_file: str) -> DataFrame:
     """Token ids of every whole text, and the text decoded from them.
 
@@ -117,12 +124,12 @@ def encoded_documents(spark: SparkSession, documents: DataFrame, tokenizer_file:
         definition = file.read()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(definition)
+        encoder = worker_encoder(definition)
         names = None
         if encoder.tokenizer.decoder is None:
             size = encoder.tokenizer.get_vocab_size()
             names = [encoder.tokenizer.id_to_token(i) or "" for i in range(size)]
-        for batch, texts in tx.slices(batches, limit=tx.SLICE_BYTES // 4):
+        for batch, texts in tx.slices(batches, limit=tx.SLICE_BYTES // 8):
             distinct, codes, starts = chunks(texts)
             ids = encoder.encode(distinct.to_pylist())
             lengths = np.array([len(x) for x in ids], np.int64)
@@ -141,5 +148,6 @@ def encoded_documents(spark: SparkSession, documents: DataFrame, tokenizer_file:
                 decoded = [" ".join([spelt[c] for c in full[a:b].tolist()]) for a, b in zip(cuts, cuts[1:])]
             raw = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(texts), [None, pa.py_buffer(4 * bounds), pa.py_buffer(running)])
             yield pa.record_batch({"doc_id": batch["doc_id"], "ids": raw.cast(pa.binary()), "decoded": pa.array(decoded, pa.string())})
+        pa.default_memory_pool().release_unused()
 
     return documents.select("doc_id", "text").mapInArrow(encode, "doc_id long, ids binary, decoded string")
