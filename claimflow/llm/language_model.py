@@ -154,10 +154,11 @@ def _learned(spark: SparkSession, encoded: DataFrame, symbols: Symbols, model: M
 
     sums = [F.sum(f"s{k}").alias(f"s{k}") for k in range(STATES)]
     gathered = encoded.select("symbols").mapInArrow(learn, "symbol long, " + ", ".join(f"s{k} double" for k in range(STATES)))
-    table = gathered.groupBy("symbol").agg(*sums).toPandas().to_numpy(dtype=float)
+    table = gathered.groupBy("symbol").agg(*sums).toArrow()
     sent.destroy()
     rows = np.zeros((size + STATES + 1, STATES))
-    rows[table[:, 0].astype(int)] = table[:, 1:]
+    for k in range(STATES):
+        rows[table["symbol"].to_numpy(), k] = table[f"s{k}"].to_numpy()
     return rows[:-1], float(rows[-1, 0]) / max(rows[:size].sum(), 1.0)
 
 
@@ -268,10 +269,10 @@ def _symbols(words: DataFrame) -> Symbols:
         if room < 0:
             break
         least = row.n
-    top = words.filter(F.col("n") >= F.lit(least)).select("key", "ending", "n").toPandas().sort_values("key")
-    keys, counts = top["key"].to_numpy(np.int64), top["n"].to_numpy(np.int64)
+    top = words.filter(F.col("n") >= F.lit(least)).select("key", "ending", "n").toArrow().sort_by("key")
+    keys, counts = top["key"].to_numpy(), top["n"].to_numpy()
     rest = np.zeros((ENDINGS, 2), np.int64)
     for row in words.groupBy("ending").agg(F.sum("n").alias("n"), F.count("*").alias("words")).collect():
         rest[row.ending] = row.n, row.words
-    np.subtract.at(rest, top["ending"].to_numpy(np.int64), np.stack([counts, np.ones_like(counts)], axis=1))
+    np.subtract.at(rest, top["ending"].to_numpy(), np.stack([counts, np.ones_like(counts)], axis=1))
     return Symbols(keys, counts, rest)
