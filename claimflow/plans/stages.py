@@ -17,7 +17,7 @@ from claimflow.functions.scalars import (
     serial_to_timestamp,
     strip_whitespace,
 )
-from claimflow.operators.merge import guarded_upsert
+from claimflow.operators.merge import guarded_upsert, rows_of
 from claimflow.operators.rows import branch_filter, lineage_stamp, numeric_cell_filter, project_rows
 from claimflow.plans.feed_load import loaded_messages
 from claimflow.plans.header_log import header_log_run
@@ -195,15 +195,24 @@ def replay_actions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def first_message_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One guarded merge step: the earliest loaded goodwill message against the stored table.
+    """One guarded merge step for every key of both feeds: its first message against the stored table.
 
-    Returns the merged table; every stored row is present, plus the message's inserts.
+    Rows with a blank key part match nothing and are all inserted. One row per row of the merged tables.
     """
-    load = header_log_run(spark, data_dir).load(GOODWILL)
-    first = load.loaded.orderBy("arrival_seq", "message_id").select("message_id").limit(1)
-    source = load.latest.join(first, "message_id", "left_semi")
-    new_target, _ = guarded_upsert(load.stored, source, GOODWILL, load.run_ts)
-    return new_target
+    run = header_log_run(spark, data_dir)
+    out = None
+    for spec in FEEDS.values():
+        load = run.load(spec)
+        k1, k2 = spec.keys
+        keyed = F.col(k1).isNotNull() & F.col(k2).isNotNull()
+        first = load.latest.filter(keyed).groupBy(k1, k2).agg(F.min(F.struct("arrival_seq", "message_id", "row_idx")).alias("first"))
+        chosen = first.select("first.message_id", "first.row_idx").unionByName(load.latest.filter(~keyed).select("message_id", "row_idx"))
+        merged, _ = guarded_upsert(load.stored, rows_of(chosen, load.staging), spec, load.run_ts)
+        t = merged.select(
+            F.lit(spec.name).alias("feed"), F.col(k1).alias("notificationno"), F.col(k2).alias("key2"), "create_time", "update_time", "mail_sender", "mail_time"
+        )
+        out = t if out is None else out.unionByName(t)
+    return out
 
 
 def staged_tables(spark: SparkSession, data_dir: str) -> DataFrame:
