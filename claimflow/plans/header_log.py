@@ -298,7 +298,7 @@ def ignored_updates(spark: SparkSession, data_dir: str) -> DataFrame:
         load = run.load(spec)
         ignored = audit.ignored_updates(load.replay.steps, load.latest, load.staging, load.stored, spec)
         out = ignored if out is None else out.unionByName(ignored)
-    return out
+    return _written(spark, out, "ignored-updates")
 
 
 def reject_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
