@@ -1,3 +1,5 @@
+import time
+
 from claimflow.llm.pages import Page, main_texts
 
 ARTICLE = "<p>One  two<br>three &eacute;&amp; <a href=x>link</a></p><ul><li>a<li>b</ul><p>The last paragraph of the text is <b>here</b>."
@@ -48,3 +50,31 @@ def test_layout_wrappers_with_marked_names_are_kept():
 def test_advert_longer_than_the_article_is_left_out():
     html = "<body><div class=ad>" + "Buy this now. " * 9 + "</div><article><h1>Short</h1><p>News.</p></article></body>"
     assert Page(html).text(None) == "Short\nNews."
+
+
+def test_form_around_the_whole_page_is_no_form():
+    body = "<div class=menu><a href=/>Home</a></div><div class=post><h1>Title</h1><p>The text of this story is here.</p><p>More of it.</p></div>"
+    login = "<form><p><label>Name</label><input></p><p><label>Word</label><input></p><button>Go</button></form>"
+    assert Page(f"<body><form action=x>{body}</form></body>").text(None) == "Title\nThe text of this story is here.\nMore of it."
+    assert Page(f"<body><form action=x><article><p>Short.</p></article>{login}</form></body>").text(None) == "Short."
+    assert Page(f"<body>{login}</body>").text(None) == ""
+
+
+def test_header_of_an_article_belongs_to_it():
+    head = '<header class="entry-header"><nav>Up</nav><h1>Title</h1></header>'
+    for head in (head, '<div class="article-header"><h1>Title</h1></div>'):
+        assert Page(f"<body><header><h1>Site</h1></header><article>{head}<p>Text.</p><footer>By me</footer></article></body>").text(None) == "Title\nText."
+
+
+def test_marked_words_that_are_the_topic():
+    kept = '<p class="share-price">The price rose to <span class="share-price">12</span> on Monday.</p><p class="social">Social work is hard.</p>'
+    left = '<p class="share">Share this</p><div class="social">Follow us.</div><p class="advert">Buy this.</p><p class="related">See <a href=x>another story</a>.</p>'
+    got = Page(f"<body><article><p>Start.</p>{kept}{left}</article></body>").text(None)
+    assert got == "Start.\nThe price rose to 12 on Monday.\nSocial work is hard."
+
+
+def test_deeply_nested_page():
+    began = time.process_time()
+    page = Page("<body>" + "<div class=x>" * 100_000 + "<p>The text.</p>")
+    assert page.text(page.container().path) == "The text."
+    assert time.process_time() - began < 10
