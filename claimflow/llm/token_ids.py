@@ -1,15 +1,17 @@
 """Byte-pair encoding of whole texts with content-defined chunks.
 
-A rolling hash over the last bytes decides where a text is cut, so equal passages are cut alike
-in every document, whatever stands before them. Distinct chunks are encoded once and their ids
-are put together. Cuts lie before white space, where the tokenizers' own pre-tokenization also
-starts anew; a long run without white space is cut as well, and there neighbouring chunks are
-encoded again together until they agree with their separate encodings.
+A rolling hash over the last bytes decides at which few places a text is cut, so equal passages are
+cut alike in every document, whatever stands before them. A chunk is a passage of some dozens of
+words; those that a worker process has met before are not encoded again. Cuts lie before white space,
+where the tokenizers' own pre-tokenization also starts anew; a long run without white space is cut
+as well, and there neighbouring chunks are encoded again together until they agree with their
+separate encodings.
 """
 
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -20,14 +22,16 @@ from pyspark.sql import DataFrame, SparkSession
 from claimflow.llm import text as tx
 from claimflow.session import ensure_importable
 
-# Places before white space at which a text is not cut: one in so many. A chunk is one or a few words.
-UNCUT_ONE_IN = 64
+# Places before white space at which a text is cut: one in so many. It is about the number of words in a chunk.
+CUT_ONE_IN = 32
+
+SPACE_INSIDE = re.compile(r"[^ \t-\r][ \t-\r]")
 
 # Characters of a run without white space from which it is cut, and about the length of its pieces.
 LONG_RUN, RUN_PIECE = 4096, 1024
 
-# Encoded chunks that a worker process remembers.
-REMEMBERED = 1 << 16
+# Characters of encoded chunks that a worker process remembers before it starts to forget, and at most twice.
+REMEMBERED = 4 << 20
 
 
 def chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -38,7 +42,9 @@ def chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     cut[1:] &= ~space[:-1]
     at = np.flatnonzero(cut)
     rolling = sum(raw[np.maximum(at - k, 0)].astype(np.uint64) << np.uint64(8 * k) for k in range(1, 5))
-    at = at[tx.mixed(rolling) >> np.uint64(32) & np.uint64(UNCUT_ONE_IN - 1) != 0]
+    long = np.diff(np.concatenate([[0], at, [len(raw)]])) >= LONG_RUN
+    at = at[long[1:] | long[:-1] | (tx.mixed(rolling) >> np.uint64(32) & np.uint64(CUT_ONE_IN - 1) == 0)]
+    # A long run is a chunk of its own, whatever the hash says.
     begins = np.zeros(len(raw), dtype=bool)
     begins[at] = begins[bounds[:-1][bounds[:-1] < bounds[1:]]] = True
     starts = np.flatnonzero(begins)
@@ -67,7 +73,9 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.known: dict[str, list[int]] = {}
+        self.recent: dict[str, np.ndarray] = {}
+        self.older: dict[str, np.ndarray] = {}
+        self.room = REMEMBERED
 
     def plain(self, texts: list[str]) -> list[list[int]]:
         return [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -90,18 +98,22 @@ class Encoder:
             pieces, ids = merged, self.plain(merged)
         return [x for part in ids for x in part]
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
-        known = self.known
-        new = [x for x in texts if x not in known]
-        fresh = dict(zip(new, self.plain([x if len(x) < LONG_RUN else "" for x in new])))
-        for x in new:
-            if len(x) >= LONG_RUN:
-                fresh[x] = self.long_run(x)
-        out = [known[x] if x in known else fresh[x] for x in texts]
-        if len(known) + len(fresh) > REMEMBERED:
-            known.clear()
-        known.update(list(fresh.items())[:REMEMBERED])
-        return out
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """Ids of distinct chunks. Chunks not met for long are forgotten first."""
+        found = [self.recent.get(x, self.older.get(x)) for x in texts]
+        new = [x for x, ids in zip(texts, found) if ids is None]
+        runs = {x for x in new if len(x) >= LONG_RUN and not SPACE_INSIDE.search(x)}
+        fresh = iter(self.plain([x for x in new if x not in runs]))
+        for place, x in enumerate(texts):
+            if found[place] is None:
+                found[place] = np.array(self.long_run(x) if x in runs else next(fresh), np.uint32)
+            if x not in self.recent:
+                if self.room < len(x):
+                    self.recent, self.older, self.room = {}, self.recent, REMEMBERED
+                if len(x) <= self.room:
+                    self.recent[x] = found[place]
+                    self.room -= len(x)
+        return found
 
 
 @lru_cache(maxsize=1)
@@ -133,7 +145,7 @@ def encoded_documents(spark: SparkSession, documents: DataFrame, tokenizer_file:
             distinct, codes, starts = chunks(texts)
             ids = encoder.encode(distinct.to_pylist())
             lengths = np.array([len(x) for x in ids], np.int64)
-            flat = np.fromiter((i for x in ids for i in x), np.uint32, int(lengths.sum()))
+            flat = np.concatenate([*ids, np.zeros(0, np.uint32)])
             own = lengths[codes]
             ends = np.concatenate([[0], np.cumsum(own)])
             first = np.cumsum(lengths) - lengths
@@ -142,7 +154,7 @@ def encoded_documents(spark: SparkSession, documents: DataFrame, tokenizer_file:
             if names is None:
                 decoded = encoder.tokenizer.decode_batch([running[a:b].tolist() for a, b in zip(bounds, bounds[1:])], skip_special_tokens=False)
             else:  # without a decoder the library puts a blank between tokens
-                spelt = [" ".join([names[i] for i in x]) for x in ids]
+                spelt = [" ".join([names[i] for i in x.tolist()]) for x in ids]
                 full = codes[own > 0]
                 cuts = np.concatenate([[0], np.cumsum(own > 0)])[starts]
                 decoded = [" ".join([spelt[c] for c in full[a:b].tolist()]) for a, b in zip(cuts, cuts[1:])]
