@@ -2,7 +2,8 @@
 
 A rolling hash over the last bytes decides at which few places a text is cut, so equal passages are
 cut alike in every document, whatever stands before them. A chunk is a passage of some dozens of
-words; those that a worker process has met before are not encoded again. Cuts lie before white space,
+words; those that a worker process has met before are not encoded again, and of the others only
+the words that are new. Cuts lie before white space,
 where the tokenizers' own pre-tokenization also starts anew; a long run without white space is cut
 as well, and there neighbouring chunks are encoded again together until they agree with their
 separate encodings.
@@ -11,12 +12,12 @@ separate encodings.
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from claimflow.llm import text as tx
@@ -25,17 +26,19 @@ from claimflow.session import ensure_importable
 # Places before white space at which a text is cut: one in so many. It is about the number of words in a chunk.
 CUT_ONE_IN = 32
 
-SPACE_INSIDE = re.compile(r"[^ \t-\r][ \t-\r]")
-
 # Characters of a run without white space from which it is cut, and about the length of its pieces.
 LONG_RUN, RUN_PIECE = 4096, 1024
 
-# Characters of encoded chunks that a worker process remembers before it starts to forget, and at most twice.
-REMEMBERED = 4 << 20
+# What a worker process remembers of encoded passages, and of words, before it starts to forget: their
+# characters and so many more for each. It holds twice as much at most.
+REMEMBERED, ENTRY = 8 << 20, 64
+
 
+def chunks(texts: pa.Array, one_in: int) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """Distinct chunks, the running chunks as indexes into them, and where each text begins there.
 
-def chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """Distinct chunks, the running chunks as indexes into them, and where each text begins there."""
+    Texts are cut at one in ``one_in`` places before white space; this is a power of two.
+    """
     raw, bounds = tx.buffers(texts)
     space = tx.SPACE[raw]
     cut = space.copy()
@@ -43,7 +46,7 @@ def chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     at = np.flatnonzero(cut)
     rolling = sum(raw[np.maximum(at - k, 0)].astype(np.uint64) << np.uint64(8 * k) for k in range(1, 5))
     long = np.diff(np.concatenate([[0], at, [len(raw)]])) >= LONG_RUN
-    at = at[long[1:] | long[:-1] | (tx.mixed(rolling) >> np.uint64(32) & np.uint64(CUT_ONE_IN - 1) == 0)]
+    at = at[long[1:] | long[:-1] | (tx.mixed(rolling) >> np.uint64(32) & np.uint64(one_in - 1) == 0)]
     # A long run is a chunk of its own, whatever the hash says.
     begins = np.zeros(len(raw), dtype=bool)
     begins[at] = begins[bounds[:-1][bounds[:-1] < bounds[1:]]] = True
@@ -52,6 +55,38 @@ def chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return coded.dictionary, coded.indices.to_numpy(zero_copy_only=False).astype(np.int64), np.searchsorted(starts, bounds)
 
 
+def running_ids(ids: list[np.ndarray], codes: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of the running chunks one after the other, and where each text begins in them."""
+    lengths = np.array([len(x) for x in ids], np.int64)
+    flat = np.concatenate([*ids, np.zeros(0, np.uint32)])
+    own = lengths[codes]
+    ends = np.concatenate([[0], np.cumsum(own)])
+    first = np.cumsum(lengths) - lengths
+    return flat[np.repeat(first[codes] - ends[:-1], own) + np.arange(ends[-1])], ends[starts]
+
+
+class Memory:
+    """Ids of chunks; those not met for long are forgotten first."""
+
+    def __init__(self) -> None:
+        self.recent: dict[str, np.ndarray] = {}
+        self.older: dict[str, np.ndarray] = {}
+        self.room = REMEMBERED
+
+    def get(self, chunk: str) -> np.ndarray | None:
+        ids = self.recent.get(chunk)
+        if ids is None and (ids := self.older.get(chunk)) is not None:
+            self.add(chunk, ids)
+        return ids
+
+    def add(self, chunk: str, ids: np.ndarray) -> None:
+        self.room -= len(chunk) + ENTRY
+        if self.room < 0:
+            self.recent, self.older, self.room = {}, self.recent, REMEMBERED - len(chunk) - ENTRY
+        if self.room >= 0:
+            self.recent[chunk] = ids
+
+
 def run_pieces(run: str) -> list[str]:
     """A long run cut where a rolling hash over four characters says so."""
     codes = np.array([ord(c) for c in run], np.uint64)
@@ -73,9 +108,7 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.recent: dict[str, np.ndarray] = {}
-        self.older: dict[str, np.ndarray] = {}
-        self.room = REMEMBERED
+        self.passages, self.words = Memory(), Memory()
 
     def plain(self, texts: list[str]) -> list[list[int]]:
         return [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -98,21 +131,26 @@ class Encoder:
             pieces, ids = merged, self.plain(merged)
         return [x for part in ids for x in part]
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """Ids of distinct chunks. Chunks not met for long are forgotten first."""
-        found = [self.recent.get(x, self.older.get(x)) for x in texts]
-        new = [x for x, ids in zip(texts, found) if ids is None]
-        runs = {x for x in new if len(x) >= LONG_RUN and not SPACE_INSIDE.search(x)}
-        fresh = iter(self.plain([x for x in new if x not in runs]))
-        for place, x in enumerate(texts):
-            if found[place] is None:
-                found[place] = np.array(self.long_run(x) if x in runs else next(fresh), np.uint32)
-            if x not in self.recent:
-                if self.room < len(x):
-                    self.recent, self.older, self.room = {}, self.recent, REMEMBERED
-                if len(x) <= self.room:
-                    self.recent[x] = found[place]
-                    self.room -= len(x)
+    def encode_words(self, words: list[str]) -> list[np.ndarray]:
+        """Ids of distinct words, each with the white space before it."""
+        found = [self.words.get(x) for x in words]
+        new = [place for place, ids in enumerate(found) if ids is None]
+        short = iter(self.plain([words[i] for i in new if len(words[i]) < LONG_RUN]))
+        for i in new:
+            found[i] = np.array(next(short) if len(words[i]) < LONG_RUN else self.long_run(words[i]), np.uint32)
+            self.words.add(words[i], found[i])
+        return found
+
+    def encode(self, passages: pa.Array) -> list[np.ndarray]:
+        """Ids of distinct passages."""
+        texts = passages.to_pylist()
+        found = [self.passages.get(x) for x in texts]
+        new = [place for place, ids in enumerate(found) if ids is None]
+        words, codes, starts = chunks(passages.take(pa.array(new, pa.int64())), 1)
+        ids, bounds = running_ids(self.encode_words(words.to_pylist()), codes, starts)
+        for i, a, b in zip(new, bounds[:-1].tolist(), bounds[1:].tolist()):
+            found[i] = ids[a:b].copy()  # so that a remembered passage doesn't keep all of them
+            self.passages.add(texts[i], found[i])
         return found
 
 
@@ -140,26 +178,17 @@ def encoded_documents(spark: SparkSession, documents: DataFrame, tokenizer_file:
         names = None
         if encoder.tokenizer.decoder is None:
             size = encoder.tokenizer.get_vocab_size()
-            names = [encoder.tokenizer.id_to_token(i) or "" for i in range(size)]
+            names = pa.array([encoder.tokenizer.id_to_token(i) or "" for i in range(size)], pa.string())
         for batch, texts in tx.slices(batches, limit=tx.SLICE_BYTES // 8):
-            distinct, codes, starts = chunks(texts)
-            ids = encoder.encode(distinct.to_pylist())
-            lengths = np.array([len(x) for x in ids], np.int64)
-            flat = np.concatenate([*ids, np.zeros(0, np.uint32)])
-            own = lengths[codes]
-            ends = np.concatenate([[0], np.cumsum(own)])
-            first = np.cumsum(lengths) - lengths
-            running = flat[np.repeat(first[codes] - ends[:-1], own) + np.arange(ends[-1])]
-            bounds = ends[starts]
+            distinct, codes, starts = chunks(texts, CUT_ONE_IN)
+            running, bounds = running_ids(encoder.encode(distinct), codes, starts)
             if names is None:
                 decoded = encoder.tokenizer.decode_batch([running[a:b].tolist() for a, b in zip(bounds, bounds[1:])], skip_special_tokens=False)
+                decoded = pa.array(decoded, pa.string())
             else:  # without a decoder the library puts a blank between tokens
-                spelt = [" ".join([names[i] for i in x.tolist()]) for x in ids]
-                full = codes[own > 0]
-                cuts = np.concatenate([[0], np.cumsum(own > 0)])[starts]
-                decoded = [" ".join([spelt[c] for c in full[a:b].tolist()]) for a, b in zip(cuts, cuts[1:])]
+                decoded = pc.binary_join(pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), names.take(pa.array(running))), " ")
             raw = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(texts), [None, pa.py_buffer(4 * bounds), pa.py_buffer(running)])
-            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": raw.cast(pa.binary()), "decoded": pa.array(decoded, pa.string())})
+            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": raw.cast(pa.binary()), "decoded": decoded})
         pa.default_memory_pool().release_unused()
 
     return documents.select("doc_id", "text").mapInArrow(encode, "doc_id long, ids binary, decoded string")
