@@ -100,3 +100,17 @@ def test_total_loss_blank_dates_are_null(spark):
     accepted, rejects = row_quarantine(typed, TOTAL_LOSS)
     assert rejects.count() == 0
     assert accepted.first()["ask_price_start"] is None
+
+
+def _sheet(spark, n=6):
+    rows = [("m1", i, 0, [("text", None, f"c{i}")], None) for i in range(n)]
+    return spark.createDataFrame(rows, "message_id string, row_idx int, datemode int, cells array<struct<kind: string, num: double, text: string>>, error string")
+
+
+def test_rows_that_occur_once_are_not_shuffled(spark):
+    from claimflow.plans.feed_load import distinct_sheet_rows
+
+    once = distinct_sheet_rows(_sheet(spark))
+    assert "hashpartitioning" not in once._jdf.queryExecution().executedPlan().toString()
+    twice = distinct_sheet_rows(_sheet(spark).unionByName(_sheet(spark, 3)))
+    assert sorted(r.row_idx for r in once.collect()) == sorted(r.row_idx for r in twice.collect()) == list(range(6))
