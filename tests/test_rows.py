@@ -114,3 +114,15 @@ def test_rows_that_occur_once_are_not_shuffled(spark):
     assert "hashpartitioning" not in once._jdf.queryExecution().executedPlan().toString()
     twice = distinct_sheet_rows(_sheet(spark).unionByName(_sheet(spark, 3)))
     assert sorted(r.row_idx for r in once.collect()) == sorted(r.row_idx for r in twice.collect()) == list(range(6))
+
+
+def test_sheet_rows_are_not_gathered_by_message(spark):
+    from datetime import datetime
+
+    from claimflow.plans.feed_load import typed_rows
+    from claimflow.specs import GOODWILL
+
+    loaded = spark.createDataFrame([("m1", 1, "a", datetime(2020, 1, 1))], "message_id string, arrival_seq long, mail_sender string, mail_time timestamp_ntz")
+    typed = typed_rows(loaded, _sheet(spark), GOODWILL)
+    assert "hashpartitioning" not in typed._jdf.queryExecution().executedPlan().toString()
+    assert typed.count() == 6
