@@ -4,6 +4,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
+from claimflow.llm import vector_links
 from claimflow.llm.links import components
 from claimflow.llm.shingle_links import near_documents, overlaps, shared_depth
 from claimflow.llm.vector_links import near_vectors
@@ -91,3 +92,19 @@ def test_overlaps_counts_rare_and_frequent_values():
 def test_shared_prefix_gets_shorter_for_more_recall():
     depths = [shared_depth(0.8, recall) for recall in (0.5, 0.99, 0.9999, 0.99999999)]
     assert depths == sorted(depths, reverse=True) and depths[0] > depths[-1]
+
+
+def test_vectors_are_compared_in_place(spark, monkeypatch):
+    """Many blocks: all links are found, and no vector is copied to meet the others."""
+    monkeypatch.setattr(vector_links, "BLOCK_BYTES", 2048)
+    rng = np.random.default_rng(5)
+    base = rng.normal(size=(150, 8))
+    points = base[np.arange(600) % 150] + rng.normal(size=(600, 8)) * 0.05
+    table = spark.createDataFrame([(i, i % 2, x.tolist()) for i, x in enumerate(points)], "vec_id long, label int, embedding array<double>")
+    units = points / np.linalg.norm(points, axis=1, keepdims=True)
+    hits = (units @ units.T >= 0.98) & (np.arange(600)[:, None] % 2 == np.arange(600) % 2)
+    got = {r.vec_id: r.n_links for r in near_vectors(spark, table).collect()}
+    assert got == {i: int(n) - 1 for i, n in enumerate(hits.sum(1))}
+    blocks = vector_links._blocks(table)
+    assert blocks.count() > 15 and blocks.agg(F.sum(F.octet_length("ids") / 8)).first()[0] == 600
+    assert "CartesianProduct" in vector_links._linked(blocks, 0.98)._jdf.queryExecution().executedPlan().toString()
