@@ -27,7 +27,7 @@ def _without(spark: SparkSession, docs: DataFrame, dropped: DataFrame) -> DataFr
 
 
 def in_a_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Identify the language of every document and fill it in where ``lang`` is null.
+    """Set ``lang`` to the language that every document is found to be written in; the mixture goes by it.
 
     Documents without any letter (null and empty texts too) are in no language and are dropped; others stay, also
     if no document is labelled and no language can be learned.
@@ -37,7 +37,7 @@ def in_a_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     found.select(F.col("doc_id").alias("language_of"), F.col("lang_pred").alias("language_found")).dropDuplicates(["language_of"]).write.parquet(path)
     written = docs.filter(F.col("text").rlike(r"\p{L}"))
     named = written.join(spark.read.parquet(path), F.col("doc_id") == F.col("language_of"), "left")
-    return named.withColumn("lang", F.coalesce("lang", "language_found")).select(*docs.columns)
+    return named.withColumn("lang", F.coalesce("language_found", "lang")).select(*docs.columns)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,9 +52,10 @@ def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document as often as the source mixture asks for: not at all, once or twice."""
+    """Take each document as often as the mixture of sources and their languages asks for: not at all, once or twice."""
     path = f"{new_run_dir(spark, 'corpus')}/copies"
-    document_copies(spark, docs).select(F.col("doc_id").alias("of"), "copies").filter("copies <> 1").write.parquet(path)
+    parts = docs.select("doc_id", "text", F.struct("source", "lang").alias("source"))
+    document_copies(spark, parts).select(F.col("doc_id").alias("of"), "copies").filter("copies <> 1").write.parquet(path)
     copies = F.coalesce("copies", F.lit(1))
     packed = docs.select(F.col("doc_id").alias("key"), F.struct("*").alias("row"))
     taken = packed.join(spark.read.parquet(path), F.col("key") == F.col("of"), "left").filter(copies > 0)

@@ -88,3 +88,17 @@ def test_pipeline_keeps_clean_documents_and_applies_its_decisions(spark, tmp_pat
     assert 1.4 < sum(len(t.split()) for t in texts) / sum(len(r[1].split()) for r in rows[:300]) < 1.6
     tokens = corpus_pipeline.run(spark, str(tmp_path))
     assert tokens.count() == len(texts) and tokens.filter("n_tokens = 0").count() == 0
+
+
+def test_mixture_goes_by_the_language_that_was_found(spark):
+    """Made-up texts in two languages: those without a label are mixed like the labelled ones of their language."""
+    rng = random.Random(16)
+    syllables = {"en": ["the", "ing", "tow", "ash"], "fr": ["eau", "que", "oir", "lle"]}
+    kinds = [("en", "en"), ("fr", "fr"), ("fr", None)] * 60
+    rng.shuffle(kinds)
+    rows = [(i, " ".join("".join(rng.choices(syllables[kind], k=3)) for _ in range(60)), lang, "a") for i, (kind, lang) in enumerate(kinds)]
+    docs = corpus_pipeline.in_a_language(spark, spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"), "")
+    taken = [r.doc_id for r in corpus_pipeline.mixed(spark, docs, "").collect()]
+    times = {kind: sum(kinds[i] == kind for i in taken) for kind in set(kinds)}
+    assert times["en", "en"] == 120
+    assert 62 < times["fr", "fr"] < 88 and 62 < times["fr", None] < 88
