@@ -126,3 +126,24 @@ def test_sheet_rows_are_not_gathered_by_message(spark):
     typed = typed_rows(loaded, _sheet(spark), GOODWILL)
     assert "hashpartitioning" not in typed._jdf.queryExecution().executedPlan().toString()
     assert typed.count() == 6
+
+
+def test_cells_are_read_once(spark):
+    """Also if sheet rows are repeated."""
+    from datetime import datetime
+
+    from claimflow.plans.feed_load import typed_rows
+    from claimflow.specs import GOODWILL
+
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    sheet = _sheet(spark).unionByName(_sheet(spark, 3))
+    loaded = spark.createDataFrame([("m1", 1, "a", datetime(2020, 1, 1))], "message_id string, arrival_seq long, mail_sender string, mail_time timestamp_ntz")
+    typed = typed_rows(loaded, sheet.mapInArrow(counted, sheet.schema), GOODWILL)
+    assert sorted(r.row_idx for r in typed.collect()) == list(range(6))
+    assert read.value == 9
