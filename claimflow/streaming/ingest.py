@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from claimflow.plans.feed_load import DEFAULT_RUN_TS
 from claimflow.plans.header_log import MailboxRun
-from claimflow.session import ensure_importable
+from claimflow.session import ensure_importable, written
 from claimflow.sinks import snapshots
 from claimflow.sources.headers import mail_log_headers
 from claimflow.operators.audit import load_report, loadable_messages, published_ledger
@@ -265,7 +265,8 @@ def header_log_stream_load(
     def process(batch: DataFrame, batch_id: int) -> None:
         if targets.applied(batch_id):
             return
-        messages = mail_log_headers(batch)
+        # Written, so that the batch is not deduplicated and decoded again by every step that looks up sheet rows.
+        messages = written(mail_log_headers(batch), "log-messages")
         ids = messages.select("message_id")
         sheets = sheet_rows.join(ids, "message_id", "left_semi")
         run = MailboxRun(
