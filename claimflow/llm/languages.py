@@ -16,6 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from claimflow.llm import text as tx
 from claimflow.llm.chains import run_chains
@@ -149,22 +150,32 @@ def training_sample(documents: DataFrame, usable: Column) -> DataFrame:
     return labelled.filter(chance < shares[F.col("lang")]).select("lang", text) if counts else labelled.select("lang", text)
 
 
-def identified_languages(spark: SparkSession, documents: DataFrame, usable: Column) -> DataFrame:
+def identified_languages(spark: SparkSession, documents: DataFrame, usable: Column, whole_rows: bool = False) -> DataFrame:
     """Predict the language of every whole text with a field trained on labelled rows.
 
     ``documents``: ``doc_id`` long, ``text``, ``lang``; ``usable`` says which rows may be learned from (those
     without ``lang`` are left out). Returns ``doc_id``, ``lang_pred`` and ``score`` (0 to 1, the share of
     that language over the words). A null text, or one without letters, is ``und`` with score 0, and
     so is every text if no row is labelled. Other columns are ignored, repeated rows are kept; an
-    empty table gives an empty result.
+    empty table gives an empty result. With ``whole_rows``, each result also has its document as the struct ``row``,
+    so that no join has to move the texts.
     """
     ensure_importable(spark)
     sample = sorted(training_sample(documents, usable).collect())
     field = spark.sparkContext.broadcast(train([r.text for r in sample], [r.lang for r in sample]))
 
+    def opened(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            row = batch["row"]
+            yield pa.record_batch({"doc_id": row.field("doc_id"), "text": row.field("text"), "row": row})
+
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, texts in tx.slices(batches, limit=tx.SLICE_BYTES // 8):
+        for batch, texts in tx.slices(opened(batches) if whole_rows else batches, limit=tx.SLICE_BYTES // 8):
             names, share = predict(field.value, texts)
-            yield pa.record_batch({"doc_id": batch["doc_id"], "lang_pred": pa.array(names, pa.string()), "score": share})
+            found = {"doc_id": batch["doc_id"], "lang_pred": pa.array(names, pa.string()), "score": share}
+            yield pa.record_batch(found | {"row": batch["row"]} if whole_rows else found)
 
-    return documents.select("doc_id", "text").mapInArrow(identify, "doc_id long, lang_pred string, score double")
+    schema = T.StructType().add("doc_id", "long").add("lang_pred", "string").add("score", "double")
+    if whole_rows:
+        return documents.select(F.struct("*").alias("row")).mapInArrow(identify, schema.add("row", documents.schema))
+    return documents.select("doc_id", "text").mapInArrow(identify, schema)

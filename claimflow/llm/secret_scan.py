@@ -164,17 +164,21 @@ def redacted(documents: DataFrame, findings: DataFrame, mark: Column | str = "[s
     """``documents`` with every secret of ``findings`` replaced by ``mark`` in its own text.
 
     Short secrets are replaced only where no letter or digit adjoins them, since other words may contain them.
+    Documents without secrets stay where they are, unless those with some are too many for their ids to be broadcast.
     """
     mark = F.lit(mark)
-    values = findings.filter("is_secret").groupBy(F.col("doc_id").alias("of")).agg(F.collect_set("value").alias("values"))
+    path = f"{new_run_dir(documents.sparkSession, 'secrets')}/values"
+    findings.filter("is_secret").groupBy(F.col("doc_id").alias("of")).agg(F.collect_set("value").alias("values")).write.parquet(path)
+    values = documents.sparkSession.read.parquet(path)
     longest_first = F.transform(F.reverse(F.array_sort(F.transform("values", lambda v: F.struct(F.length(v).alias("n"), v.alias("v"))))), lambda s: s.v)
     packed = documents.select(F.col("doc_id").alias("key"), F.struct("*").alias("row"))
     literal = lambda v: F.concat(F.lit(r"(?<![A-Za-z0-9])\Q"), F.replace(v, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E(?![A-Za-z0-9])"))
     plain_mark = F.replace(F.replace(mark, F.lit("\\"), F.lit("\\\\")), F.lit("$"), F.lit("\\$"))
     replaced = lambda t, v: F.when(F.length(v) >= LONG, F.replace(t, v, mark)).otherwise(F.regexp_replace(t, literal(v), plain_mark))
     clean = F.aggregate(longest_first, F.col("row.text"), replaced)
-    row = F.when(F.col("values").isNull(), F.col("row")).otherwise(F.col("row").withField("text", clean))
-    return packed.join(values, F.col("key") == F.col("of"), "left").select(row.alias("row")).select("row.*")
+    ids, own = values.select("of"), F.col("key") == F.col("of")
+    changed = packed.join(ids, own, "left_semi").join(values, own).select(F.col("row").withField("text", clean).alias("row"))
+    return packed.join(ids, own, "left_anti").select("row").unionByName(changed).select("row.*")
 
 
 def masked(value: Column) -> Column:

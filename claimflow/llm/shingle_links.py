@@ -196,7 +196,10 @@ def near_documents(
     near = forest.mapInArrow(_neighbours(depth), "a long, b long, path long").checkpoint()
     groups = components(near.filter("path is null").select("a", "b").unionByName(_across(spark, near, depth)))
 
-    members = groups.join(classes, "id").select("id", "component", "weight", F.greatest("n", F.lit(MIN_LOAD)).alias("load"))
+    # Written, so that Spark knows their size: most texts have no partner, and need not be moved to find that out.
+    path = f"{new_run_dir(spark, 'shingles')}/members"
+    groups.join(classes, "id").select("id", "component", "weight", F.greatest("n", F.lit(MIN_LOAD)).alias("load")).write.parquet(path)
+    members = spark.read.parquet(path)
     totals = members.groupBy("component").agg(F.sum("load").alias("total"))
     bins = int((totals.agg(F.sum("total")).first()[0] or 0) // PIECE_SHINGLES) + 1
     # Small groups share a piece; texts of different groups are never similar.

@@ -32,12 +32,9 @@ def in_a_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     Documents without any letter (null and empty texts too) are in no language and are dropped; others stay, also
     if no document is labelled and no language can be learned.
     """
-    path = f"{new_run_dir(spark, 'corpus')}/languages"
-    found = identified_languages(spark, docs, F.lit(True)).filter(F.col("lang_pred") != UNDETERMINED)
-    found.select(F.col("doc_id").alias("language_of"), F.col("lang_pred").alias("language_found")).dropDuplicates(["language_of"]).write.parquet(path)
-    written = docs.filter(F.col("text").rlike(r"\p{L}"))
-    named = written.join(spark.read.parquet(path), F.col("doc_id") == F.col("language_of"), "left")
-    return named.withColumn("lang", F.coalesce("language_found", "lang")).select(*docs.columns)
+    found = identified_languages(spark, docs, F.lit(True), whole_rows=True).filter(F.col("row.text").rlike(r"\p{L}"))
+    lang = F.when(F.col("lang_pred") == UNDETERMINED, F.col("row.lang")).otherwise(F.col("lang_pred"))
+    return found.select(F.col("row").withField("lang", lang).alias("row")).select("row.*")
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

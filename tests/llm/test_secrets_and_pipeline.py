@@ -68,6 +68,13 @@ def test_documents_without_labels_are_kept(spark):
     assert [r.doc_id for r in corpus_pipeline.in_a_language(spark, docs, "").collect()] == [1]
 
 
+def test_texts_are_not_moved_to_get_their_language(spark):
+    docs = spark.createDataFrame([(1, "some words", "en"), (2, "more words", None), (3, "12", "en")], "doc_id long, text string, lang string")
+    named = corpus_pipeline.in_a_language(spark, docs, "")
+    assert sorted(map(tuple, named.collect())) == [(1, "some words", "en"), (2, "more words", "en")]
+    assert not any(step in named._jdf.queryExecution().executedPlan().toString() for step in ("Join", "Exchange"))
+
+
 def test_pipeline_keeps_clean_documents_and_applies_its_decisions(spark, tmp_path):
     rows, secrets = documents(random.Random(14))
     rows = [(i, text, "en", "ab"[i % 2], len(text)) for i, text in rows]
