@@ -14,20 +14,25 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimflow.session import written
+
 Pairs = tuple[np.ndarray, np.ndarray]
 
 
-def linked_rows(rows: DataFrame, find: Callable[[pa.Table], Pairs], limit: int) -> DataFrame:
+def linked_rows(rows: DataFrame, find: Callable[[pa.Table], Pairs], limit: int, loads: DataFrame | None = None) -> DataFrame:
     """Compare the rows of each cell with each other; ``(id, n_links, root)`` per linked row and piece.
 
     ``rows``: ``cell`` (any type), ``id`` long, ``home`` boolean, ``weight`` long (how many equal
     rows it stands for), ``load`` long (its share of ``limit``) and payload columns for ``find``,
     which returns the linked pairs of a piece as positions. Two rows that are both guests in a
     cell are not compared there. A cell above ``limit`` is cut into chunks, and every two chunks
-    meet in a piece of their own, so no task holds more than two chunks.
+    meet in a piece of their own, so no task holds more than two chunks. ``loads``: ``cell`` and ``load`` of
+    the rows, for payloads that are costly to compute twice.
     """
-    large = rows.groupBy("cell").agg(F.sum("load").alias("total")).filter(F.col("total") > limit)
+    large = (rows if loads is None else loads).groupBy("cell").agg(F.sum("load").alias("total")).filter(F.col("total") > limit)
     large = large.select(F.col("cell").alias("big"), F.ceil(F.col("total") / limit).cast("int").alias("chunks"))
+    # These are few. Written, so that Spark knows that, and does not move the payloads to join them.
+    large = written(large, "large_cells")
     placed = rows.join(large, rows.cell.eqNullSafe(F.col("big")), "left").drop("big")
     placed = placed.withColumn("chunks", F.coalesce("chunks", F.lit(1)))
     placed = placed.withColumn("chunk", F.pmod(F.xxhash64("id"), "chunks").cast("int"))

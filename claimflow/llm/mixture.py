@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from claimflow.session import new_run_dir
+from claimflow.session import new_run_dir, written
 
 # Documents whose rates are rounded together, on average.
 ROUNDED_TOGETHER = 256
@@ -20,6 +20,9 @@ ROUNDED_TOGETHER = 256
 # Ways in which the documents of one source are divided when they meet the source's solution.
 SPREAD = 64
 
+# Steps in which rates are rounded where the documents are stored.
+STEPS = 1 << 12
+
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -82,30 +85,44 @@ def solve_tilts(sizes: DataFrame, targets: DataFrame, cap: float, steps: int = 6
     return state.withColumn("tilt", F.round("tilt", 6))
 
 
-def document_copies(spark: SparkSession, documents: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: float = 1.5, cap: int = 2) -> DataFrame:
+def _document_rate(cap: float) -> Column:
+    """Rate of a document from its ``size`` and the solution of its source; 1 without words."""
+    x = F.when(F.col("mean") > 0, F.col("size") / F.col("mean")).otherwise(0.0)
+    return F.when(F.col("size") == 0, 1.0).otherwise(F.coalesce(_rate(F.col("tilt"), x, cap), F.lit(float(cap))))
+
+
+def document_copies(
+    spark: SparkSession, documents: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: float = 1.5, cap: int = 2,
+    source: Column | str = "source", whole_rows: bool = False,
+) -> DataFrame:
     """How often the mix takes each document.
 
     ``documents``: ``doc_id`` (unique), ``source`` and ``text``; the size of a document is its number
     of words. Returns ``doc_id``, ``source``, ``size``, ``source_size``, ``target`` (words of its source
     in the mix), ``rate`` (before rounding), ``copies`` (0 to ``cap``) and ``taken`` (words of all its
     copies). Documents without words, null texts included, are taken once. Null is a source like any
-    other. Other columns are ignored; an empty table gives an empty result.
+    other. Other columns are ignored; an empty table gives an empty result. ``source`` may be any expression.
+
+    With ``whole_rows``, each result also has its document as the struct ``row``. Rates are then rounded where
+    the documents are stored, so that no join has to move the texts. That takes other documents, and comes less
+    close to the targets: within about half a document of each, which shows in sources of few documents.
     """
     run = new_run_dir(spark, "mixture")
     size = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)).cast("long")
-    documents.select("doc_id", "source", size.alias("size")).write.parquet(f"{run}/sizes")
+    columns = ["doc_id", (F.col(source) if isinstance(source, str) else source).alias("source"), size.alias("size")]
+    documents.select(*columns).write.parquet(f"{run}/sizes")
     measured = spark.read.parquet(f"{run}/sizes")
     sizes = measured.groupBy("source", "size").agg(F.count("*").alias("n")).checkpoint()
     totals = sizes.groupBy("source").agg(F.sum(F.col("size") * F.col("n")).alias("source_size"), F.sum("n").alias("documents"))
     solved = solve_tilts(sizes, source_targets(totals, list(weights), share, cap), cap)
+    if whole_rows:
+        return _copies_in_place(documents.select(*columns, F.struct("*").alias("row")), measured, solved, cap)
     solved = solved.join(totals.select(F.col("source").alias("key"), "documents"), F.col("source").eqNullSafe(F.col("key"))).drop("key")
     solved = solved.withColumnRenamed("source", "key").withColumn("spread_key", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
 
-    x = F.when(F.col("mean") > 0, F.col("size") / F.col("mean")).otherwise(0.0)
-    rate = F.when(F.col("size") == 0, 1.0).otherwise(F.coalesce(_rate(F.col("tilt"), x, cap), F.lit(float(cap))))
     measured = measured.withColumn("spread", F.pmod(F.xxhash64("doc_id"), F.lit(SPREAD)).cast("int"))
     own = F.col("source").eqNullSafe(F.col("key")) & (F.col("spread") == F.col("spread_key"))
-    rated = measured.join(solved, own).withColumn("rate", rate)
+    rated = measured.join(solved, own).withColumn("rate", _document_rate(cap))
     rated = rated.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.floor(F.col("documents") / ROUNDED_TOGETHER) + 1))
     own = F.struct((-F.col("size")).alias("order"), "doc_id", "size", "rate")
     parts = rated.groupBy("source", "part").agg(
@@ -127,3 +144,29 @@ def _round(cap: int):
         return F.struct((due - copies * row["size"]).alias("owed"), F.array_append(state.copies, copies).alias("copies"))
 
     return step
+
+
+def _copies_in_place(rows: DataFrame, measured: DataFrame, solved: DataFrame, cap: int) -> DataFrame:
+    """Round the rates of ``rows`` by what their sources have in common, which is small enough to be sent to all tasks.
+
+    A number drawn from its id decides whether a document's rate is rounded up or down. All numbers of a source are
+    shifted alike, so that its words come within half a document of the target, or within a step in a large source.
+    """
+    solved = written(solved.withColumnRenamed("source", "key"), "mixture")
+    own = F.col("source").eqNullSafe(F.col("key"))
+    level = F.floor(F.col("rate") * STEPS) + F.pmod(F.xxhash64("doc_id"), F.lit(STEPS))
+    free = measured.join(solved.filter("tilt is not null"), own).filter("size > 0").withColumn("rate", _document_rate(cap))
+    # The nth copy is taken from this shift on.
+    nth = free.select("key", "target", "size", level.alias("level"), F.explode(F.sequence(F.lit(1), F.lit(cap))).alias("nth"))
+    steps = nth.groupBy("key", "target", (F.col("nth") * STEPS - F.col("level")).alias("shift")).agg(F.sum("size").alias("words"))
+    steps = steps.withColumn("taken", F.sum("words").over(Window.partitionBy("key").orderBy("shift")))
+    gap = lambda taken, shift: F.struct(F.abs(taken - F.col("target")).alias("gap"), shift.alias("shift"))
+    ends = F.array(gap(F.col("taken"), F.col("shift")), gap(F.col("taken") - F.col("words"), F.col("shift") - 1))
+    shifts = steps.groupBy(F.col("key").alias("of")).agg(F.min(F.array_min(ends))["shift"].alias("shift"))
+    solved = written(solved.join(shifts, F.col("key").eqNullSafe(F.col("of")), "left").drop("of"), "mixture")
+
+    rated = rows.join(solved, own).withColumn("rate", _document_rate(cap))
+    nearest = F.greatest(F.lit(0), F.least(F.lit(cap), F.floor((level + F.col("shift")) / STEPS)))
+    copies = F.when(F.col("size") == 0, 1).when(F.col("shift").isNull(), cap).otherwise(nearest).cast("int")
+    rated = rated.withColumn("copies", copies).withColumn("taken", F.col("size") * F.col("copies"))
+    return rated.select("doc_id", "source", "size", "source_size", "target", "rate", "copies", "taken", "row")

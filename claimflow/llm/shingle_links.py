@@ -207,7 +207,8 @@ def near_documents(
     cells = totals.select("component", F.struct(small.alias("shared"), F.when(small.isNull(), F.col("component")).alias("own")).alias("cell"))
     sets = documents.join(members.select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
     sets = sets.mapInArrow(_sets(shingle_words), "doc_id long, shingles binary").withColumnRenamed("doc_id", "id")
-    rows = members.join(cells, "component").drop("component").join(sets, "id").withColumn("home", F.lit(True))
+    placed = members.join(cells, "component").drop("component")
+    rows = placed.join(sets, "id").withColumn("home", F.lit(True))
 
     def find(piece: pa.Table):
         data = piece["shingles"].to_pylist()
@@ -216,7 +217,7 @@ def near_documents(
         shared = overlaps(values, np.repeat(np.arange(len(sizes)), sizes), len(sizes))
         return np.nonzero(np.triu(shared / (sizes[:, None] + sizes - shared) >= similarity, 1))
 
-    found = linked_rows(rows, find, PIECE_SHINGLES).checkpoint()
+    found = linked_rows(rows, find, PIECE_SHINGLES, placed).checkpoint()
     links = found.groupBy("id").agg(F.sum("n_links").alias("n_links"))
     joined = components(found.select(F.col("id").alias("a"), F.col("root").alias("b")))
     summary = classes.join(links, "id", "left").join(joined, "id", "left").select(

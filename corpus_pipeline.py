@@ -50,13 +50,8 @@ def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each document as often as the mixture of sources and their languages asks for: not at all, once or twice."""
-    path = f"{new_run_dir(spark, 'corpus')}/copies"
-    parts = docs.select("doc_id", "text", F.struct("source", "lang").alias("source"))
-    document_copies(spark, parts).select(F.col("doc_id").alias("of"), "copies").filter("copies <> 1").write.parquet(path)
-    copies = F.coalesce("copies", F.lit(1))
-    packed = docs.select(F.col("doc_id").alias("key"), F.struct("*").alias("row"))
-    taken = packed.join(spark.read.parquet(path), F.col("key") == F.col("of"), "left").filter(copies > 0)
-    return taken.select("row", F.explode(F.sequence(F.lit(1), copies))).select("row.*")
+    taken = document_copies(spark, docs, source=F.struct("source", "lang"), whole_rows=True)
+    return taken.select("row", F.explode(F.array_repeat(F.lit(1), F.col("copies")))).select("row.*")
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from claimflow.llm import vector_links
-from claimflow.llm.links import components
+from claimflow.llm.links import components, linked_rows
 from claimflow.llm.shingle_links import near_documents, overlaps, shared_depth
 from claimflow.llm.vector_links import near_vectors
 
@@ -23,6 +23,18 @@ def groups(pairs, ids):
     return root
 
 
+def test_payloads_are_moved_once_to_be_compared(spark):
+    rows = [(i % 3, i, True, 1, 1, i // 30) for i in range(90)]
+    rows = spark.createDataFrame(rows, "cell long, id long, home boolean, weight long, load long, value long")
+    equal = lambda piece: np.nonzero(np.triu(np.equal.outer(*[piece["value"].to_numpy()] * 2), 1))
+    linked = linked_rows(rows, equal, 20, rows.select("cell", "load"))
+    assert linked._jdf.queryExecution().executedPlan().toString().count("hashpartitioning") == 1
+    links = {}
+    for r in linked.collect():
+        links[r.id] = links.get(r.id, 0) + r.n_links
+    assert links == {i: 9 for i in range(90)}
+
+
 def test_components_of_random_graphs(spark):
     rng = random.Random(1)
     pairs = [(rng.randrange(300), rng.randrange(300)) for _ in range(220)] + [(i, i + 1) for i in range(1000, 1040)]

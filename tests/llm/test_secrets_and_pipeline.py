@@ -75,6 +75,18 @@ def test_texts_are_not_moved_to_get_their_language(spark):
     assert not any(step in named._jdf.queryExecution().executedPlan().toString() for step in ("Join", "Exchange"))
 
 
+def test_texts_are_not_moved_to_be_mixed(spark, tmp_path):
+    columns = ["id doc_id", "repeat('w ', 1 + int(id % 7)) text", "'en' lang", "if(id % 3 = 0, 'a', 'b') source"]
+    spark.range(60_000).selectExpr(*columns).write.parquet(f"{tmp_path}/docs")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "100k")  # less than a list of the documents takes
+    try:
+        plan = corpus_pipeline.mixed(spark, spark.read.parquet(f"{tmp_path}/docs"), "")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan and "hashpartitioning" not in plan
+
+
 def test_pipeline_keeps_clean_documents_and_applies_its_decisions(spark, tmp_path):
     rows, secrets = documents(random.Random(14))
     rows = [(i, text, "en", "ab"[i % 2], len(text)) for i, text in rows]

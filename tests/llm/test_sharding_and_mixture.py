@@ -84,3 +84,21 @@ def test_mixture_meets_its_targets(spark):
     again = document_copies(spark, table.repartition(5)).collect()
     assert sorted((r.doc_id, r.taken) for r in again) == sorted((r.doc_id, r.taken) for r in got)
     assert document_copies(spark, table.limit(0)).count() == 0
+
+
+def test_mixture_meets_its_targets_with_texts_in_place(spark):
+    rng = random.Random(9)
+    rows = [(i, rng.choice(["a", "a", "a", "b", "c", "d", "e", None]), "w " * rng.choice([1, 5, 30, 200, 900])) for i in range(3000)]
+    rows += [(3000, "a", None), (3001, "b", ""), (3002, "empty", " "), (3003, "one", "w " * 10)]
+    table = spark.createDataFrame(rows, "doc_id long, source string, text string").selectExpr("*", "1 size", "2 rate", "'k' key")
+    got = document_copies(spark, table, whole_rows=True).collect()
+    assert len(got) == len(rows) and got[0].row.asDict().keys() == set(table.columns)
+    assert {r.row.doc_id: r.row.text for r in got} == {i: text for i, _, text in rows}
+    plain = {r.doc_id: r for r in document_copies(spark, table).collect()}
+    taken, target = {}, {}
+    for r in got:
+        same = plain[r.doc_id]
+        assert (r.source, r["size"], r.source_size, r.target, r.rate) == (same.source, same["size"], same.source_size, same.target, same.rate)
+        assert 0 <= r.copies <= 2 and r.taken == r.copies * r["size"] and (r["size"] or r.copies == 1)
+        taken[r.source], target[r.source] = taken.get(r.source, 0) + r.taken, r.target
+    assert all(abs(taken[s] - target[s]) <= 450.001 for s in target)  # half of the largest document
