@@ -149,24 +149,40 @@ def _round(cap: int):
 def _copies_in_place(rows: DataFrame, measured: DataFrame, solved: DataFrame, cap: int) -> DataFrame:
     """Round the rates of ``rows`` by what their sources have in common, which is small enough to be sent to all tasks.
 
-    A number drawn from its id decides whether a document's rate is rounded up or down. All numbers of a source are
-    shifted alike, so that its words come within half a document of the target, or within a step in a large source.
+    A number drawn from its id decides whether a document's rate is rounded up or down. The numbers of a source's large
+    documents are shifted alike, so that their words come close to what is due; those of the others then make up for
+    the rest of the target.
     """
     solved = written(solved.withColumnRenamed("source", "key"), "mixture")
-    own = F.col("source").eqNullSafe(F.col("key"))
+    own, large = F.col("source").eqNullSafe(F.col("key")), F.col("size") > F.col("mean")
     level = F.floor(F.col("rate") * STEPS) + F.pmod(F.xxhash64("doc_id"), F.lit(STEPS))
-    free = measured.join(solved.filter("tilt is not null"), own).filter("size > 0").withColumn("rate", _document_rate(cap))
-    # The nth copy is taken from this shift on.
-    nth = free.select("key", "target", "size", level.alias("level"), F.explode(F.sequence(F.lit(1), F.lit(cap))).alias("nth"))
-    steps = nth.groupBy("key", "target", (F.col("nth") * STEPS - F.col("level")).alias("shift")).agg(F.sum("size").alias("words"))
-    steps = steps.withColumn("taken", F.sum("words").over(Window.partitionBy("key").orderBy("shift")))
-    gap = lambda taken, shift: F.struct(F.abs(taken - F.col("target")).alias("gap"), shift.alias("shift"))
-    ends = F.array(gap(F.col("taken"), F.col("shift")), gap(F.col("taken") - F.col("words"), F.col("shift") - 1))
-    shifts = steps.groupBy(F.col("key").alias("of")).agg(F.min(F.array_min(ends))["shift"].alias("shift"))
-    solved = written(solved.join(shifts, F.col("key").eqNullSafe(F.col("of")), "left").drop("of"), "mixture")
 
+    def shifted(solved: DataFrame, which: Column, wanted: Column, name: str) -> DataFrame:
+        free = measured.join(solved.filter("tilt is not null"), own).filter((F.col("size") > 0) & which)
+        free = free.withColumn("rate", _document_rate(cap)).withColumn("level", level).withColumn("wanted", wanted)
+        found = solved.join(_shifts(free, cap), F.col("key").eqNullSafe(F.col("of")), "left")
+        return written(found.select(*solved.columns, F.col("end.shift").alias(name), F.col("end.taken").alias(f"{name}_words")), "mixture")
+
+    solved = shifted(solved, large, F.lit(None).cast("double"), "large")
+    solved = shifted(solved, ~large, F.col("target") - F.coalesce("large_words", F.lit(0)), "small")
     rated = rows.join(solved, own).withColumn("rate", _document_rate(cap))
-    nearest = F.greatest(F.lit(0), F.least(F.lit(cap), F.floor((level + F.col("shift")) / STEPS)))
-    copies = F.when(F.col("size") == 0, 1).when(F.col("shift").isNull(), cap).otherwise(nearest).cast("int")
+    shift = F.when(large, F.col("large")).otherwise(F.col("small"))
+    nearest = F.greatest(F.lit(0), F.least(F.lit(cap), F.floor((level + shift) / STEPS)))
+    copies = F.when(F.col("size") == 0, 1).when(F.col("tilt").isNull(), cap).otherwise(nearest).cast("int")
     rated = rated.withColumn("copies", copies).withColumn("taken", F.col("size") * F.col("copies"))
     return rated.select("doc_id", "source", "size", "source_size", "target", "rate", "copies", "taken", "row")
+
+
+def _shifts(free: DataFrame, cap: int) -> DataFrame:
+    """``(of, end)``: the shift at which whole copies come nearest to ``wanted`` words, or to the sum of the rates if that is null."""
+    # The nth copy is taken from this shift on.
+    nth = free.select("key", "wanted", "size", "rate", "level", F.explode(F.sequence(F.lit(1), F.lit(cap))).alias("nth"))
+    steps = nth.groupBy("key", "wanted", (F.col("nth") * STEPS - F.col("level")).alias("shift")).agg(
+        F.sum("size").alias("words"), F.sum(F.col("rate") * F.col("size") / cap).alias("due")
+    )
+    source = Window.partitionBy("key")
+    steps = steps.withColumn("taken", F.sum("words").over(source.orderBy("shift")))
+    steps = steps.withColumn("wanted", F.coalesce("wanted", F.round(F.sum("due").over(source), 3)))
+    end = lambda taken, shift: F.struct(F.abs(taken - F.col("wanted")).alias("gap"), shift.alias("shift"), taken.alias("taken"))
+    ends = F.array(end(F.col("taken"), F.col("shift")), end(F.col("taken") - F.col("words"), F.col("shift") - 1))
+    return steps.groupBy(F.col("key").alias("of")).agg(F.min(F.array_min(ends)).alias("end"))
