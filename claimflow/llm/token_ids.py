@@ -12,6 +12,7 @@ separate encodings.
 from __future__ import annotations
 
 import os
+import sys
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -29,9 +30,13 @@ CUT_ONE_IN = 32
 # Characters of a run without white space from which it is cut, and about the length of its pieces.
 LONG_RUN, RUN_PIECE = 4096, 1024
 
-# What a worker process remembers of encoded passages, and of words, before it starts to forget: their
-# characters and so many more for each. It holds twice as much at most.
-REMEMBERED, ENTRY = 8 << 20, 64
+# Bytes that a worker process takes for the encoded passages it remembers, and for words, before it starts to
+# forget; it holds twice as much at most. ENTRY is what the dictionary itself needs for each.
+REMEMBERED, ENTRY = 12 << 20, 100
+
+# Rows that Spark hands to a worker at once. Spark and the worker both hold a batch as a whole, though only a slice of
+# it is encoded at a time.
+BATCH_ROWS = 1000
 
 
 def chunks(texts: pa.Array, one_in: int) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -55,10 +60,10 @@ def chunks(texts: pa.Array, one_in: int) -> tuple[pa.Array, np.ndarray, np.ndarr
     return coded.dictionary, coded.indices.to_numpy(zero_copy_only=False).astype(np.int64), np.searchsorted(starts, bounds)
 
 
-def running_ids(ids: list[np.ndarray], codes: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def running_ids(ids: list[bytes], codes: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Ids of the running chunks one after the other, and where each text begins in them."""
-    lengths = np.array([len(x) for x in ids], np.int64)
-    flat = np.concatenate([*ids, np.zeros(0, np.uint32)])
+    lengths = np.array([len(x) for x in ids], np.int64) // 4
+    flat = np.frombuffer(b"".join(ids), np.uint32)
     own = lengths[codes]
     ends = np.concatenate([[0], np.cumsum(own)])
     first = np.cumsum(lengths) - lengths
@@ -66,23 +71,24 @@ def running_ids(ids: list[np.ndarray], codes: np.ndarray, starts: np.ndarray) ->
 
 
 class Memory:
-    """Ids of chunks; those not met for long are forgotten first."""
+    """Ids of chunks, as bytes; those not met for long are forgotten first."""
 
     def __init__(self) -> None:
-        self.recent: dict[str, np.ndarray] = {}
-        self.older: dict[str, np.ndarray] = {}
+        self.recent: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         self.room = REMEMBERED
 
-    def get(self, chunk: str) -> np.ndarray | None:
+    def get(self, chunk: str) -> bytes | None:
         ids = self.recent.get(chunk)
         if ids is None and (ids := self.older.get(chunk)) is not None:
             self.add(chunk, ids)
         return ids
 
-    def add(self, chunk: str, ids: np.ndarray) -> None:
-        self.room -= len(chunk) + ENTRY
+    def add(self, chunk: str, ids: bytes) -> None:
+        size = sys.getsizeof(chunk) + sys.getsizeof(ids) + ENTRY
+        self.room -= size
         if self.room < 0:
-            self.recent, self.older, self.room = {}, self.recent, REMEMBERED - len(chunk) - ENTRY
+            self.recent, self.older, self.room = {}, self.recent, REMEMBERED - size
         if self.room >= 0:
             self.recent[chunk] = ids
 
@@ -131,29 +137,37 @@ class Encoder:
             pieces, ids = merged, self.plain(merged)
         return [x for part in ids for x in part]
 
-    def encode_words(self, words: list[str]) -> list[np.ndarray]:
+    def encode_words(self, words: list[str]) -> list[bytes]:
         """Ids of distinct words, each with the white space before it."""
         found = [self.words.get(x) for x in words]
         new = [place for place, ids in enumerate(found) if ids is None]
         short = iter(self.plain([words[i] for i in new if len(words[i]) < LONG_RUN]))
         for i in new:
-            found[i] = np.array(next(short) if len(words[i]) < LONG_RUN else self.long_run(words[i]), np.uint32)
+            found[i] = np.array(next(short) if len(words[i]) < LONG_RUN else self.long_run(words[i]), np.uint32).tobytes()
             self.words.add(words[i], found[i])
         return found
 
-    def encode(self, passages: pa.Array) -> list[np.ndarray]:
+    def encode(self, passages: pa.Array) -> list[bytes]:
         """Ids of distinct passages."""
         texts = passages.to_pylist()
         found = [self.passages.get(x) for x in texts]
         new = [place for place, ids in enumerate(found) if ids is None]
         words, codes, starts = chunks(passages.take(pa.array(new, pa.int64())), 1)
         ids, bounds = running_ids(self.encode_words(words.to_pylist()), codes, starts)
-        for i, a, b in zip(new, bounds[:-1].tolist(), bounds[1:].tolist()):
-            found[i] = ids[a:b].copy()  # so that a remembered passage doesn't keep all of them
+        raw, bounds = ids.tobytes(), (4 * bounds).tolist()
+        for i, a, b in zip(new, bounds, bounds[1:]):
+            found[i] = raw[a:b]
             self.passages.add(texts[i], found[i])
         return found
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Let the session hand at most ``BATCH_ROWS`` rows at once to Python; a smaller setting stays."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(setting)) <= BATCH_ROWS:
+        spark.conf.set(setting, str(BATCH_ROWS))
+
+
 @lru_cache(maxsize=1)
 def worker_encoder(definition: str) -> Encoder:
     """The encoder of this worker process, which its tasks share one after the other."""
@@ -168,8 +182,10 @@ def encoded_documents(spark: SparkSession, documents: DataFrame, tokenizer_file:
     that library gives them without added special tokens, truncation or padding; strings of
     special tokens in a text are encoded as those tokens. A null text counts as an empty one.
     Repeated rows are kept, other columns are dropped; an empty table gives an empty result.
+    The result is computed when it is used, so the session's Arrow batches stay bounded (``bound_batches``).
     """
     ensure_importable(spark)
+    bound_batches(spark)
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = file.read()
 
